@@ -16,7 +16,7 @@ from shelfscope.functions.rounding import mean_half_up_2, round2_double
 from shelfscope.operators.search import best_rated
 from shelfscope.operators.validation import check_range
 
-_PRICE = F.col("discounted_price")
+PRICE = "discounted_price"
 
 
 def category_counts(df: DataFrame) -> DataFrame:
@@ -26,9 +26,9 @@ def category_counts(df: DataFrame) -> DataFrame:
 
 def price_kpis(df: DataFrame) -> DataFrame:
     """Revenue, average ticket and average discount over rows with a price; always one row."""
-    agg = df.where(_PRICE.isNotNull()).agg(
-        F.sum(_PRICE).alias("s"),
-        F.count(_PRICE).alias("n"),
+    agg = df.where(F.col(PRICE).isNotNull()).agg(
+        F.sum(F.col(PRICE)).alias("s"),
+        F.count(F.col(PRICE)).alias("n"),
         F.sum("discount_pct").alias("ds"),
         F.count("discount_pct").alias("dn"),
     )
@@ -57,10 +57,10 @@ def category_stats(df: DataFrame, top_n: int = 20) -> DataFrame:
     """Top categories by revenue over priced rows with a non-blank category."""
     check_range("top_n", top_n, 5, 50)
     agg = (
-        df.where(_PRICE.isNotNull() & (F.col("category") != ""))
+        df.where(F.col(PRICE).isNotNull() & (F.col("category") != ""))
         .groupBy("category")
         .agg(
-            F.sum(_PRICE).alias("s"),
+            F.sum(F.col(PRICE)).alias("s"),
             F.count(F.lit(1)).alias("product_count"),
             F.sum("discount_pct").alias("ds"),
             F.count("discount_pct").alias("dn"),
@@ -104,9 +104,9 @@ def price_points(df: DataFrame, top_n: int = 10) -> DataFrame:
     """
     top = top_categories(df, top_n).select("category")
     return (
-        df.where(_PRICE > 0)
+        df.where(F.col(PRICE) > 0)
         .join(F.broadcast(top), "category", "left_semi")
-        .select("category", _PRICE.cast(T.DoubleType()).alias("discounted_price"))
+        .select("category", F.col(PRICE).cast(T.DoubleType()).alias("discounted_price"))
     )
 
 
@@ -225,8 +225,8 @@ def category_level_rollup(df: DataFrame) -> DataFrame:
     """
     per_path = df.where(F.col("category") != "").groupBy("category").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(_PRICE).alias("priced_rows"),
-        F.sum(_PRICE).alias("s"),
+        F.count(F.col(PRICE)).alias("priced_rows"),
+        F.sum(F.col(PRICE)).alias("s"),
     )
     prefixes = per_path.select(
         "rows", "priced_rows", "s",
@@ -255,8 +255,8 @@ def leaf_name(c="category"):
 
 def category_leaf_stats(df: DataFrame) -> DataFrame:
     """Revenue, rows and merged paths per last category level, over priced rows."""
-    per_path = df.where(_PRICE.isNotNull() & (F.col("category") != "")).groupBy("category").agg(
-        F.sum(_PRICE).alias("s"), F.count(F.lit(1)).alias("n")
+    per_path = df.where(F.col(PRICE).isNotNull() & (F.col("category") != "")).groupBy("category").agg(
+        F.sum(F.col(PRICE)).alias("s"), F.count(F.lit(1)).alias("n")
     )
     return per_path.groupBy(leaf_name().alias("leaf")).agg(
         round2_double(F.sum("s")).alias("total_revenue"),
@@ -311,8 +311,8 @@ def product_rollup(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         F.count_distinct("review_id").alias("reviews"),
         F.count_distinct("category").alias("categories"),
-        F.min(_PRICE).cast("double").alias("min_price"),
-        F.max(_PRICE).cast("double").alias("max_price"),
+        F.min(F.col(PRICE)).cast("double").alias("min_price"),
+        F.max(F.col(PRICE)).cast("double").alias("max_price"),
         (F.sum("rating") / F.count("rating")).cast("double").alias("mean_rating"),
         F.max("rating_count").alias("max_rating_count"),
     )
