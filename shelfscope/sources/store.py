@@ -1,0 +1,104 @@
+"""A stored table as numbered snapshots plus committed appends, with no deletes.
+
+Layout below a table location::
+
+    v=000001/base/                  full rows of snapshot 1
+    v=000001/add=<name>/rows/       rows appended to snapshot 1
+    v=000001/add=<name>/keys/       what the append covered (written last)
+
+A folder counts only once Spark's ``_SUCCESS`` marker is in it, so a job
+stopped half-way leaves nothing visible, and a rerun writes a new folder next
+to the unfinished one instead of deleting anything. Replacing the table (a
+reload or a merge) writes the next snapshot; older snapshots stay readable
+until an operator removes them.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_VERSION = re.compile(r"^v=(\d{6})$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
+
+
+def _versions(spark: SparkSession, location: str) -> list[int]:
+    return sorted(int(m.group(1)) for n in _children(spark, location) if (m := _VERSION.match(n)))
+
+
+def current_version(spark: SparkSession, location: str) -> int | None:
+    """The newest snapshot whose base is committed, or None when the table is absent."""
+    for v in reversed(_versions(spark, location)):
+        if committed(spark, f"{location}/v={v:06d}/base"):
+            return v
+    return None
+
+
+def _appends(spark: SparkSession, location: str, version: int) -> list[str]:
+    root = f"{location}/v={version:06d}"
+    return [
+        f"{root}/{n}" for n in _children(spark, root)
+        if n.startswith("add=") and committed(spark, f"{root}/{n}/keys") and committed(spark, f"{root}/{n}/rows")
+    ]
+
+
+def read_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """All rows of the current snapshot: its base and every committed append."""
+    v = current_version(spark, location)
+    if v is None:
+        raise FileNotFoundError(f"no stored table at {location}")
+    paths = [f"{location}/v={v:06d}/base"] + [f"{a}/rows" for a in _appends(spark, location, v)]
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_append_keys(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame | None:
+    """The keys recorded by the committed appends of the current snapshot, or None."""
+    v = current_version(spark, location)
+    adds = _appends(spark, location, v) if v is not None else []
+    if not adds:
+        return None
+    return spark.read.schema(schema).parquet(*[f"{a}/keys" for a in adds])
+
+
+def write_snapshot(df: DataFrame, location: str) -> int:
+    """Write ``df`` as the next snapshot and return its number."""
+    spark = df.sparkSession
+    v = max(_versions(spark, location), default=0) + 1
+    df.write.mode("errorifexists").parquet(f"{location}/v={v:06d}/base")
+    return v
+
+
+def write_append(rows: DataFrame, keys: DataFrame, location: str) -> str:
+    """Append ``rows`` to the current snapshot, recording ``keys`` once the rows are committed."""
+    spark = rows.sparkSession
+    v = current_version(spark, location)
+    if v is None:
+        raise FileNotFoundError(f"no stored table at {location}")
+    part = f"{location}/v={v:06d}/add={uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(f"{part}/rows")
+    keys.write.mode("errorifexists").parquet(f"{part}/keys")
+    return part
