@@ -1,0 +1,76 @@
+"""An exactly-once ``foreachBatch`` sink built from Spark's own commit markers.
+
+Each micro-batch writes to ``<out>/batch=<id>/attempt=<uuid>/``. An attempt
+counts once its ``_SUCCESS`` marker exists; a replayed batch whose attempt is
+already committed writes nothing, and a stopped attempt stays invisible. The
+reader takes one committed attempt per batch, so a restart neither loses nor
+repeats rows, and nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shelfscope.sources.store import _children, committed
+
+_BATCH = re.compile(r"^batch=(\d+)$")
+
+
+def _committed_attempts(spark: SparkSession, out: str) -> dict[int, str]:
+    found = {}
+    for name in _children(spark, out):
+        m = _BATCH.match(name)
+        if not m:
+            continue
+        for attempt in _children(spark, f"{out}/{name}"):
+            path = f"{out}/{name}/{attempt}"
+            if attempt.startswith("attempt=") and committed(spark, path):
+                found[int(m.group(1))] = path
+                break
+    return found
+
+
+def batch_committed(spark: SparkSession, out: str, batch_id: int) -> bool:
+    root = f"{out}/batch={batch_id:012d}"
+    return any(a.startswith("attempt=") and committed(spark, f"{root}/{a}") for a in _children(spark, root))
+
+
+def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
+    """Write one micro-batch's rows unless the batch is already committed."""
+    if batch_committed(df.sparkSession, out, batch_id):
+        return
+    df.write.mode("errorifexists").parquet(f"{out}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
+
+
+def batch_writer(out: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
+    """A ``foreachBatch`` function writing (optionally transformed) batches to ``out``."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        if batch_committed(df.sparkSession, out, batch_id):
+            return
+        write_batch(transform(df, batch_id) if transform else df, out, batch_id)
+
+    return write
+
+
+def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """Rows of one committed attempt per batch, with the batch number as ``batch_id``."""
+    attempts = _committed_attempts(spark, out)
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    if not attempts:
+        return spark.createDataFrame([], full)
+    rows = spark.read.schema(schema).parquet(*[p for _, p in sorted(attempts.items())])
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).cast("long")
+    return rows.withColumn("batch_id", batch)
+
+
+def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """From update-mode aggregate rows, each key's row of the newest batch."""
+    newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id"))
+    return updates.groupBy(*keys).agg(newest.alias("v")).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
