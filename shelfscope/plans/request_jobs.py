@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import requests
-from shelfscope.sources.tables import read_requests
+from shelfscope.operators import api_batch, requests
+from shelfscope.sources.tables import read_catalog, read_requests
 
 
 def requested_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,3 +19,20 @@ def daily_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged request with its validity, first failing parameter and typed values."""
     return requests.validate_api_requests(read_requests(spark, tables_dir))
+
+
+def batch_search_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row ids every valid logged category search returns."""
+    return api_batch.batch_search_products(read_requests(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def search_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_batch.search_match_counts(read_requests(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def batch_list_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_batch.batch_list_products(read_requests(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def batch_review_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_batch.batch_review_words(read_requests(spark, tables_dir), read_catalog(spark, tables_dir))

@@ -76,3 +76,66 @@ SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, endpoint, count(*)
        count(*) FILTER (WHERE client = 'dashboard') AS dashboard_requests
 FROM api_requests GROUP BY ALL
 """
+
+
+def _valid(endpoint: str) -> str:
+    return f"(SELECT * FROM ({VALIDATE_API_REQUESTS}) WHERE valid AND endpoint = '{endpoint}')"
+
+
+def _match(text: str) -> str:
+    return f"c.category ILIKE '%' || replace({text}, '\\', '\\\\') || '%' ESCAPE '\\'"
+
+
+_BOUNDS = """(v.min_price IS NULL OR c.discounted_price >= v.min_price)
+  AND (v.max_price IS NULL OR c.discounted_price <= v.max_price)
+  AND (v.min_rating IS NULL OR c.rating >= v.min_rating)"""
+
+_SEARCH_MATCHES = f"""
+SELECT v.request_id, coalesce(v.row_limit, 50) AS lim, c.id, c.rating
+FROM {_valid('/products/by-category')} v JOIN product_catalog c ON {_match('v.category')} AND {_BOUNDS}
+"""
+
+BATCH_SEARCH_PRODUCTS = f"""
+SELECT request_id, CAST(rank AS INTEGER) AS rank, id FROM (
+  SELECT request_id, lim, id, row_number() OVER (PARTITION BY request_id ORDER BY rating DESC NULLS LAST, id) AS rank
+  FROM ({_SEARCH_MATCHES})) WHERE rank <= lim
+"""
+
+SEARCH_MATCH_COUNTS = f"""
+SELECT v.request_id, count(m.id) AS matches, least(count(m.id), coalesce(v.row_limit, 50)) AS returned
+FROM {_valid('/products/by-category')} v LEFT JOIN ({_SEARCH_MATCHES}) m USING (request_id)
+GROUP BY v.request_id, v.row_limit
+"""
+
+_LIST = """(SELECT request_id, coalesce(category, '') AS category, nullif(min_rating, 0) AS min_rating,
+   nullif(min_price, 0) AS min_price, nullif(max_price, 0) AS max_price, coalesce(skip, 0) AS skip,
+   coalesce(row_limit, 20) AS lim FROM """ + _valid("/products/") + ")"
+
+BATCH_LIST_PRODUCTS = f"""
+SELECT request_id, CAST(rn - skip AS INTEGER) AS position, id FROM (
+  SELECT v.request_id, v.skip, v.lim, c.id, row_number() OVER (PARTITION BY v.request_id ORDER BY c.id) AS rn
+  FROM {_LIST} v JOIN product_catalog c ON {_match('v.category')} AND {_BOUNDS})
+WHERE rn > skip AND rn <= skip + lim
+"""
+
+
+def _batch_words() -> str:
+    from shelfscope.plans.catalog_sql import review_words_sql
+
+    return f"""
+WITH v AS (SELECT request_id, coalesce(category, '') AS text, coalesce(top_n, 25) AS top_n
+           FROM {_valid('/products/review-words')}),
+t AS (SELECT DISTINCT text FROM v),
+s AS (SELECT t.text, c.review_content,
+             row_number() OVER (PARTITION BY t.text ORDER BY c.id) AS n
+      FROM t JOIN product_catalog c ON {_match('t.text')} AND c.review_content IS NOT NULL),
+w AS (SELECT text, unnest({review_words_sql('review_content')}) AS word FROM s WHERE n <= 300),
+k AS (SELECT text, word, count(*) AS count,
+             row_number() OVER (PARTITION BY text ORDER BY count(*) DESC, word) AS rank
+      FROM w GROUP BY text, word)
+SELECT v.request_id, CAST(k.rank AS INTEGER) AS rank, k.word, k.count FROM v JOIN k USING (text)
+WHERE k.rank <= v.top_n
+"""
+
+
+BATCH_REVIEW_WORDS = _batch_words()
