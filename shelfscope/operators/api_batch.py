@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.search import category_matches_col
 from shelfscope.functions.text import STOP_WORDS, words
+from shelfscope.operators.ids import group_row_numbers
 from shelfscope.operators.requests import BY_CATEGORY, LIST, WORDS, validate_api_requests
 
 # A matched (search text, category) table up to this many rows is broadcast.
 BROADCAST_MATCH_ROWS = 2_000_000
+# Pages ending at or before this row use Spark's partial window group limit
+# (its default threshold is 1000 rows per group).
+SHALLOW_DEPTH = 1000
 
 
 def _valid(requests: DataFrame, endpoint: str) -> DataFrame:
@@ -125,10 +129,15 @@ def batch_list_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         & (F.col("max_price").isNull() | (price <= F.col("max_price")))
         & (F.col("min_rating").isNull() | (F.col("rating") >= F.col("min_rating")))
     )
-    w = Window.partitionBy(*LIST_PARAMS).orderBy("id")
-    ranked = cand.where(keep).select(*LIST_PARAMS, "id", F.row_number().over(w).alias("rn")) \
-        .where((F.col("rn") <= F.lit(int(depth))) & (F.col("rn") > F.col("skip"))
-               & (F.col("rn") <= F.col("skip") + F.col("lim")))
+    cand = cand.where(keep).select(*LIST_PARAMS, "id")
+    if depth <= SHALLOW_DEPTH:
+        # Spark keeps at most `depth` rows per parameter set in every task before the shuffle.
+        w = Window.partitionBy(*LIST_PARAMS).orderBy("id")
+        numbered = cand.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= F.lit(int(depth)))
+    else:
+        # Deep pages: exact numbering that spreads a large parameter set over many tasks.
+        numbered = group_row_numbers(cand, LIST_PARAMS, [F.asc("id")])
+    ranked = numbered.where((F.col("rn") > F.col("skip")) & (F.col("rn") <= F.col("skip") + F.col("lim")))
     return _null_safe_join(v, ranked, LIST_PARAMS).select(
         "request_id", (F.col("rn") - F.col("skip")).cast("int").alias("position"), "id")
 
