@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.functions.rounding import mean_half_up_2, round2_double
-from shelfscope.operators.search import best_rated
 from shelfscope.operators.validation import check_range
 
 PRICE = "discounted_price"
@@ -24,32 +23,49 @@ def category_counts(df: DataFrame) -> DataFrame:
     return df.groupBy("category").agg(F.count(F.lit(1)).alias("count")).orderBy(F.desc("count"), "category")
 
 
-def price_kpis(df: DataFrame) -> DataFrame:
-    """Revenue, average ticket and average discount over rows with a price; always one row."""
-    agg = df.where(F.col(PRICE).isNotNull()).agg(
-        F.sum(F.col(PRICE)).alias("s"),
-        F.count(F.col(PRICE)).alias("n"),
-        F.sum("discount_pct").alias("ds"),
-        F.count("discount_pct").alias("dn"),
-    )
-    return agg.select(
+def _kpi_aggregates():
+    price = F.col(PRICE)
+    disc = F.when(price.isNotNull(), F.col("discount_pct"))
+    return [
+        F.sum(price).alias("s"),
+        F.count(price).alias("n"),
+        F.sum(disc).alias("ds"),
+        F.count(disc).alias("dn"),
+    ]
+
+
+def _kpi_figures():
+    return [
         F.coalesce(round2_double(F.col("s")), F.lit(0.0)).alias("total_revenue"),
         F.coalesce(mean_half_up_2(F.col("s"), F.col("n")), F.lit(0.0)).alias("average_ticket"),
         F.coalesce(mean_half_up_2(F.col("ds"), F.col("dn")), F.lit(0.0)).alias("average_discount"),
+    ]
+
+
+def price_kpis(df: DataFrame) -> DataFrame:
+    """Revenue, average ticket and average discount over rows with a price; always one row.
+
+    Each mean is rounded half up once, from its exact value.
+    """
+    return df.agg(*_kpi_aggregates()).select(*_kpi_figures())
+
+
+def best_rated_key():
+    """Struct whose maximum is the best-rated row: rating, then count (NULL lowest), then lowest id."""
+    return F.struct(
+        F.col("rating"), F.col("rating_count"), (-F.col("id")).alias("neg_id"),
+        F.col("id"), F.col("product_name"),
     )
 
 
 def kpi_summary(df: DataFrame) -> DataFrame:
-    """price_kpis plus the best-rated product's name ('N/A' if none); always one row."""
-    best = best_rated(df).select(F.col("product_name").alias("best_name"))
-    # Both sides hold at most one row; a left join keeps the KPI row when nothing is rated.
-    return (
-        price_kpis(df)
-        .join(F.broadcast(best), F.lit(True), "left")
-        .select(
-            "total_revenue", "average_ticket", "average_discount",
-            F.coalesce(F.col("best_name"), F.lit("N/A")).alias("best_rated_product"),
-        )
+    """price_kpis plus the best-rated product's name ('N/A' if none); always one row.
+
+    One scan and one aggregate: the best-rated row is a struct maximum over rated rows.
+    """
+    best = F.max(F.when(F.col("rating").isNotNull(), best_rated_key())).alias("best")
+    return df.agg(*_kpi_aggregates(), best).select(
+        *_kpi_figures(), F.coalesce(F.col("best.product_name"), F.lit("N/A")).alias("best_rated_product")
     )
 
 
@@ -292,12 +308,7 @@ def best_rated_by_category(df: DataFrame) -> DataFrame:
 
     A struct max is an ordinary partial aggregate, so hot categories combine map-side.
     """
-    key = F.struct(
-        F.col("rating"),
-        F.col("rating_count"),  # NULL sorts lowest
-        (-F.col("id")).alias("neg_id"),
-        F.col("id"), F.col("product_name"),
-    )
+    key = best_rated_key()
     best = df.where(F.col("rating").isNotNull()).groupBy("category").agg(F.max(key).alias("b"))
     return best.select(
         "category", F.col("b.id").alias("id"), F.col("b.product_name").alias("product_name"),
