@@ -3,7 +3,9 @@
 Identical requests are answered once: requests are reduced to their distinct
 parameter sets first. Category searches are resolved once per distinct search
 text against the distinct category values (both small next to the catalog),
-so catalog rows are then matched by plain equality on the category. Per
+so catalog rows are then matched by plain equality on the category; adaptive
+execution broadcasts the matched table only when its measured size is under
+Spark's broadcast threshold. Per
 parameter set the answer is a top-k, written as ``row_number() <= k`` with a
 literal k so that Spark keeps at most k rows per set in every task before the
 shuffle (a partial window group limit).
@@ -19,8 +21,6 @@ from shelfscope.functions.text import STOP_WORDS, words
 from shelfscope.operators.ids import group_row_numbers
 from shelfscope.operators.requests import BY_CATEGORY, LIST, WORDS, validate_api_requests
 
-# A matched (search text, category) table up to this many rows is broadcast.
-BROADCAST_MATCH_ROWS = 2_000_000
 # Pages ending at or before this row use Spark's partial window group limit
 # (its default threshold is 1000 rows per group).
 SHALLOW_DEPTH = 1000
@@ -30,21 +30,29 @@ def _valid(requests: DataFrame, endpoint: str) -> DataFrame:
     return validate_api_requests(requests).where(F.col("valid") & (F.col("endpoint") == endpoint))
 
 
+def _trigrams(c: Column) -> Column:
+    """Every run of three characters of a lower-cased text (the whole text if shorter)."""
+    low = F.lower(c)
+    last = F.greatest(F.char_length(low) - 2, F.lit(1))
+    return F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(low, i, F.lit(3)))
+
+
 def match_categories(texts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(text, category) for every distinct search text and every distinct category it matches.
+    """(text, cat) for every distinct search text and every distinct category it matches.
 
-    A containment match cannot be an equi-join; it runs once per pair of distinct
-    values, with the distinct category values broadcast when they are few.
+    A plain text of three or more characters can only match a category holding its
+    first three characters (ignoring case), so such texts meet categories through an
+    equi-join on that trigram and are then checked exactly. Only texts with
+    wildcards or under three characters are compared with every category.
     """
     cats = catalog.select(F.col("category").alias("cat")).distinct()
-    return texts.join(F.broadcast(cats), category_matches_col(F.col("text"), F.col("cat")))
-
-
-def _join_sized(big: DataFrame, small: DataFrame, on) -> DataFrame:
-    """Join ``small`` into ``big``, broadcasting it only below a checked row count."""
-    if small.count() <= BROADCAST_MATCH_ROWS:
-        small = F.broadcast(small)
-    return big.join(small, on)
+    text = F.col("text")
+    plain = (F.char_length(text) >= 3) & ~text.contains("%") & ~text.contains("_")
+    keyed = texts.where(plain).withColumn("g", F.substring(F.lower(text), 1, 3))
+    grams = cats.select("cat", F.explode(_trigrams(F.col("cat"))).alias("g")).distinct()
+    blocked = keyed.join(grams, "g").where(category_matches_col(text, F.col("cat"))).select("text", "cat")
+    rest = texts.where(~plain).join(cats, category_matches_col(text, F.col("cat"))).select("text", "cat")
+    return blocked.unionByName(rest)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
@@ -66,7 +74,7 @@ def _search_candidates(requests: DataFrame, catalog: DataFrame):
     matched = match_categories(params.select("text").distinct(), catalog)
     per_param = params.join(matched, "text")
     rows = catalog.select("id", F.col("category").alias("cat"), "discounted_price", "rating")
-    cand = _join_sized(rows, per_param, "cat")
+    cand = rows.join(per_param, "cat")
     price = F.col("discounted_price")
     keep = (
         (F.col("min_price").isNull() | (price >= F.col("min_price")))
@@ -122,7 +130,7 @@ def batch_list_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     matched = match_categories(params.select("text").distinct(), catalog)
     per_param = params.join(matched, "text")
     rows = catalog.select("id", F.col("category").alias("cat"), "discounted_price", "rating")
-    cand = _join_sized(rows, per_param, "cat")
+    cand = rows.join(per_param, "cat")
     price = F.col("discounted_price")
     keep = (
         (F.col("min_price").isNull() | (price >= F.col("min_price")))
@@ -153,7 +161,7 @@ def batch_review_words(requests: DataFrame, catalog: DataFrame, max_reviews: int
     matched = match_categories(texts, catalog)
     rows = catalog.where(F.col("review_content").isNotNull()).select(
         "id", F.col("category").alias("cat"), "review_content")
-    cand = _join_sized(rows, matched, "cat")
+    cand = rows.join(matched, "cat")
     first = Window.partitionBy("text").orderBy("id")
     sample = cand.select("text", "review_content", F.row_number().over(first).alias("n")) \
         .where(F.col("n") <= max_reviews)
