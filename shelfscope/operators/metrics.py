@@ -362,16 +362,22 @@ def approx_distinct_products_per_category(df: DataFrame, rsd: float = 0.01, exac
 def duplicate_catalog_listings(df: DataFrame) -> DataFrame:
     """Rows equal to another row in every column but id, with the group's first id and size.
 
-    Groups are found by an aggregate over all 16 columns (NULLs group together),
-    then matched back with null-safe equality; adaptive skew-join splitting keeps
+    Copies are rare, so rows are first narrowed to those whose 64-bit hash of the
+    16 columns occurs more than once (a shuffle of 8-byte keys). Only those
+    candidates are grouped exactly on all 16 columns (NULLs group together); a
+    hash collision between different rows is separated there. The groups are
+    matched back with null-safe equality, where adaptive skew-join splitting keeps
     a very large group of copies from landing in one task.
     """
     cols = [c for c in df.columns if c != "id"]
+    keyed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
+    repeated = keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    cand = keyed.join(repeated, "_h", "left_semi")
     groups = (
-        df.groupBy(*cols)
+        cand.groupBy("_h", *cols)
         .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
-    g = groups.select(*[F.col(c).alias(f"g_{c}") for c in cols], "first_id", "copies")
-    cond = [df[c].eqNullSafe(g[f"g_{c}"]) for c in cols]
-    return df.join(g, cond, "inner").select("id", "first_id", "copies")
+    g = groups.select(F.col("_h").alias("g_h"), *[F.col(c).alias(f"g_{c}") for c in cols], "first_id", "copies")
+    cond = [cand["_h"] == g["g_h"]] + [cand[c].eqNullSafe(g[f"g_{c}"]) for c in cols]
+    return cand.join(g, cond, "inner").select("id", "first_id", "copies")
