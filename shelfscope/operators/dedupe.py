@@ -19,9 +19,17 @@ def dedupe_raw_listings(raw: DataFrame) -> DataFrame:
 CAPTURE_ORDER = ["scraped_at", "file_name", "line_no"]
 
 
-def latest_capture(raw: DataFrame, keys=("product_id", "review_id")) -> DataFrame:
-    """Per key, the struct of the latest capture by event time (ties: larger file, larger line)."""
-    latest = F.max(F.struct(*[F.col(c) for c in CAPTURE_ORDER], F.struct(*[F.col(c) for c in raw.columns]).alias("row")))
+def latest_capture(raw: DataFrame, keys=("product_id", "review_id"), whole_row: bool = True) -> DataFrame:
+    """Per key, the struct of the latest capture by event time (ties: larger file, larger line).
+
+    A struct maximum is an ordinary partial aggregate, so a product captured very
+    often is combined map-side. With ``whole_row`` the capture's full row rides
+    along as ``latest.row``; without it only the capture stamp is carried.
+    """
+    stamp = [F.col(c) for c in CAPTURE_ORDER]
+    if whole_row:
+        stamp.append(F.struct(*[F.col(c) for c in raw.columns]).alias("row"))
+    latest = F.max(F.struct(*stamp))
     return (
         raw.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
         .groupBy(*keys)
@@ -31,7 +39,7 @@ def latest_capture(raw: DataFrame, keys=("product_id", "review_id")) -> DataFram
 
 def latest_listing_per_review(raw: DataFrame) -> DataFrame:
     """For each (product_id, review_id), the capture with the latest scraped_at, and how many there were."""
-    return latest_capture(raw).select(
+    return latest_capture(raw, whole_row=False).select(
         "product_id", "review_id",
         F.col("latest.file_name").alias("file_name"),
         F.col("latest.line_no").alias("line_no"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from shelfscope.operators import metrics, panels, text
 from shelfscope.operators.validation import check_range
 from shelfscope.sources.files import write_result_json
 
-# Columns any panel reads; the long descriptive texts are left out of the cache.
+# Columns any panel reads.
 PANEL_COLUMNS = ["id", "product_id", "product_name", "category", "discounted_price", "discount_pct", "rating",
                  "rating_count", "review_content", "img_link", "product_link"]
 
@@ -39,19 +38,18 @@ def dashboard_snapshot(df: DataFrame, out: str, category: str | None = None, min
                        min_rating=0, revenue_top: int = 20, boxes: int = 8, words: int = 25) -> DataFrame:
     """Write every panel as JSON records under ``out`` and return (panel, rows) per panel.
 
-    The needed catalog columns are persisted once, so every panel reads the same
-    rows; pass a catalog read from an immutable stored snapshot so that a lost
-    cache block is rebuilt from the same version.
+    All panels are derived from the one ``df`` object, whose file listing Spark
+    takes once when the DataFrame is created, so every panel reads the same
+    catalog files (one version) even if new files land meanwhile. Each panel
+    scans only the columns it needs; nothing is cached, so the job does not hold
+    the catalog in executor memory.
     """
     spark = df.sparkSession
-    base = df.select(*PANEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = []
-        for name, panel in dashboard_panels(base, category, min_price, max_price, min_rating, revenue_top, boxes,
-                                            words).items():
-            path = f"{out.rstrip('/')}/{name}"
-            write_result_json(panel, path)
-            counts.append((name, spark.read.json(path).count()))
-    finally:
-        base.unpersist()
+    base = df.select(*PANEL_COLUMNS)
+    counts = []
+    for name, panel in dashboard_panels(base, category, min_price, max_price, min_rating, revenue_top, boxes,
+                                        words).items():
+        path = f"{out.rstrip('/')}/{name}"
+        write_result_json(panel, path)
+        counts.append((name, spark.read.json(path).count()))
     return spark.createDataFrame(counts, "panel string, rows bigint").select("panel", F.col("rows"))

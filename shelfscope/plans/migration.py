@@ -114,7 +114,7 @@ def merge_reviews(stored: DataFrame, latest: DataFrame, start_id: int) -> DataFr
         for c in CATALOG_COLUMNS
     ])
     have = stored.select(*KEY).where(F.col("product_id").isNotNull() & F.col("review_id").isNotNull())
-    fresh = latest.join(have.distinct(), KEY, "left_anti")
+    fresh = latest.join(have, KEY, "left_anti")
     order = [F.asc("file_name"), F.asc("line_no"), F.asc("product_id"), F.asc("review_id")]
     inserted = dense_ids(fresh, order, start=start_id).select(*CATALOG_COLUMNS)
     return updated.unionByName(inserted)

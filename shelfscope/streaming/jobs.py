@@ -143,8 +143,12 @@ def read_price_kpis(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_request_counts(stream: DataFrame, out: str, checkpoint: str, window: str = "10 minutes",
                           lateness: str = "1 hour") -> None:
-    """Requests per endpoint in event-time windows; requests later than ``lateness`` behind the
-    newest seen are dropped and old windows leave the state store."""
+    """Requests per endpoint in event-time windows over the request log as it lands.
+
+    The watermark trails the newest request time by ``lateness``. A request older
+    than the watermark reached by the previous micro-batch is dropped, and windows
+    ending before the watermark leave the state store, so state stays bounded.
+    """
     counts = (
         stream.withWatermark("requested_at", lateness)
         .groupBy(F.window("requested_at", window), "endpoint")

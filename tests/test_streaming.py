@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +105,46 @@ def test_stream_upsert_matches_batch_merge(spark, data_dir, landed):
     assert as_bag(streamed.where(F.col("id") > top).select(*rest).collect()) == \
         as_bag(batch.where(F.col("id") > top).select(*rest).collect())
     assert streamed.select("id").distinct().count() == streamed.count()
+
+
+def _requests(spark, rows):
+    from shelfscope.schema import REQUEST_SCHEMA
+
+    full = [(i, t, e, None, None, None, None, None, None, None, "api") for i, (t, e) in enumerate(rows)]
+    return spark.createDataFrame(full, REQUEST_SCHEMA)
+
+
+def test_request_windows_drop_late_rows(spark, data_dir):
+    from datetime import datetime
+
+    from shelfscope.operators.requests import BY_CATEGORY, STATS
+    from shelfscope.sources.tables import read_requests
+
+    # Made-up request times in three drops, one micro-batch each. A row is late when it
+    # is older than the watermark reached by the previous batch (newest time - 1 hour).
+    folder = tempfile.mkdtemp(prefix="shelfscope-requests-", dir="/tmp")
+    drops = [
+        [(datetime(2026, 3, 1, 12, 1), BY_CATEGORY), (datetime(2026, 3, 1, 12, 9), BY_CATEGORY),
+         (datetime(2026, 3, 1, 12, 12), STATS), (datetime(2026, 3, 1, 14, 0), STATS)],
+        [(datetime(2026, 3, 1, 13, 30), BY_CATEGORY)],
+        [(datetime(2026, 3, 1, 12, 5), BY_CATEGORY)],
+    ]
+    for i, rows in enumerate(drops):
+        _requests(spark, rows).coalesce(1).write.parquet(f"{folder}/drop-{i}")
+        time.sleep(1.1)
+    base = tempfile.mkdtemp(prefix="shelfscope-stream-", dir="/tmp")
+    jobs.stream_request_counts(jobs.request_stream(spark, f"{folder}/*", 1), f"{base}/out", f"{base}/ck")
+    got = {(r.window_start.hour, r.window_start.minute, r.endpoint): r.requests
+           for r in jobs.read_request_counts(spark, f"{base}/out").collect()}
+    assert got == {(12, 0, BY_CATEGORY): 2, (12, 10, STATS): 1, (14, 0, STATS): 1, (13, 30, BY_CATEGORY): 1}
+
+    # In one batch nothing is late: the counts equal plain windowed counts of the table.
+    tables = os.path.join(data_dir, "sf0.001")
+    base2 = tempfile.mkdtemp(prefix="shelfscope-stream-", dir="/tmp")
+    src = os.path.join(tables, "api_requests.parque[t]")
+    jobs.stream_request_counts(jobs.request_stream(spark, src), f"{base2}/out", f"{base2}/ck")
+    streamed = jobs.read_request_counts(spark, f"{base2}/out")
+    req = read_requests(spark, tables)
+    want = req.groupBy(F.window("requested_at", "10 minutes"), "endpoint").count().select(
+        F.col("window.start"), F.col("window.end"), "endpoint", "count")
+    assert as_bag(streamed.collect()) == as_bag(want.collect())
