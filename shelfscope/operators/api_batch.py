@@ -172,3 +172,21 @@ def batch_review_words(requests: DataFrame, catalog: DataFrame, max_reviews: int
         .where(F.col("rank") <= 50)
     return v.join(ranked, "text").where(F.col("rank") <= F.col("top_n")).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "word", "count")
+
+
+def search_text_matches(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per distinct search text of valid category searches: how often it was asked, how many
+    category values and catalog rows it reaches (before price and rating bounds).
+
+    Texts reaching no row are searches the API answers with 'not found'.
+    """
+    v = _valid(requests, BY_CATEGORY).select(F.col("category").alias("text"))
+    asked = v.groupBy("text").agg(F.count(F.lit(1)).alias("requests"))
+    per_cat = catalog.groupBy(F.col("category").alias("cat")).agg(F.count(F.lit(1)).alias("n"))
+    matched = match_categories(asked.select("text"), catalog).join(per_cat, "cat")
+    reach = matched.groupBy("text").agg(F.count(F.lit(1)).alias("categories"), F.sum("n").alias("rows"))
+    return asked.join(reach, "text", "left").select(
+        F.col("text").alias("search_text"), "requests",
+        F.coalesce(F.col("categories"), F.lit(0)).cast("bigint").alias("categories"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+    )

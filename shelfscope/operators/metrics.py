@@ -381,3 +381,21 @@ def duplicate_catalog_listings(df: DataFrame) -> DataFrame:
     g = groups.select(F.col("_h").alias("g_h"), *[F.col(c).alias(f"g_{c}") for c in cols], "first_id", "copies")
     cond = [cand["_h"] == g["g_h"]] + [cand[c].eqNullSafe(g[f"g_{c}"]) for c in cols]
     return cand.join(g, cond, "inner").select("id", "first_id", "copies")
+
+
+def discount_mismatches(df: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """Rows whose stated discount differs from the one their prices imply by more than ``tolerance`` points.
+
+    The implied discount is ``(actual - discounted) / actual * 100``. The test
+    multiplies instead of dividing, so it is exact on the stored decimals. Rows
+    lacking a price or the discount, or with a list price of 0, are not checked.
+    """
+    a, d, p = F.col("actual_price"), F.col(PRICE), F.col("discount_pct")
+    checked = df.where(a.isNotNull() & d.isNotNull() & p.isNotNull() & (a > 0))
+    gap = F.abs(p * a - (a - d) * F.lit(100))
+    tol = F.lit(tolerance).cast("decimal(10,4)")
+    return checked.where(gap > tol * a).select(
+        "id", "category", d.cast("double").alias("discounted_price"), a.cast("double").alias("actual_price"),
+        p.cast("double").alias("discount_pct"),
+        ((a - d) * F.lit(100) / a).cast("double").alias("implied_pct"),
+    )

@@ -146,3 +146,8 @@ def discount_rating_points(spark: SparkSession, tables_dir: str, category: str =
 def product_cards(spark: SparkSession, tables_dir: str, category: str = "cables", min_price=0,
                   max_price=100000, min_rating=0) -> DataFrame:
     return panels.product_cards(read_catalog(spark, tables_dir), category, min_price, max_price, min_rating)
+
+
+def discount_mismatches(spark: SparkSession, tables_dir: str, tolerance: float = 1.0) -> DataFrame:
+    """Catalog rows whose stated discount disagrees with their prices."""
+    return metrics.discount_mismatches(read_catalog(spark, tables_dir), tolerance)

@@ -244,3 +244,13 @@ SELECT * FROM (UNPIVOT (SELECT
   count(*) FILTER (WHERE length(category) > 255) AS category_too_long
   FROM product_catalog) ON COLUMNS(*) INTO NAME rule VALUE violations)
 """
+
+DISCOUNT_MISMATCHES = """
+SELECT id, category, CAST(discounted_price AS DOUBLE) AS discounted_price, CAST(actual_price AS DOUBLE) AS actual_price,
+       CAST(discount_pct AS DOUBLE) AS discount_pct,
+       (CAST(actual_price AS DOUBLE) - CAST(discounted_price AS DOUBLE)) * 100 / CAST(actual_price AS DOUBLE)
+         AS implied_pct
+FROM product_catalog
+WHERE actual_price IS NOT NULL AND discounted_price IS NOT NULL AND discount_pct IS NOT NULL AND actual_price > 0
+  AND abs(discount_pct * actual_price - (actual_price - discounted_price) * 100) > 1.0 * actual_price
+"""

@@ -68,3 +68,10 @@ def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row flagged loadable or quarantined, with the failing columns."""
     return cleaning.quarantine_raw_listings(read_listing_raw(spark, tables_dir))
+
+
+def category_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and capture day: captures and the spread of migrated prices."""
+    from shelfscope.operators.history import category_daily_prices as daily
+
+    return daily(read_listing_raw(spark, tables_dir))

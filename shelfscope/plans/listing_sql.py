@@ -121,3 +121,10 @@ SELECT product_id, review_id, file_name, line_no, scraped_at, captures FROM (
                             ORDER BY scraped_at DESC, file_name DESC, line_no DESC) AS r
   FROM listing_raw WHERE product_id IS NOT NULL AND review_id IS NOT NULL) WHERE r = 1
 """
+
+CATEGORY_DAILY_PRICES = f"""
+SELECT coalesce(category, '') AS category, CAST(scraped_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS captures,
+       count(p) AS priced, min(p) AS min_price, quantile_cont(p, 0.5) AS median_price, max(p) AS max_price
+FROM (SELECT *, CAST({migration('discounted_price', TYPES['discounted_price'])} AS DOUBLE) AS p FROM listing_raw)
+GROUP BY ALL
+"""

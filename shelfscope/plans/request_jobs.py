@@ -36,3 +36,8 @@ def batch_list_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_review_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_batch.batch_review_words(read_requests(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def search_text_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many catalog rows each logged search text reaches; zero marks a dead search."""
+    return api_batch.search_text_matches(read_requests(spark, tables_dir), read_catalog(spark, tables_dir))

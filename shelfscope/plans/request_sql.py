@@ -139,3 +139,11 @@ WHERE k.rank <= v.top_n
 
 
 BATCH_REVIEW_WORDS = _batch_words()
+
+SEARCH_TEXT_MATCHES = f"""
+WITH a AS (SELECT category AS text, count(*) AS requests FROM {_valid('/products/by-category')} GROUP BY 1),
+m AS (SELECT a.text, c.category, count(*) AS n FROM a JOIN product_catalog c ON {_match('a.text')}
+      GROUP BY a.text, c.category)
+SELECT a.text AS search_text, a.requests, count(m.category) AS categories, coalesce(sum(m.n), 0) AS rows
+FROM a LEFT JOIN m USING (text) GROUP BY a.text, a.requests
+"""
