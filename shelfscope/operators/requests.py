@@ -36,7 +36,8 @@ def _takes(param: str) -> Column:
 
 
 def _int_ok(param: str) -> Column:
-    v = parse_integer(param)
+    """Integer parameter within its endpoint's range (reads the parsed column ``_v_<param>``)."""
+    v = F.col(f"_v_{param}")
     ok = F.lit(False)
     for endpoint, (lo, hi) in INT_RANGES[param].items():
         in_range = (v >= lo) if hi is None else v.between(lo, hi)
@@ -47,34 +48,43 @@ def _int_ok(param: str) -> Column:
 def validate_api_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per request: valid, the first failing parameter, and typed parameter values.
 
-    ``keep`` names extra input columns to carry along after the typed ones.
+    Parameters are parsed once into helper columns and then checked by name, so
+    each regular expression runs once per row. ``keep`` names extra input columns
+    to carry along after the typed ones.
     """
-    fails = {
-        "category": (F.col("endpoint") == BY_CATEGORY) & F.col("category").isNull(),
-    }
-    ok = {"category": ~fails["category"]}
-    for p in ("min_price", "max_price", "min_rating"):
-        ok[p] = F.col(p).isNull() | parse_number(p).isNotNull()
-    for p in ("top_n", "skip", "row_limit"):
+    numbers = ("min_price", "max_price", "min_rating")
+    integers = ("top_n", "skip", "row_limit")
+    parsed = requests.select(
+        "request_id", "endpoint", *PARAM_ORDER, *[c for c in keep if c not in PARAM_ORDER],
+        *[parse_number(p).alias(f"_v_{p}") for p in numbers],
+        *[parse_integer(p).alias(f"_v_{p}") for p in integers],
+    )
+    ok = {"category": ~((F.col("endpoint") == BY_CATEGORY) & F.col("category").isNull())}
+    for p in numbers:
+        ok[p] = F.col(p).isNull() | F.col(f"_v_{p}").isNotNull()
+    for p in integers:
         ok[p] = F.col(p).isNull() | _int_ok(p)
+    checked = parsed.select(
+        "*", *[(~_takes(p) | ok[p]).alias(f"_ok_{p}") for p in PARAM_ORDER]
+    )
     reason = F.lit(None).cast("string")
     for p in reversed(PARAM_ORDER):
-        reason = F.when(_takes(p) & ~ok[p], F.lit(p)).otherwise(reason)
+        reason = F.when(~F.col(f"_ok_{p}"), F.lit(p)).otherwise(reason)
 
-    def typed(p: str, value: Column) -> Column:
-        return F.when(_takes(p) & F.col(p).isNotNull() & ok[p], value)
+    def typed(p: str) -> Column:
+        return F.when(_takes(p) & F.col(p).isNotNull() & F.col(f"_ok_{p}"), F.col(f"_v_{p}"))
 
-    return requests.select(
+    return checked.select(
         "request_id", "endpoint",
         reason.isNull().alias("valid"),
         reason.alias("reason"),
         F.when(_takes("category"), F.col("category")).alias("category"),
-        typed("min_price", parse_number("min_price")).alias("min_price"),
-        typed("max_price", parse_number("max_price")).alias("max_price"),
-        typed("min_rating", parse_number("min_rating")).alias("min_rating"),
-        typed("top_n", parse_integer("top_n")).cast("int").alias("top_n"),
-        typed("skip", parse_integer("skip")).alias("skip"),
-        typed("row_limit", parse_integer("row_limit")).cast("int").alias("row_limit"),
+        typed("min_price").alias("min_price"),
+        typed("max_price").alias("max_price"),
+        typed("min_rating").alias("min_rating"),
+        typed("top_n").cast("int").alias("top_n"),
+        typed("skip").alias("skip"),
+        typed("row_limit").cast("int").alias("row_limit"),
         *[F.col(c).alias(f"raw_{c}") if c in PARAM_ORDER else F.col(c) for c in keep],
     )
 
