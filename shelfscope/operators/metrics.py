@@ -366,8 +366,9 @@ def duplicate_catalog_listings(df: DataFrame) -> DataFrame:
     16 columns occurs more than once (a shuffle of 8-byte keys). Only those
     candidates are grouped exactly on all 16 columns (NULLs group together); a
     hash collision between different rows is separated there. The groups are
-    matched back with null-safe equality, where adaptive skew-join splitting keeps
-    a very large group of copies from landing in one task.
+    matched back on the hash and checked with null-safe equality of the whole row;
+    adaptive skew-join splitting keeps a very large group of copies from landing
+    in one task.
     """
     cols = [c for c in df.columns if c != "id"]
     keyed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
@@ -378,9 +379,11 @@ def duplicate_catalog_listings(df: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
-    g = groups.select(F.col("_h").alias("g_h"), *[F.col(c).alias(f"g_{c}") for c in cols], "first_id", "copies")
-    cond = [cand["_h"] == g["g_h"]] + [cand[c].eqNullSafe(g[f"g_{c}"]) for c in cols]
-    return cand.join(g, cond, "inner").select("id", "first_id", "copies")
+    g = groups.select(F.col("_h").alias("g_h"), F.struct(*cols).alias("g_row"), "first_id", "copies")
+    # Join on the hash; the exact whole-row comparison runs as a filter on the matched
+    # pairs (written as CASE so it is not turned into 32 extra join keys).
+    same = F.when(F.struct(*[cand[c] for c in cols]).eqNullSafe(F.col("g_row")), F.lit(True)).otherwise(F.lit(False))
+    return cand.join(g, (cand["_h"] == g["g_h"]) & same, "inner").select("id", "first_id", "copies")
 
 
 def discount_mismatches(df: DataFrame, tolerance: float = 1.0) -> DataFrame:
