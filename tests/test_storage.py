@@ -121,3 +121,38 @@ def test_dashboard_snapshot_panels(spark):
     out2 = tempfile.mkdtemp(prefix="shelfscope-dash-", dir="/tmp") + "/d"
     chosen = {r.panel: r.rows for r in dashboard_snapshot(cat, out2, "usb", boxes=3).collect()}
     assert chosen["discount_points"] == 4 and chosen["product_cards"] == 5
+
+
+def test_split_raw_listings_writes_staging_and_quarantine(spark):
+    from shelfscope.plans.quarantine import split_raw_listings
+
+    raw = raw_listing(spark, [{"discounted_price": "₹10"}, {"discounted_price": "free", "rating": "1.2.3"},
+                              {"rating_count": "0"}])
+    out = tempfile.mkdtemp(prefix="shelfscope-q-", dir="/tmp") + "/split"
+    split_raw_listings(raw, out)
+    staged = spark.read.parquet(f"{out}/quarantined=false")
+    held = spark.read.parquet(f"{out}/quarantined=true")
+    assert sorted(r.line_no for r in staged.collect()) == [2, 4]
+    row = held.first()
+    assert row.line_no == 3 and row.reason == "discounted_price,rating" and row.discounted_price == "free"
+
+
+def test_split_requests_types_valid_and_keeps_invalid_whole(spark):
+    from datetime import datetime
+
+    from shelfscope.plans.quarantine import split_requests
+    from shelfscope.schema import REQUEST_SCHEMA
+
+    # Made-up request log rows.
+    rows = [
+        (1, datetime(2026, 5, 1), "/products/by-category", "usb", "10", None, "4,5", None, None, "20", "api"),
+        (2, datetime(2026, 5, 1), "/products/by-category", "usb", "1e3", None, None, None, None, "20", "api"),
+        (3, datetime(2026, 5, 1), "/products/category-stats", None, None, None, None, "500", None, None, "dashboard"),
+    ]
+    out = tempfile.mkdtemp(prefix="shelfscope-q-", dir="/tmp") + "/split"
+    split_requests(spark.createDataFrame(rows, REQUEST_SCHEMA), out)
+    valid = spark.read.parquet(f"{out}/valid=true").collect()
+    invalid = {r.request_id: r for r in spark.read.parquet(f"{out}/valid=false").collect()}
+    assert [(r.request_id, r.min_price, r.row_limit) for r in valid] == [(2, 1000.0, 20)]
+    assert invalid[1].reason == "min_rating" and invalid[1].raw_min_rating == "4,5"
+    assert invalid[3].reason == "top_n" and invalid[3].raw_top_n == "500" and invalid[3].top_n is None
