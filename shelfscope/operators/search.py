@@ -28,12 +28,18 @@ def product_details(df: DataFrame) -> DataFrame:
     )
 
 
-def filter_category(df: DataFrame, category: str) -> DataFrame:
-    """Rows whose category contains ``category``, ignoring case; ``%`` and ``_`` are wildcards."""
+def filter_category(df: DataFrame, category: str, accent_insensitive: bool = False) -> DataFrame:
+    """Rows whose category contains ``category``, ignoring case; ``%`` and ``_`` are wildcards.
+
+    With ``accent_insensitive`` the text is matched literally (no wildcards) under
+    the ``UNICODE_CI_AI`` collation, so ``cafe`` also finds ``Café``.
+    """
     if category is None:
         raise ValueError("category must not be None")
     if category == "":
         return df
+    if accent_insensitive:
+        return df.where(F.contains(F.collate(F.col("category"), "UNICODE_CI_AI"), F.lit(category)))
     return df.where(category_matches(category))
 
 

@@ -34,10 +34,23 @@ def with_catalog_constraints(df: DataFrame) -> DataFrame:
     ])
 
 
+def migrate_catalog(raw: DataFrame, order=None, start: int = 1) -> DataFrame:
+    """The whole migration as one job: dense ids from ``start`` (in ``order``, landing order
+    by default), the five numeric columns stripped and cast with zero as NULL, and a NULL
+    category made ''. Other text columns are unchanged."""
+    numbered = dense_ids(raw, order or listing_order(), start=start)
+    return numbered.select("id", *migrated_listing_columns())
+
+
 def migrated_listing(raw: DataFrame, start: int = 1) -> DataFrame:
     """Raw rows numbered densely from ``start`` in landing order and migrated to catalog types."""
-    numbered = dense_ids(raw, listing_order(), start=start)
-    return numbered.select("id", *migrated_listing_columns())
+    return migrate_catalog(raw, start=start)
+
+
+def for_storage(df: DataFrame) -> DataFrame:
+    """Catalog rows checked against the table definition and sorted within each task by
+    category and price, so Parquet row-group statistics let later scans skip groups."""
+    return with_catalog_constraints(df).sortWithinPartitions("category", "discounted_price")
 
 
 class LoadResult(NamedTuple):
@@ -50,7 +63,7 @@ def catalog_table(df: DataFrame, location: str, reload: bool = False) -> DataFra
     """Store the typed catalog at ``location`` only when absent (or when ``reload``), then scan it back."""
     spark = df.sparkSession
     if reload or store.current_version(spark, location) is None:
-        store.write_snapshot(with_catalog_constraints(df), location)
+        store.write_snapshot(for_storage(df), location)
     return store.read_table(spark, location, CATALOG_SCHEMA)
 
 
@@ -62,7 +75,7 @@ def migrate_listing_table(raw: DataFrame, location: str) -> LoadResult:
     """
     spark = raw.sparkSession
     if store.current_version(spark, location) is None:
-        store.write_snapshot(with_catalog_constraints(migrated_listing(raw)), location)
+        store.write_snapshot(for_storage(migrated_listing(raw)), location)
     table = store.read_table(spark, location, CATALOG_SCHEMA)
     return LoadResult(table, load_summary(table), catalog_violations(table))
 
@@ -83,7 +96,7 @@ def append_listing_drops(raw: DataFrame, location: str) -> DataFrame:
     done = store.read_append_keys(spark, location, DROP_KEYS)
     new = raw if done is None else raw.join(done, "file_name", "left_anti")
     if new.limit(1).count():
-        rows = with_catalog_constraints(migrated_listing(new, _next_id(stored)))
+        rows = for_storage(migrated_listing(new, _next_id(stored)))
         store.write_append(rows, new.select("file_name").distinct(), location)
     return store.read_table(spark, location, CATALOG_SCHEMA)
 
@@ -125,5 +138,5 @@ def upsert_catalog_by_review(raw: DataFrame, location: str) -> DataFrame:
     spark = raw.sparkSession
     stored = store.read_table(spark, location, CATALOG_SCHEMA)
     merged = merge_reviews(stored, latest_migrated_reviews(raw), _next_id(stored))
-    store.write_snapshot(with_catalog_constraints(merged), location)
+    store.write_snapshot(for_storage(merged), location)
     return store.read_table(spark, location, CATALOG_SCHEMA)

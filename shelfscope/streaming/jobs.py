@@ -18,7 +18,7 @@ from shelfscope.functions.rounding import mean_half_up_2, round2_double
 from shelfscope.functions.text import words
 from shelfscope.operators.cleaning import migrated_listing_columns
 from shelfscope.operators.ids import dense_ids, listing_order
-from shelfscope.plans.migration import KEY, merge_reviews, with_catalog_constraints
+from shelfscope.plans.migration import KEY, for_storage, merge_reviews
 from shelfscope.schema import CATALOG_SCHEMA, LISTING_RAW_SCHEMA, REQUEST_SCHEMA
 from shelfscope.sources import store
 from shelfscope.streaming.batch_sink import batch_writer, latest_per_key, read_batches
@@ -207,7 +207,7 @@ def _merge_batch(location: str):
             top = stored.agg(F.max("id")).first()[0]
             migrated = newer.select(*migrated_listing_columns(), "file_name", "line_no")
             merged = merge_reviews(stored, migrated, 1 if top is None else int(top) + 1)
-            store.write_snapshot(with_catalog_constraints(merged), location)
+            store.write_snapshot(for_storage(merged), location)
             stamps = known.join(newer.select(*KEY), KEY, "left_anti").unionByName(newer.select(*KEY, *stamp))
             store.write_snapshot(stamps, caps_loc)
         finally:

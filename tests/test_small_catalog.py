@@ -147,3 +147,11 @@ def test_results_do_not_depend_on_partitioning(cat):
     a = as_list(metrics.category_stats(cat, 5).collect())
     b = as_list(metrics.category_stats(cat.repartition(7), 5).collect())
     assert a == b
+
+
+def test_accent_insensitive_search(cat, spark):
+    # Made-up category paths with accents.
+    df = spark.createDataFrame([(1, "Café&Küche|Remotes"), (2, "cafe|x"), (3, "Tea")], "id bigint, category string")
+    assert [r.id for r in search.filter_category(df, "cafe").collect()] == [2]
+    assert [r.id for r in search.filter_category(df, "CAFE", accent_insensitive=True).collect()] == [1, 2]
+    assert [r.id for r in search.filter_category(df, "kuche", accent_insensitive=True).collect()] == [1]
