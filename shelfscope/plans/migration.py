@@ -120,13 +120,17 @@ def merge_reviews(stored: DataFrame, latest: DataFrame, start_id: int) -> DataFr
     """
     values = [c for c in CATALOG_COLUMNS if c not in ("id", *KEY)]
     upd = latest.select(*KEY, *[F.col(c).alias(f"new_{c}") for c in values])
-    joined = stored.join(upd, KEY, "left")
+    has_key = F.col("product_id").isNotNull() & F.col("review_id").isNotNull()
+    # Rows lacking a key can never match; they bypass the join instead of all
+    # hashing to one partition as NULL keys would.
+    unkeyed = stored.where(~has_key)
+    joined = stored.where(has_key).join(upd, KEY, "left")
     hit = F.col("new_category").isNotNull()
     updated = joined.select(*[
         F.col(c) if c in ("id", *KEY) else F.when(hit, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c)
         for c in CATALOG_COLUMNS
-    ])
-    have = stored.select(*KEY).where(F.col("product_id").isNotNull() & F.col("review_id").isNotNull())
+    ]).unionByName(unkeyed.select(*CATALOG_COLUMNS))
+    have = stored.select(*KEY).where(has_key)
     fresh = latest.join(have, KEY, "left_anti")
     order = [F.asc("file_name"), F.asc("line_no"), F.asc("product_id"), F.asc("review_id")]
     inserted = dense_ids(fresh, order, start=start_id).select(*CATALOG_COLUMNS)
