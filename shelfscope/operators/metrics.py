@@ -8,7 +8,7 @@ the only thing broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,12 +106,6 @@ def top_categories(df: DataFrame, top_n: int = 10, low: int = 3, high: int = 30)
     )
 
 
-def in_top_categories(df: DataFrame, top_n: int) -> DataFrame:
-    """Rows of the top_n categories by row count (semi join against at most 30 rows)."""
-    top = top_categories(df, top_n).select("category")
-    return df.join(F.broadcast(top), "category", "left_semi")
-
-
 def price_points(df: DataFrame, top_n: int = 10) -> DataFrame:
     """Every positive price of the top categories by row count, as (category, price) pairs.
 
@@ -126,13 +120,11 @@ def price_points(df: DataFrame, top_n: int = 10) -> DataFrame:
     )
 
 
-_price_points = price_points
-
 
 def category_median_prices(df: DataFrame, top_n: int = 8) -> DataFrame:
     """Exact median positive price per top category, highest first."""
     return (
-        _price_points(df, top_n)
+        price_points(df, top_n)
         .groupBy("category")
         .agg(F.median("discounted_price").alias("median_price"))
         .orderBy(F.desc("median_price"), "category")
@@ -143,7 +135,7 @@ def category_price_boxes(df: DataFrame, top_n: int = 8) -> DataFrame:
     """Min, quartiles (linear interpolation at p*(n-1)), median and max per top category."""
     q = F.percentile("discounted_price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return (
-        _price_points(df, top_n)
+        price_points(df, top_n)
         .groupBy("category")
         .agg(
             F.min("discounted_price").alias("min_price"),
@@ -161,7 +153,7 @@ def category_price_boxes(df: DataFrame, top_n: int = 8) -> DataFrame:
 
 def category_price_outliers(df: DataFrame, top_n: int = 8) -> DataFrame:
     """Prices outside the 1.5 IQR fences of their top category."""
-    points = _price_points(df, top_n)
+    points = price_points(df, top_n)
     boxes = category_price_boxes(df, top_n).select("category", "q1", "q3")
     # At most 30 box rows.
     j = points.join(F.broadcast(boxes), "category")
@@ -176,7 +168,7 @@ def category_price_outliers(df: DataFrame, top_n: int = 8) -> DataFrame:
 def approx_category_median_prices(df: DataFrame, top_n: int = 8, accuracy: int = 10000) -> DataFrame:
     """Approximate median per top category (rank error about n/accuracy), with exact counts."""
     return (
-        _price_points(df, top_n)
+        price_points(df, top_n)
         .groupBy("category")
         .agg(
             F.percentile_approx("discounted_price", 0.5, accuracy).alias("median_price"),
@@ -190,7 +182,7 @@ def approx_category_price_boxes(df: DataFrame, top_n: int = 8, accuracy: int = 1
     """Approximate quartiles with exact extremes and counts per top category."""
     q = F.percentile_approx("discounted_price", [0.25, 0.5, 0.75], accuracy)
     return (
-        _price_points(df, top_n)
+        price_points(df, top_n)
         .groupBy("category")
         .agg(
             F.min("discounted_price").alias("min_price"),
@@ -281,12 +273,6 @@ def category_leaf_stats(df: DataFrame) -> DataFrame:
     )
 
 
-def _rank_window(partition, order):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*partition).orderBy(*order)
-
-
 def top_reviewed_by_category(df: DataFrame, n: int = 3) -> DataFrame:
     """The n most-rated rows of each non-blank category.
 
@@ -294,7 +280,7 @@ def top_reviewed_by_category(df: DataFrame, n: int = 3) -> DataFrame:
     shuffle, so a hot category sends at most n rows per task.
     """
     check_range("n", n, 1)
-    w = _rank_window(["category"], [F.desc("rating_count"), F.asc("id")])
+    w = Window.partitionBy("category").orderBy(F.desc("rating_count"), F.asc("id"))
     return (
         df.where((F.col("category") != "") & F.col("rating_count").isNotNull())
         .select("category", "id", "product_id", "rating_count", F.row_number().over(w).alias("rank"))
