@@ -12,7 +12,7 @@ code generation with no Python in the hot path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,3 +148,82 @@ def parse_integer(c) -> Column:
     """Strict integer text (optional sign, ASCII digits) as bigint, else NULL (overflow too)."""
     c = _col(c)
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast(T.LongType()))
+
+
+# ---------------------------------------------------------- staged readings
+# Each reading strips the raw text once, checks the stripped text once and casts
+# once. Written as successive projections, Catalyst keeps every stage computed a
+# single time per row (it does not merge projections when that would repeat an
+# expensive expression), where one nested expression would repeat the
+# regular-expression work up to four times.
+
+def with_readings(df: DataFrame, names=None) -> DataFrame:
+    """``df`` plus helper columns for each raw numeric column ``c`` in ``names``:
+
+    ``_rec_c``   the recipe's reading (double; bigint for rating_count),
+    ``_mraw_c``  the migration's reading before zero becomes NULL,
+    ``_mig_c``   the migration's reading,
+    ``_blank_c`` true for empty or white-space-only text,
+    ``_bad_c``   true when the text is present, not blank and unreadable by the migration.
+
+    Helper columns nobody selects are pruned by the optimizer.
+    """
+    names = list(names or MIGRATION_TYPES)
+    dec = [c for c in names if c != "rating_count"]
+    stage1 = [digits_and_dots(c).alias(f"_dd_{c}") for c in dec]
+    stage1 += [is_blank(c).alias(f"_blank_{c}") for c in names]
+    if "rating_count" in names:
+        stage1.append(F.nullif(only_digits("rating_count"), F.lit("")).alias("_dg_rating_count"))
+    if "rating" in names:
+        stage1.append(strip_outer_space("rating").alias("_tr_rating"))
+    s1 = df.select("*", *stage1)
+
+    stage2 = [F.when(F.col(f"_dd_{c}").rlike(_DIGITS_ONE_DOT), F.col(f"_dd_{c}")).alias(f"_num_{c}") for c in dec]
+    if "rating" in names:
+        stage2.append(F.when(F.col("_tr_rating").rlike(NUMBER_PATTERN), F.col("_tr_rating")).alias("_plain_rating"))
+    if "rating_count" in names:
+        stage2.append(F.col("_dg_rating_count").try_cast(T.LongType()).alias("_mraw_rating_count"))
+    s2 = s1.select("*", *stage2)
+
+    stage3 = [F.col(f"_num_{c}").try_cast(MIGRATION_TYPES[c]).alias(f"_mraw_{c}") for c in dec]
+    stage3 += [F.col(f"_num_{c}").try_cast(T.DoubleType()).alias(f"_rec_{c}") for c in dec if c != "rating"]
+    if "rating" in names:
+        stage3.append(F.col("_plain_rating").try_cast(T.DoubleType()).alias("_rec_rating"))
+    if "rating_count" in names:
+        stage3.append(F.col("_mraw_rating_count").alias("_rec_rating_count"))
+    s3 = s2.select("*", *stage3)
+
+    stage4 = []
+    for c in names:
+        m = F.col(f"_mraw_{c}")
+        stage4.append(F.when(m != 0, m).alias(f"_mig_{c}"))
+        stage4.append((F.col(c).isNotNull() & ~F.col(f"_blank_{c}") & m.isNull()).alias(f"_bad_{c}"))
+    return s3.select("*", *stage4)
+
+
+def with_rule_readings(df: DataFrame, value: str = "raw_value", rule: str = "column_name") -> DataFrame:
+    """For rows holding one raw ``value`` and the name of its ``rule`` (a raw numeric column
+    name), add ``_rec`` and ``_mig`` (the recipe's and the migration's readings, as double)
+    and ``_rec_rounded`` (the recipe's reading rounded half up to the migration's scale)."""
+    v = F.col(value)
+    s1 = df.select("*", digits_and_dots(v).alias("_dd"), F.nullif(only_digits(v), F.lit("")).alias("_dg"),
+                   strip_outer_space(v).alias("_tr"))
+    s2 = s1.select("*", F.when(F.col("_dd").rlike(_DIGITS_ONE_DOT), F.col("_dd")).alias("_num"),
+                   F.when(F.col("_tr").rlike(NUMBER_PATTERN), F.col("_tr")).alias("_plain"),
+                   F.col("_dg").try_cast(T.LongType()).alias("_int"))
+    r = F.col(rule)
+    recipe = (
+        F.when(r == "rating", F.col("_plain").try_cast(T.DoubleType()))
+        .when(r == "rating_count", F.col("_int").cast(T.DoubleType()))
+        .otherwise(F.col("_num").try_cast(T.DoubleType()))
+    )
+    migration = F.when(r == "rating_count", F.col("_int").cast(T.DoubleType()))
+    for name, dtype in MIGRATION_TYPES.items():
+        if name != "rating_count":
+            migration = migration.when(r == name, F.col("_num").try_cast(dtype).cast(T.DoubleType()))
+    s3 = s2.select("*", recipe.alias("_rec"), migration.alias("_mraw"))
+    rounded = F.col("_rec")
+    for name, dtype in MIGRATION_TYPES.items():
+        if name != "rating_count":
+            rounded = F.when(r == name, F.round(F.col("_rec"), dtype.scale)).otherwise(rounded)
+    return s3.select("*", F.when(F.col("_mraw") != 0, F.col("_mraw")).alias("_mig"), rounded.alias("_rec_rounded"))

@@ -22,57 +22,55 @@ _KEEP = ["file_name", "line_no"]
 
 
 def clean_prices(raw: DataFrame) -> DataFrame:
-    return raw.select(*_KEEP, P.recipe_number("discounted_price").alias("discounted_price"),
-                      P.recipe_number("actual_price").alias("actual_price"))
+    r = P.with_readings(raw, ["discounted_price", "actual_price"])
+    return r.select(*_KEEP, F.col("_rec_discounted_price").alias("discounted_price"),
+                    F.col("_rec_actual_price").alias("actual_price"))
 
 
 def clean_discount(raw: DataFrame) -> DataFrame:
-    return raw.select(*_KEEP, P.recipe_number("discount_percentage").alias("discount_pct"))
+    r = P.with_readings(raw, ["discount_percentage"])
+    return r.select(*_KEEP, F.col("_rec_discount_percentage").alias("discount_pct"))
 
 
 def clean_rating(raw: DataFrame) -> DataFrame:
-    return raw.select(*_KEEP, P.recipe_rating("rating").alias("rating"))
+    return P.with_readings(raw, ["rating"]).select(*_KEEP, F.col("_rec_rating").alias("rating"))
 
 
 def clean_rating_count(raw: DataFrame) -> DataFrame:
-    return raw.select(*_KEEP, P.recipe_count("rating_count").alias("rating_count"))
+    return P.with_readings(raw, ["rating_count"]).select(*_KEEP, F.col("_rec_rating_count").alias("rating_count"))
 
 
-def recipe_columns(raw: DataFrame):
-    """The recipe's output columns in table order, with discount_pct in place of the raw discount."""
+def recipe_clean(raw: DataFrame) -> DataFrame:
+    """The recipe applied to every numeric column present, other columns kept in table order;
+    discount_pct takes the place of discount_percentage."""
+    present = [c for c in RAW_NUMERIC_COLUMNS if c in raw.columns]
+    r = P.with_readings(raw, present)
     out = []
     for c in raw.columns:
-        if c in ("discounted_price", "actual_price"):
-            out.append(P.recipe_number(c).alias(c))
-        elif c == "discount_percentage":
-            out.append(P.recipe_number(c).alias("discount_pct"))
-        elif c == "rating":
-            out.append(P.recipe_rating(c).alias(c))
-        elif c == "rating_count":
-            out.append(P.recipe_count(c).alias(c))
+        if c == "discount_percentage":
+            out.append(F.col(f"_rec_{c}").alias("discount_pct"))
+        elif c in present:
+            out.append(F.col(f"_rec_{c}").alias(c))
         else:
             out.append(F.col(c))
-    return out
+    return r.select(*out)
 
 
 def clean_catalog(raw: DataFrame) -> DataFrame:
     """The whole recipe in one pass; no row dropped, text columns unchanged."""
-    return raw.select(*recipe_columns(raw))
-
-
-def migrated_numerics():
-    """The migration's five typed numeric columns, named as in the catalog."""
-    return [
-        P.migration_value("discounted_price").alias("discounted_price"),
-        P.migration_value("actual_price").alias("actual_price"),
-        P.migration_value("discount_percentage").alias("discount_pct"),
-        P.migration_value("rating").alias("rating"),
-        P.migration_value("rating_count").alias("rating_count"),
-    ]
+    return recipe_clean(raw)
 
 
 def migrate_numerics(raw: DataFrame) -> DataFrame:
-    return raw.select(*_KEEP, *migrated_numerics())
+    r = P.with_readings(raw)
+    return r.select(
+        *_KEEP,
+        F.col("_mig_discounted_price").alias("discounted_price"),
+        F.col("_mig_actual_price").alias("actual_price"),
+        F.col("_mig_discount_percentage").alias("discount_pct"),
+        F.col("_mig_rating").alias("rating"),
+        F.col("_mig_rating_count").alias("rating_count"),
+    )
 
 
 def normalized_category():
@@ -85,37 +83,39 @@ def normalize_category(raw: DataFrame) -> DataFrame:
     return raw.select(*_KEEP, cat.alias("category"), (F.char_length(cat) > 255).alias("too_long"))
 
 
-def migrated_listing_columns():
-    """The 16 listing columns as the migration stores them (catalog order, no id)."""
-    typed = dict(zip(["discounted_price", "actual_price", "discount_pct", "rating", "rating_count"], migrated_numerics()))
+def migrate_listing(df: DataFrame, lead=(), tail=()) -> DataFrame:
+    """The 16 listing columns as the migration stores them (catalog order), between the
+    ``lead`` and ``tail`` columns: numbers stripped and cast with zero as NULL, NULL
+    category made ''."""
+    r = P.with_readings(df)
     out = []
     for c in LISTING_COLUMNS:
         if c == "discount_percentage":
-            out.append(typed["discount_pct"])
-        elif c in typed:
-            out.append(typed[c])
+            out.append(F.col(f"_mig_{c}").alias("discount_pct"))
+        elif c in RAW_NUMERIC_COLUMNS:
+            out.append(F.col(f"_mig_{c}").alias(c))
         elif c == "category":
             out.append(normalized_category().alias("category"))
         else:
             out.append(F.col(c))
-    return out
+    return r.select(*lead, *out, *tail)
 
 
 def raw_numeric_profile(raw: DataFrame) -> DataFrame:
     """Per raw numeric column: NULL, blank, zero, parsed and unparsable counts, in one scan."""
+    r = P.with_readings(raw)
     aggs = []
     for c in RAW_NUMERIC_COLUMNS:
-        col = F.col(c)
-        v = P.migration_value_raw(c)
-        present = col.isNotNull() & ~P.is_blank(col)
+        v = F.col(f"_mraw_{c}")
+        present = F.col(c).isNotNull() & ~F.col(f"_blank_{c}")
         aggs += [
-            F.count_if(col.isNull()).alias(f"{c}__null"),
-            F.count_if(P.is_blank(col)).alias(f"{c}__empty"),
+            F.count_if(F.col(c).isNull()).alias(f"{c}__null"),
+            F.count_if(F.col(f"_blank_{c}")).alias(f"{c}__empty"),
             F.count_if(present & (v == 0)).alias(f"{c}__zero"),
             F.count_if(present & (v != 0)).alias(f"{c}__parsed"),
-            F.count_if(present & v.isNull()).alias(f"{c}__bad"),
+            F.count_if(F.col(f"_bad_{c}")).alias(f"{c}__bad"),
         ]
-    one = raw.agg(*aggs)
+    one = r.agg(*aggs)
     rows = F.array(*[
         F.struct(
             F.lit(c).alias("column_name"),
@@ -130,18 +130,19 @@ def raw_numeric_profile(raw: DataFrame) -> DataFrame:
     return one.select(F.inline(rows))
 
 
-def quarantine_reason():
-    """Comma-joined names of numeric columns the migration cannot read, NULL when none."""
-    parts = [F.when(P.migration_unreadable(c), F.lit(c)) for c in RAW_NUMERIC_COLUMNS]
-    joined = F.concat_ws(",", *parts)
-    return F.nullif(joined, F.lit(""))
+def with_quarantine_reason(raw: DataFrame) -> DataFrame:
+    """``raw`` plus ``reason``: the comma-joined names of the numeric columns the migration
+    cannot read (NULL, blank and zero never count), NULL when there are none."""
+    r = P.with_readings(raw)
+    joined = F.concat_ws(",", *[F.when(F.col(f"_bad_{c}"), F.lit(c)) for c in RAW_NUMERIC_COLUMNS])
+    return r.select(*raw.columns, F.nullif(joined, F.lit("")).alias("reason"))
 
 
 def quarantine_raw_listings(raw: DataFrame) -> DataFrame:
     """Every raw row with whether it is quarantined and why."""
-    reason = quarantine_reason()
-    return raw.select("file_name", "line_no", "review_id", reason.isNotNull().alias("quarantined"),
-                      reason.alias("reason"))
+    flagged = with_quarantine_reason(raw)
+    return flagged.select("file_name", "line_no", "review_id", F.col("reason").isNotNull().alias("quarantined"),
+                          "reason")
 
 
 def cleaner_disagreements(raw: DataFrame) -> DataFrame:
@@ -154,25 +155,14 @@ def cleaner_disagreements(raw: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in RAW_NUMERIC_COLUMNS
     ])).alias("s")).select("s.*")
     distinct = stacked.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
-    rv = F.col("raw_value")
-    recipe = F.lit(None).cast("double")
-    migration = F.lit(None).cast("double")
-    recipe_rounded = F.lit(None).cast("double")
-    for c in RAW_NUMERIC_COLUMNS:
-        is_c = F.col("column_name") == c
-        r = P.recipe_value(c, rv).cast("double")
-        m = P.migration_value(c, rv).cast("double")
-        scale = P.MIGRATION_TYPES[c].scale if c != "rating_count" else 0
-        recipe = F.when(is_c, r).otherwise(recipe)
-        migration = F.when(is_c, m).otherwise(migration)
-        recipe_rounded = F.when(is_c, F.round(r, scale)).otherwise(recipe_rounded)
-    out = distinct.select(
-        "column_name", "raw_value",
-        recipe.alias("recipe_value"), migration.alias("migration_value"),
-        recipe_rounded.alias("_rr"), "rows",
-    )
-    agree = (F.col("_rr").isNull() & F.col("migration_value").isNull()) | (F.col("_rr") == F.col("migration_value"))
-    return out.where(~F.coalesce(agree, F.lit(False))).drop("_rr")
+    r = P.with_rule_readings(distinct)
+    rec, mig, rr = F.col("_rec"), F.col("_mig"), F.col("_rec_rounded")
+    agree = (rr.isNull() & mig.isNull()) | (rr == mig)
+    # The test reads only grouping keys, so Catalyst would push it below the
+    # aggregate and parse every input row; tying it to the count keeps it above.
+    differ = F.when(F.col("rows") > 0, ~F.coalesce(agree, F.lit(False))).otherwise(F.lit(False))
+    return r.where(differ).select(
+        "column_name", "raw_value", rec.alias("recipe_value"), mig.alias("migration_value"), "rows")
 
 
 def catalog_violations(df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.parsing import migration_value
+from shelfscope.functions.parsing import with_readings
 from shelfscope.operators.requests import utc_day
 
 
@@ -15,11 +15,10 @@ def category_daily_prices(raw: DataFrame) -> DataFrame:
 
     Rows are grouped by event time, so late-arriving captures land on their own day.
     """
-    price = migration_value("discounted_price").cast("double")
-    rows = raw.select(
+    rows = with_readings(raw, ["discounted_price"]).select(
         F.coalesce(F.col("category"), F.lit("")).alias("category"),
         utc_day("scraped_at").alias("day"),
-        price.alias("p"),
+        F.col("_mig_discounted_price").cast("double").alias("p"),
     )
     return rows.groupBy("category", "day").agg(
         F.count(F.lit(1)).alias("captures"),

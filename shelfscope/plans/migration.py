@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.operators.cleaning import catalog_violations, load_summary, migrated_listing_columns
+from shelfscope.operators.cleaning import catalog_violations, load_summary, migrate_listing
 from shelfscope.operators.dedupe import latest_capture
 from shelfscope.operators.ids import dense_ids, listing_order
 from shelfscope.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
@@ -39,7 +39,7 @@ def migrate_catalog(raw: DataFrame, order=None, start: int = 1) -> DataFrame:
     by default), the five numeric columns stripped and cast with zero as NULL, and a NULL
     category made ''. Other text columns are unchanged."""
     numbered = dense_ids(raw, order or listing_order(), start=start)
-    return numbered.select("id", *migrated_listing_columns())
+    return migrate_listing(numbered, lead=["id"])
 
 
 def migrated_listing(raw: DataFrame, start: int = 1) -> DataFrame:
@@ -108,7 +108,7 @@ def latest_migrated_reviews(raw: DataFrame) -> DataFrame:
     """Per (product_id, review_id), the latest capture migrated to catalog columns (no id),
     with its file_name and line_no for ordering inserts."""
     latest = latest_capture(raw).select("latest.row.*")
-    return latest.select(*migrated_listing_columns(), "file_name", "line_no")
+    return migrate_listing(latest, tail=["file_name", "line_no"])
 
 
 def merge_reviews(stored: DataFrame, latest: DataFrame, start_id: int) -> DataFrame:

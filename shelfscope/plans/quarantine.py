@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.cleaning import quarantine_reason
+from shelfscope.operators.cleaning import with_quarantine_reason
 from shelfscope.operators.requests import PARAM_ORDER, validate_api_requests
 
 
 def split_raw_listings(raw: DataFrame, out: str) -> None:
     """One pass over the raw rows writing ``out/quarantined=false`` (staging) and
     ``out/quarantined=true`` (whole rows with their reason)."""
-    reason = quarantine_reason()
-    flagged = raw.withColumn("reason", reason).withColumn("quarantined", reason.isNotNull())
+    flagged = with_quarantine_reason(raw).withColumn("quarantined", F.col("reason").isNotNull())
     flagged.write.mode("errorifexists").partitionBy("quarantined").parquet(out)
 
 

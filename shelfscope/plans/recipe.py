@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfscope.operators.cleaning import recipe_columns
+from shelfscope.operators.cleaning import recipe_clean
 from shelfscope.sources.files import read_raw_csv, write_csv
 
 CLEAN_CSV_SCHEMA = T.StructType([
@@ -33,6 +33,6 @@ def clean_listing_recipe(spark: SparkSession, csv_path: str, out_path: str) -> R
     Returns the written rows read back with their numeric types, and how many there are.
     """
     raw = read_raw_csv(spark, csv_path)
-    write_csv(raw.select(*recipe_columns(raw)), out_path)
+    write_csv(recipe_clean(raw), out_path)
     back = read_raw_csv(spark, out_path, CLEAN_CSV_SCHEMA)
     return RecipeResult(back, back.count())

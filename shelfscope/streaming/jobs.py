@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from shelfscope.functions import parsing as P
 from shelfscope.functions.rounding import mean_half_up_2, round2_double
 from shelfscope.functions.text import words
-from shelfscope.operators.cleaning import migrated_listing_columns
+from shelfscope.operators.cleaning import migrate_listing
 from shelfscope.operators.ids import dense_ids, listing_order
 from shelfscope.plans.migration import KEY, for_storage, merge_reviews
 from shelfscope.schema import CATALOG_SCHEMA, LISTING_RAW_SCHEMA, REQUEST_SCHEMA
@@ -59,7 +59,7 @@ MIGRATED_SCHEMA = T.StructType(
 def _migrate_batch(df: DataFrame, batch_id: int) -> DataFrame:
     start = (batch_id << BATCH_ID_SHIFT) + 1
     numbered = dense_ids(df, listing_order(), start=start)
-    return numbered.select("id", "file_name", "line_no", *migrated_listing_columns())
+    return migrate_listing(numbered, lead=["id", "file_name", "line_no"])
 
 
 def stream_migrate_listings(stream: DataFrame, out: str, checkpoint: str) -> None:
@@ -120,9 +120,9 @@ _KPI_STATE = T.StructType([
 
 
 def stream_price_kpis(stream: DataFrame, out: str, checkpoint: str) -> None:
-    price = P.migration_value("discounted_price")
-    disc = P.migration_value("discount_percentage")
-    priced = stream.select(price.alias("p"), disc.alias("d")).where(F.col("p").isNotNull())
+    read = P.with_readings(stream, ["discounted_price", "discount_percentage"])
+    priced = read.select(F.col("_mig_discounted_price").alias("p"), F.col("_mig_discount_percentage").alias("d")) \
+        .where(F.col("p").isNotNull())
     state = priced.groupBy().agg(
         F.count(F.lit(1)).alias("priced_rows"), F.sum("p").alias("s"),
         F.sum("d").alias("ds"), F.count("d").alias("dn"),
@@ -205,7 +205,7 @@ def _merge_batch(location: str):
                 return
             stored = store.read_table(spark, location, CATALOG_SCHEMA)
             top = stored.agg(F.max("id")).first()[0]
-            migrated = newer.select(*migrated_listing_columns(), "file_name", "line_no")
+            migrated = migrate_listing(newer, tail=["file_name", "line_no"])
             merged = merge_reviews(stored, migrated, 1 if top is None else int(top) + 1)
             store.write_snapshot(for_storage(merged), location)
             stamps = known.join(newer.select(*KEY), KEY, "left_anti").unionByName(newer.select(*KEY, *stamp))

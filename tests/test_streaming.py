@@ -71,7 +71,7 @@ def test_migrate_restart_neither_loses_nor_repeats(spark, landed):
     got = jobs.read_migrated_listings(spark, out)
     assert got.count() == raw.count()
     assert got.select("id").distinct().count() == raw.count()
-    want = raw.select("file_name", "line_no", *cleaning.migrated_listing_columns())
+    want = cleaning.migrate_listing(raw, lead=["file_name", "line_no"])
     assert as_bag(got.drop("id").collect()) == as_bag(want.collect())
 
 
