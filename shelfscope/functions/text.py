@@ -7,7 +7,7 @@ any script, and no underscore, directly before or after it. So ``don't`` gives
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"(?<![\p{L}\p{N}_])[a-z]{3,}(?![\p{L}\p{N}_])"
@@ -25,10 +25,21 @@ STOP_WORDS = (
 )
 
 
-def words(text: Column, stop_words=STOP_WORDS) -> Column:
-    """Array of the words of a text, in order, with stop words removed."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+def words(text: Column) -> Column:
+    """Array of the words of a text, in order, stop words included."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+
+
+def not_stop_word(word: Column, stop_words=STOP_WORDS) -> Column:
+    """True for a word outside the stop list. With more than ten entries Spark tests
+    membership in a hash set, which is far cheaper than scanning an array per word."""
     if not stop_words:
-        return found
-    stop = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    return F.filter(found, lambda w: ~F.array_contains(stop, w))
+        return F.lit(True)
+    return ~word.isin(*sorted(set(stop_words)))
+
+
+def explode_words(df: DataFrame, text: str, keep: list[str], stop_words=STOP_WORDS) -> DataFrame:
+    """One row per word occurrence of ``text`` (NULL texts give none), with the ``keep``
+    columns and the word as ``word``; stop words removed after exploding."""
+    rows = df.where(F.col(text).isNotNull()).select(*keep, F.explode(words(F.col(text))).alias("word"))
+    return rows.where(not_stop_word(F.col("word"), stop_words))

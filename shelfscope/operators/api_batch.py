@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.search import category_matches_col
-from shelfscope.functions.text import STOP_WORDS, words
+from shelfscope.functions.text import STOP_WORDS, explode_words
 from shelfscope.operators.ids import group_row_numbers
 from shelfscope.operators.requests import BY_CATEGORY, LIST, WORDS, validate_api_requests
 
@@ -165,7 +165,7 @@ def batch_review_words(requests: DataFrame, catalog: DataFrame, max_reviews: int
     first = Window.partitionBy("text").orderBy("id")
     sample = cand.select("text", "review_content", F.row_number().over(first).alias("n")) \
         .where(F.col("n") <= max_reviews)
-    counts = sample.select("text", F.explode(words(F.col("review_content"), stop_words)).alias("word")) \
+    counts = explode_words(sample, "review_content", ["text"], stop_words) \
         .groupBy("text", "word").agg(F.count(F.lit(1)).alias("count"))
     top = Window.partitionBy("text").orderBy(F.desc("count"), F.asc("word"))
     ranked = counts.select("text", "word", "count", F.row_number().over(top).alias("rank")) \

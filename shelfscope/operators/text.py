@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.functions.text import STOP_WORDS, words
+from shelfscope.functions.text import STOP_WORDS, explode_words
 from shelfscope.operators.metrics import top_categories
 from shelfscope.operators.search import review_sample
 from shelfscope.operators.validation import check_range
@@ -20,9 +20,7 @@ from shelfscope.operators.validation import check_range
 
 def review_tokens(df: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     """One (id, word) row per word occurrence in non-NULL reviews."""
-    return df.where(F.col("review_content").isNotNull()).select(
-        "id", F.explode(words(F.col("review_content"), stop_words)).alias("word")
-    )
+    return explode_words(df, "review_content", ["id"], stop_words)
 
 
 def count_words(tokens: DataFrame) -> DataFrame:
@@ -43,9 +41,9 @@ def review_words_by_category(df: DataFrame, top_n: int = 10, k: int = 25, stop_w
     from pyspark.sql import Window
 
     top = top_categories(df, top_n).select("category")
-    rows = df.join(F.broadcast(top), "category", "left_semi").where(F.col("review_content").isNotNull())
+    rows = df.join(F.broadcast(top), "category", "left_semi")
     counts = (
-        rows.select("category", F.explode(words(F.col("review_content"), stop_words)).alias("word"))
+        explode_words(rows, "review_content", ["category"], stop_words)
         .groupBy("category", "word")
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from shelfscope.functions import parsing as P
 from shelfscope.functions.rounding import mean_half_up_2, round2_double
-from shelfscope.functions.text import words
+from shelfscope.functions.text import explode_words
 from shelfscope.operators.cleaning import migrate_listing
 from shelfscope.operators.ids import dense_ids, listing_order
 from shelfscope.plans.migration import KEY, for_storage, merge_reviews
@@ -102,8 +102,7 @@ def read_category_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_review_words(stream: DataFrame, out: str, checkpoint: str) -> None:
-    tokens = stream.where(F.col("review_content").isNotNull()).select(
-        F.explode(words(F.col("review_content"))).alias("word"))
+    tokens = explode_words(stream, "review_content", [])
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint)
 

@@ -92,7 +92,7 @@ def test_tokens_rule(spark):
     from shelfscope.functions.text import words
 
     df = spark.createDataFrame([("Don't usb-c café usb3 cable² snake_case ÀBCabc abc",)], "t string")
-    assert df.select(words(F.col("t"), ()).alias("w")).first().w == ["don", "usb", "abc"]
+    assert df.select(words(F.col("t")).alias("w")).first().w == ["don", "usb", "abc"]
 
 
 def test_category_revenue_panel_leaves(cat):
