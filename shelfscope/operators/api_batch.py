@@ -63,50 +63,72 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str
 
 
 SEARCH_PARAMS = ["text", "min_price", "max_price", "min_rating", "lim"]
+LIST_PARAMS = ["text", "min_rating", "min_price", "max_price", "skip", "lim"]
 
 
-def _search_candidates(requests: DataFrame, catalog: DataFrame):
-    v = _valid(requests, BY_CATEGORY).select(
-        "request_id", F.col("category").alias("text"), "min_price", "max_price", "min_rating",
-        F.coalesce(F.col("row_limit"), F.lit(50)).alias("lim"),
-    )
-    params = v.select(*SEARCH_PARAMS).distinct()
-    matched = match_categories(params.select("text").distinct(), catalog)
-    per_param = params.join(matched, "text")
+def _param_key(v: DataFrame, params: list[str]) -> tuple[DataFrame, list[str]]:
+    """Key every request by its parameter set.
+
+    The key is one 64-bit hash of the parameters when a check over the distinct
+    sets proves it unique, so candidate rows carry a single long and the answers
+    join back on it; otherwise the parameters themselves join the key, which is
+    exact but wider.
+    """
+    keyed = v.withColumn("_pk", F.xxhash64(*[F.col(c) for c in params]))
+    sets = keyed.select("_pk", *params).distinct()
+    stats = sets.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("_pk").alias("k")).first()
+    return keyed, ["_pk"] if stats["n"] == stats["k"] else ["_pk", *params]
+
+
+def _join_key(left: DataFrame, right: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    return left.join(right, key, how) if key == ["_pk"] else _null_safe_join(left, right, key, how)
+
+
+def _candidates(keyed: DataFrame, key: list[str], params: list[str], catalog: DataFrame, carry: list[str]):
+    """(key, carry, id, rating) for every catalog row in a category the parameter set's
+    text matches that also passes its price and rating bounds."""
+    sets = keyed.select(*dict.fromkeys(key + params)).distinct()
+    matched = match_categories(sets.select("text").distinct(), catalog)
+    per_set = sets.join(matched, "text")
     rows = catalog.select("id", F.col("category").alias("cat"), "discounted_price", "rating")
-    cand = rows.join(per_param, "cat")
     price = F.col("discounted_price")
     keep = (
         (F.col("min_price").isNull() | (price >= F.col("min_price")))
         & (F.col("max_price").isNull() | (price <= F.col("max_price")))
         & (F.col("min_rating").isNull() | (F.col("rating") >= F.col("min_rating")))
     )
-    return v, cand.where(keep)
+    return rows.join(per_set, "cat").where(keep).select(*dict.fromkeys(key + carry), "id", "rating")
+
+
+def _search_requests(requests: DataFrame) -> DataFrame:
+    return _valid(requests, BY_CATEGORY).select(
+        "request_id", F.col("category").alias("text"), "min_price", "max_price", "min_rating",
+        F.coalesce(F.col("row_limit"), F.lit(50)).alias("lim"),
+    )
 
 
 def batch_search_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """(request_id, rank, id) of the rows the search API returns for every valid search request."""
-    v, cand = _search_candidates(requests, catalog)
-    w = Window.partitionBy(*SEARCH_PARAMS).orderBy(F.desc_nulls_last("rating"), F.asc("id"))
-    ranked = cand.select(*SEARCH_PARAMS, "id", F.row_number().over(w).alias("rank")) \
-        .where((F.col("rank") <= 200) & (F.col("rank") <= F.col("lim")))
-    return _null_safe_join(v, ranked, SEARCH_PARAMS).select(
+    keyed, key = _param_key(_search_requests(requests), SEARCH_PARAMS)
+    cand = _candidates(keyed, key, SEARCH_PARAMS, catalog, ["lim"])
+    w = Window.partitionBy(*key).orderBy(F.desc_nulls_last("rating"), F.asc("id"))
+    ranked = cand.select(*dict.fromkeys([*key, "lim"]), "id", F.row_number().over(w).alias("rank")) \
+        .where((F.col("rank") <= 200) & (F.col("rank") <= F.col("lim"))).select(*key, "id", "rank")
+    return _join_key(keyed.select("request_id", *key), ranked, key).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "id")
 
 
 def search_match_counts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per valid search request: rows matching before the limit, and rows returned."""
-    v, cand = _search_candidates(requests, catalog)
-    counts = cand.groupBy(*SEARCH_PARAMS).agg(F.count(F.lit(1)).alias("matches"))
-    joined = _null_safe_join(v, counts, SEARCH_PARAMS, "left")
+    keyed, key = _param_key(_search_requests(requests), SEARCH_PARAMS)
+    cand = _candidates(keyed, key, SEARCH_PARAMS, catalog, [])
+    counts = cand.groupBy(*key).agg(F.count(F.lit(1)).alias("matches"))
+    joined = _join_key(keyed.select("request_id", *dict.fromkeys(["lim", *key])), counts, key, "left")
     matches = F.coalesce(F.col("matches"), F.lit(0)).cast("bigint")
     return joined.select("request_id", matches.alias("matches"),
                          F.least(matches, F.col("lim").cast("bigint")).alias("returned"))
 
 
-LIST_PARAMS = ["text", "min_rating", "min_price", "max_price", "skip", "lim"]
-
-
 def _active(c: str) -> Column:
     return F.when(F.col(c) != 0, F.col(c))
 
@@ -125,28 +147,19 @@ def batch_list_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce(F.col("skip"), F.lit(0)).alias("skip"),
         F.coalesce(F.col("row_limit"), F.lit(20)).alias("lim"),
     )
-    params = v.select(*LIST_PARAMS).distinct()
-    depth = params.agg(F.max(F.col("skip") + F.col("lim"))).first()[0] or 0
-    matched = match_categories(params.select("text").distinct(), catalog)
-    per_param = params.join(matched, "text")
-    rows = catalog.select("id", F.col("category").alias("cat"), "discounted_price", "rating")
-    cand = rows.join(per_param, "cat")
-    price = F.col("discounted_price")
-    keep = (
-        (F.col("min_price").isNull() | (price >= F.col("min_price")))
-        & (F.col("max_price").isNull() | (price <= F.col("max_price")))
-        & (F.col("min_rating").isNull() | (F.col("rating") >= F.col("min_rating")))
-    )
-    cand = cand.where(keep).select(*LIST_PARAMS, "id")
+    keyed, key = _param_key(v, LIST_PARAMS)
+    depth = v.agg(F.max(F.col("skip") + F.col("lim"))).first()[0] or 0
+    cand = _candidates(keyed, key, LIST_PARAMS, catalog, []).drop("rating")
     if depth <= SHALLOW_DEPTH:
         # Spark keeps at most `depth` rows per parameter set in every task before the shuffle.
-        w = Window.partitionBy(*LIST_PARAMS).orderBy("id")
+        w = Window.partitionBy(*key).orderBy("id")
         numbered = cand.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= F.lit(int(depth)))
     else:
         # Deep pages: exact numbering that spreads a large parameter set over many tasks.
-        numbered = group_row_numbers(cand, LIST_PARAMS, [F.asc("id")])
-    ranked = numbered.where((F.col("rn") > F.col("skip")) & (F.col("rn") <= F.col("skip") + F.col("lim")))
-    return _null_safe_join(v, ranked, LIST_PARAMS).select(
+        numbered = group_row_numbers(cand, key, [F.asc("id")])
+    pages = _join_key(keyed.select("request_id", *dict.fromkeys(["skip", "lim", *key])),
+                      numbered.select(*key, "id", "rn"), key)
+    return pages.where((F.col("rn") > F.col("skip")) & (F.col("rn") <= F.col("skip") + F.col("lim"))).select(
         "request_id", (F.col("rn") - F.col("skip")).cast("int").alias("position"), "id")
 
 
