@@ -62,14 +62,14 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str, category=None, min_
 
 
 def quarantine_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write staging and quarantine tables, and return every row's verdict."""
+    """Write staging and quarantine tables, and return every row's outcome."""
     raw = read_listing_raw(spark, tables_dir)
     quarantine.split_raw_listings(raw, scratch_dir(spark, "listing-quarantine"))
     return cleaning.quarantine_raw_listings(raw)
 
 
 def validate_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write valid (typed) and quarantined requests, and return every request's verdict."""
+    """Write valid (typed) and quarantined requests, and return every request's outcome."""
     req = read_requests(spark, tables_dir)
     quarantine.split_requests(req, scratch_dir(spark, "request-quarantine"))
     return requests.validate_api_requests(req)

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions of the same rules."""
+"""Jobs without DuckDB SQL, checked against plain-Python versions of the same rules."""
 
 import os
 import re

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job that has DuckDB SQL stating its result returns the same rows as DuckDB running it."""
 
 import inspect
 import os
