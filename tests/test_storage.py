@@ -38,6 +38,7 @@ def test_unfinished_write_is_invisible(spark):
 
 
 def _drops(spark):
+    # Made-up raw listing rows from two landed files.
     return raw_listing(spark, [
         {"file_name": "f1", "line_no": 2, "product_id": "P1", "review_id": "R1", "discounted_price": "₹10",
          "category": None},
