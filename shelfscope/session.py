@@ -35,14 +35,17 @@ def build_session(master: str | None = None, app_name: str = "shelfscope", conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep progress write below this folder. It must be set
-    on the cluster (a shared file system or object store), never a machine-local path.
+    Jobs that cut lineage or keep progress write below this folder. Set it on the
+    cluster to shared storage (a distributed file system or object store), never a
+    machine-local path; when it is unset, a folder below the session's warehouse
+    location is used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # Unset: fall back to a folder below the session's table warehouse, which a
+        # cluster keeps on the same shared storage as its tables.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shelfscope_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
