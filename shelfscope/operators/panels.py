@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from shelfscope.operators.metrics import category_stats, leaf_name
 from shelfscope.operators.search import search_filtered, search_order
 
+# Display defaults of the product gallery for a missing image, name or link.
 NO_IMAGE = "https://via.placeholder.com/150?text=No+Image"
 NO_NAME = "Produto sem nome"
 NO_LINK = "#"
