@@ -62,8 +62,12 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-SEARCH_PARAMS = ["text", "min_price", "max_price", "min_rating", "lim"]
-LIST_PARAMS = ["text", "min_rating", "min_price", "max_price", "skip", "lim"]
+# Rows depend only on the filter; the limit (and page offset) just cut the ranked rows,
+# so requests sharing a filter are ranked once.
+SEARCH_PARAMS = ["text", "min_price", "max_price", "min_rating"]
+LIST_PARAMS = ["text", "min_rating", "min_price", "max_price"]
+# The API's largest search limit.
+MAX_SEARCH_LIMIT = 200
 
 
 def _param_key(v: DataFrame, params: list[str]) -> tuple[DataFrame, list[str]]:
@@ -85,8 +89,8 @@ def _join_key(left: DataFrame, right: DataFrame, key: list[str], how: str = "inn
 
 
 def _candidates(keyed: DataFrame, key: list[str], params: list[str], catalog: DataFrame, carry: list[str]):
-    """(key, carry, id, rating) for every catalog row in a category the parameter set's
-    text matches that also passes its price and rating bounds."""
+    """(key, carry, id, rating) for every catalog row in a category the filter's text
+    matches that also passes its price and rating bounds."""
     sets = keyed.select(*dict.fromkeys(key + params)).distinct()
     matched = match_categories(sets.select("text").distinct(), catalog)
     per_set = sets.join(matched, "text")
@@ -110,11 +114,13 @@ def _search_requests(requests: DataFrame) -> DataFrame:
 def batch_search_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """(request_id, rank, id) of the rows the search API returns for every valid search request."""
     keyed, key = _param_key(_search_requests(requests), SEARCH_PARAMS)
-    cand = _candidates(keyed, key, SEARCH_PARAMS, catalog, ["lim"])
-    w = Window.partitionBy(*key).orderBy(F.desc_nulls_last("rating"), F.asc("id"))
-    ranked = cand.select(*dict.fromkeys([*key, "lim"]), "id", F.row_number().over(w).alias("rank")) \
-        .where((F.col("rank") <= 200) & (F.col("rank") <= F.col("lim"))).select(*key, "id", "rank")
-    return _join_key(keyed.select("request_id", *key), ranked, key).select(
+    order = [F.desc_nulls_last("rating"), F.asc("id")]
+    cand = _candidates(keyed, key, SEARCH_PARAMS, catalog, [])
+    w = Window.partitionBy(*key).orderBy(*order)
+    ranked = cand.select(*key, "id", F.row_number().over(w).alias("rank")) \
+        .where(F.col("rank") <= MAX_SEARCH_LIMIT)
+    answers = _join_key(keyed.select("request_id", *dict.fromkeys(["lim", *key])), ranked, key)
+    return answers.where(F.col("rank") <= F.col("lim")).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "id")
 
 
@@ -136,8 +142,9 @@ def _active(c: str) -> Column:
 def batch_list_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """(request_id, position, id) of the page every valid listing request returns.
 
-    Pages are ranked by id per parameter set; the deepest page asked for bounds
-    how many rows per set are kept.
+    Matching rows are numbered by id once per filter (text and bounds); each request
+    then takes its slice. The deepest page asked for bounds how many rows per filter
+    are kept.
     """
     v = _valid(requests, LIST).select(
         "request_id",
@@ -149,13 +156,14 @@ def batch_list_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     keyed, key = _param_key(v, LIST_PARAMS)
     depth = v.agg(F.max(F.col("skip") + F.col("lim"))).first()[0] or 0
+    shallow = depth <= SHALLOW_DEPTH
     cand = _candidates(keyed, key, LIST_PARAMS, catalog, []).drop("rating")
-    if depth <= SHALLOW_DEPTH:
-        # Spark keeps at most `depth` rows per parameter set in every task before the shuffle.
+    if shallow:
+        # Spark keeps at most `depth` rows per filter in every task before the shuffle.
         w = Window.partitionBy(*key).orderBy("id")
         numbered = cand.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= F.lit(int(depth)))
     else:
-        # Deep pages: exact numbering that spreads a large parameter set over many tasks.
+        # Deep pages: exact numbering that spreads a filter with many rows over many tasks.
         numbered = group_row_numbers(cand, key, [F.asc("id")])
     pages = _join_key(keyed.select("request_id", *dict.fromkeys(["skip", "lim", *key])),
                       numbered.select(*key, "id", "rn"), key)

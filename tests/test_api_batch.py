@@ -35,3 +35,37 @@ def test_trigram_blocking_matches_every_pair(spark, data_dir):
     cats = cat.select(F.col("category").alias("cat")).distinct()
     want = as_bag(texts.crossJoin(cats).where(category_matches_col(F.col("text"), F.col("cat"))).collect())
     assert got == want
+
+
+def test_shallow_pages_match_single_requests(spark, data_dir):
+    from shelfscope.operators import requests as R
+    from shelfscope.operators import search
+
+    folder = os.path.join(data_dir, "sf0.01")
+    cat = read_catalog(spark, folder)
+    req = read_requests(spark, folder)
+    shallow = req.where(F.coalesce(F.col("skip").try_cast("bigint"), F.lit(0)) <= 200)
+    pages = {}
+    for r in api_batch.batch_list_products(shallow, cat).collect():
+        pages.setdefault(r.request_id, []).append((r.position, r.id))
+    checked = R.validate_api_requests(shallow).where("valid AND endpoint = '/products/'").orderBy("request_id")
+    for q in checked.limit(12).collect():
+        want = [r.id for r in search.list_products(cat, q.category, q.min_rating, q.min_price, q.max_price,
+                                                   q.skip or 0, q.row_limit or 20).collect()]
+        assert [i for _, i in sorted(pages.get(q.request_id, []))] == want, q.request_id
+
+
+def test_searches_match_single_requests(spark, data_dir):
+    from shelfscope.operators import requests as R
+    from shelfscope.operators import search
+
+    folder = os.path.join(data_dir, "sf0.01")
+    cat, req = read_catalog(spark, folder), read_requests(spark, folder)
+    answers = {}
+    for r in api_batch.batch_search_products(req, cat).collect():
+        answers.setdefault(r.request_id, []).append((r.rank, r.id))
+    checked = R.validate_api_requests(req).where("valid AND endpoint = '/products/by-category'")
+    for q in checked.orderBy("request_id").limit(12).collect():
+        want = [r.id for r in search.search_products(cat, q.category, q.min_price, q.max_price, q.min_rating,
+                                                     q.row_limit or 50).collect()]
+        assert [i for _, i in sorted(answers.get(q.request_id, []))] == want, q.request_id
