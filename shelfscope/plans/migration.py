@@ -6,6 +6,7 @@ so every write here is safe to rerun after a stop and never deletes a path.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,18 @@ DROP_KEYS = T.StructType([T.StructField("file_name", T.StringType(), False)])
 
 
 def with_catalog_constraints(df: DataFrame) -> DataFrame:
-    """Enforce the table definition: id and category never NULL (the job fails otherwise)."""
+    """Enforce the table definition: id and category never NULL (the job fails otherwise).
+
+    The last value of each is never reached; it lets the stored columns be declared required.
+    """
     checks = {
         "id": F.when(F.col("id").isNull(), F.raise_error(F.lit("catalog id must not be NULL"))),
         "category": F.when(F.col("category").isNull(), F.raise_error(F.lit("catalog category must not be NULL"))),
     }
+    spare = {"id": 0, "category": ""}
     return df.select(*[
-        F.coalesce(checks[f.name], F.col(f.name)).cast(f.dataType).alias(f.name) if f.name in checks
+        F.coalesce(checks[f.name], F.col(f.name).cast(f.dataType), F.lit(spare[f.name]).cast(f.dataType)).alias(f.name)
+        if f.name in checks
         else F.col(f.name).cast(f.dataType).alias(f.name)
         for f in CATALOG_SCHEMA.fields
     ])
@@ -57,10 +63,14 @@ class LoadResult(NamedTuple):
     table: DataFrame
     summary: DataFrame
     violations: DataFrame
+    report: str  # the folder that holds summary and violations
 
 
 def catalog_table(df: DataFrame, location: str, reload: bool = False) -> DataFrame:
-    """Store the typed catalog at ``location`` only when absent (or when ``reload``), then scan it back."""
+    """Store the typed catalog at ``location`` only when absent (or when ``reload``), then scan it back.
+
+    A reload forgets which drops were appended before, as their rows are gone with the old snapshot.
+    """
     spark = df.sparkSession
     if reload or store.current_version(spark, location) is None:
         store.write_snapshot(for_storage(df), location)
@@ -71,13 +81,17 @@ def migrate_listing_table(raw: DataFrame, location: str) -> LoadResult:
     """The full migration into a new table location; a rerun after a stop keeps one copy.
 
     Returns the stored table with its load report (row count, column names and
-    types) and its constraint violations; no row is dropped.
+    types) and its constraint violations, both also written beside the table, in a
+    new folder for each run; no row is dropped.
     """
     spark = raw.sparkSession
     if store.current_version(spark, location) is None:
         store.write_snapshot(for_storage(migrated_listing(raw)), location)
     table = store.read_table(spark, location, CATALOG_SCHEMA)
-    return LoadResult(table, load_summary(table), catalog_violations(table))
+    report = f"{location}/report={uuid.uuid4().hex}"
+    load_summary(table).write.parquet(f"{report}/summary")
+    catalog_violations(table).write.parquet(f"{report}/violations")
+    return LoadResult(table, *(spark.read.parquet(f"{report}/{part}") for part in ("summary", "violations")), report)
 
 
 def _next_id(table: DataFrame) -> int:
@@ -142,5 +156,5 @@ def upsert_catalog_by_review(raw: DataFrame, location: str) -> DataFrame:
     spark = raw.sparkSession
     stored = store.read_table(spark, location, CATALOG_SCHEMA)
     merged = merge_reviews(stored, latest_migrated_reviews(raw), _next_id(stored))
-    store.write_snapshot(for_storage(merged), location)
+    store.write_snapshot(for_storage(merged), location, store.read_append_keys(spark, location, DROP_KEYS))
     return store.read_table(spark, location, CATALOG_SCHEMA)

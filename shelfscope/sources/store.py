@@ -2,7 +2,8 @@
 
 Layout below a table location::
 
-    v=000001/base/                  full rows of snapshot 1
+    v=000001/keys/                  what earlier appends covered, if rows of theirs are in the base
+    v=000001/base/                  full rows of snapshot 1 (written last)
     v=000001/add=<name>/rows/       rows appended to snapshot 1
     v=000001/add=<name>/keys/       what the append covered (written last)
 
@@ -21,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v=(\d{6})$")
+_VERSION = re.compile(r"^v=(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -76,18 +77,25 @@ def read_table(spark: SparkSession, location: str, schema: T.StructType) -> Data
 
 
 def read_append_keys(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame | None:
-    """The keys recorded by the committed appends of the current snapshot, or None."""
+    """The keys of all committed appends whose rows the current snapshot holds, or None."""
     v = current_version(spark, location)
-    adds = _appends(spark, location, v) if v is not None else []
-    if not adds:
+    if v is None:
         return None
-    return spark.read.schema(schema).parquet(*[f"{a}/keys" for a in adds])
+    carried = f"{location}/v={v:06d}/keys"
+    paths = [carried] * committed(spark, carried) + [f"{a}/keys" for a in _appends(spark, location, v)]
+    return spark.read.schema(schema).parquet(*paths) if paths else None
+
 
+def write_snapshot(df: DataFrame, location: str, keys: DataFrame | None = None) -> int:
+    """Write ``df`` as the next snapshot and return its number.
 
-def write_snapshot(df: DataFrame, location: str) -> int:
-    """Write ``df`` as the next snapshot and return its number."""
+    ``keys`` are those of earlier appends whose rows ``df`` still holds. Without them the
+    snapshot starts afresh, and the same drops can be appended to it again.
+    """
     spark = df.sparkSession
     v = max(_versions(spark, location), default=0) + 1
+    if keys is not None:
+        keys.write.mode("errorifexists").parquet(f"{location}/v={v:06d}/keys")
     df.write.mode("errorifexists").parquet(f"{location}/v={v:06d}/base")
     return v
 

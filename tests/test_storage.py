@@ -37,6 +37,34 @@ def test_unfinished_write_is_invisible(spark):
     assert store.current_version(spark, loc) == 2
 
 
+def test_snapshots_beyond_six_digits_are_read(spark):
+    cat, loc = small_catalog(spark), _loc()
+    cat.write.parquet(f"{loc}/v=999999/base")
+    assert migration.catalog_table(cat.where("id <= 2"), loc, reload=True).count() == 2
+    assert migration.catalog_table(cat.where("id <= 3"), loc, reload=True).count() == 3
+    assert store.current_version(spark, loc) == 1_000_001
+
+
+def test_stored_keys_are_required_columns(spark):
+    import pyarrow.dataset as ds
+
+    loc = _loc()
+    migration.catalog_table(small_catalog(spark), loc)
+    schema = ds.dataset(f"{loc}/v=000001/base", format="parquet").schema
+    assert [f.name for f in schema if not f.nullable] == ["id", "category"]
+
+
+def test_appended_drops_stay_known_after_a_merge(spark):
+    loc, raw = _loc(), _drops(spark)
+    migration.catalog_table(small_catalog(spark), loc)
+    assert migration.append_listing_drops(raw, loc).count() == 11
+    for _ in range(2):
+        assert migration.upsert_catalog_by_review(raw, loc).count() == 11
+        assert migration.append_listing_drops(raw, loc).count() == 11
+    migration.catalog_table(small_catalog(spark), loc, reload=True)
+    assert migration.append_listing_drops(raw, loc).count() == 11
+
+
 def _drops(spark):
     # Made-up raw listing rows from two landed files.
     return raw_listing(spark, [
@@ -54,10 +82,13 @@ def test_migration_rerun_keeps_one_copy(spark):
     rows = sorted(t1.table.collect(), key=lambda r: r.id)
     assert [r.id for r in rows] == [1, 2, 3]
     assert rows[0].category == "" and rows[1].discounted_price is None
+    stored = spark.read.parquet(f"{t1.report}/summary").collect()
+    assert {r.column_name for r in stored} == {*CATALOG_COLUMNS}
+    assert spark.read.parquet(f"{t1.report}/violations").count() == t1.violations.count() > 0
     t2 = migration.migrate_listing_table(raw, loc)
     assert t2.table.count() == 3
     assert {r.rule: r.violations for r in t1.violations.collect()}["category_null"] == 0
-    assert [r.column_name for r in t1.summary.collect()] == CATALOG_COLUMNS
+    assert {r.column_name for r in t1.summary.collect()} == {*CATALOG_COLUMNS}
 
 
 def test_append_adds_each_drop_once(spark):
