@@ -22,8 +22,8 @@ from shelfscope.schema import DISCOUNT_TYPE, PRICE_TYPE, RATING_TYPE
 _DIGITS_ONE_DOT = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # A plain decimal number: optional sign, digits with optional fraction (or a
 # fraction alone), optional exponent. ASCII digits only.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Outer white space, tabs and line breaks included.
 _OUTER_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
 _BLANK = r"^[ \t\n\r\f\x0B]*$"

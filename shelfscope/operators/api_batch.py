@@ -21,10 +21,6 @@ from shelfscope.functions.text import STOP_WORDS, explode_words
 from shelfscope.operators.ids import group_row_numbers
 from shelfscope.operators.requests import BY_CATEGORY, LIST, WORDS, validate_api_requests
 
-# Pages ending at or before this row use Spark's partial window group limit
-# (its default threshold is 1000 rows per group).
-SHALLOW_DEPTH = 1000
-
 
 def _valid(requests: DataFrame, endpoint: str) -> DataFrame:
     return validate_api_requests(requests).where(F.col("valid") & (F.col("endpoint") == endpoint))
@@ -55,13 +51,6 @@ def match_categories(texts: DataFrame, catalog: DataFrame) -> DataFrame:
     return blocked.unionByName(rest)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
-                     *[F.col(c) for c in right.columns if c not in cols])
-    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols]
-    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
-
-
 # Rows depend only on the filter; the limit (and page offset) just cut the ranked rows,
 # so requests sharing a filter are ranked once.
 SEARCH_PARAMS = ["text", "min_price", "max_price", "min_rating"]
@@ -70,28 +59,15 @@ LIST_PARAMS = ["text", "min_rating", "min_price", "max_price"]
 MAX_SEARCH_LIMIT = 200
 
 
-def _param_key(v: DataFrame, params: list[str]) -> tuple[DataFrame, list[str]]:
-    """Key every request by its parameter set.
-
-    The key is one 64-bit hash of the parameters when a check over the distinct
-    sets proves it unique, so candidate rows carry a single long and the answers
-    join back on it; otherwise the parameters themselves join the key, which is
-    exact but wider.
-    """
-    keyed = v.withColumn("_pk", F.xxhash64(*[F.col(c) for c in params]))
-    sets = keyed.select("_pk", *params).distinct()
-    stats = sets.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("_pk").alias("k")).first()
-    return keyed, ["_pk"] if stats["n"] == stats["k"] else ["_pk", *params]
-
-
-def _join_key(left: DataFrame, right: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
-    return left.join(right, key, how) if key == ["_pk"] else _null_safe_join(left, right, key, how)
+def _keyed(requests: DataFrame, params: list[str]) -> DataFrame:
+    """Requests with their whole parameter set as one key, in which NULLs are equal."""
+    return requests.withColumn("filter", F.struct(*params))
 
 
-def _candidates(keyed: DataFrame, key: list[str], params: list[str], catalog: DataFrame, carry: list[str]):
-    """(key, carry, id, rating) for every catalog row in a category the filter's text
+def _candidates(keyed: DataFrame, params: list[str], catalog: DataFrame) -> DataFrame:
+    """(filter, id, rating) for every catalog row in a category the filter's text
     matches that also passes its price and rating bounds."""
-    sets = keyed.select(*dict.fromkeys(key + params)).distinct()
+    sets = keyed.select("filter", *params).distinct()
     matched = match_categories(sets.select("text").distinct(), catalog)
     per_set = sets.join(matched, "text")
     rows = catalog.select("id", F.col("category").alias("cat"), "discounted_price", "rating")
@@ -101,7 +77,7 @@ def _candidates(keyed: DataFrame, key: list[str], params: list[str], catalog: Da
         & (F.col("max_price").isNull() | (price <= F.col("max_price")))
         & (F.col("min_rating").isNull() | (F.col("rating") >= F.col("min_rating")))
     )
-    return rows.join(per_set, "cat").where(keep).select(*dict.fromkeys(key + carry), "id", "rating")
+    return rows.join(per_set, "cat").where(keep).select("filter", "id", "rating")
 
 
 def _search_requests(requests: DataFrame) -> DataFrame:
@@ -113,23 +89,23 @@ def _search_requests(requests: DataFrame) -> DataFrame:
 
 def batch_search_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """(request_id, rank, id) of the rows the search API returns for every valid search request."""
-    keyed, key = _param_key(_search_requests(requests), SEARCH_PARAMS)
+    keyed = _keyed(_search_requests(requests), SEARCH_PARAMS)
     order = [F.desc_nulls_last("rating"), F.asc("id")]
-    cand = _candidates(keyed, key, SEARCH_PARAMS, catalog, [])
-    w = Window.partitionBy(*key).orderBy(*order)
-    ranked = cand.select(*key, "id", F.row_number().over(w).alias("rank")) \
+    cand = _candidates(keyed, SEARCH_PARAMS, catalog)
+    w = Window.partitionBy("filter").orderBy(*order)
+    ranked = cand.select("filter", "id", F.row_number().over(w).alias("rank")) \
         .where(F.col("rank") <= MAX_SEARCH_LIMIT)
-    answers = _join_key(keyed.select("request_id", *dict.fromkeys(["lim", *key])), ranked, key)
+    answers = keyed.select("request_id", "lim", "filter").join(ranked, "filter")
     return answers.where(F.col("rank") <= F.col("lim")).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "id")
 
 
 def search_match_counts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per valid search request: rows matching before the limit, and rows returned."""
-    keyed, key = _param_key(_search_requests(requests), SEARCH_PARAMS)
-    cand = _candidates(keyed, key, SEARCH_PARAMS, catalog, [])
-    counts = cand.groupBy(*key).agg(F.count(F.lit(1)).alias("matches"))
-    joined = _join_key(keyed.select("request_id", *dict.fromkeys(["lim", *key])), counts, key, "left")
+    keyed = _keyed(_search_requests(requests), SEARCH_PARAMS)
+    cand = _candidates(keyed, SEARCH_PARAMS, catalog)
+    counts = cand.groupBy("filter").agg(F.count(F.lit(1)).alias("matches"))
+    joined = keyed.select("request_id", "lim", "filter").join(counts, "filter", "left")
     matches = F.coalesce(F.col("matches"), F.lit(0)).cast("bigint")
     return joined.select("request_id", matches.alias("matches"),
                          F.least(matches, F.col("lim").cast("bigint")).alias("returned"))
@@ -143,8 +119,7 @@ def batch_list_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """(request_id, position, id) of the page every valid listing request returns.
 
     Matching rows are numbered by id once per filter (text and bounds); each request
-    then takes its slice. The deepest page asked for bounds how many rows per filter
-    are kept.
+    then takes its slice.
     """
     v = _valid(requests, LIST).select(
         "request_id",
@@ -154,21 +129,13 @@ def batch_list_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce(F.col("skip"), F.lit(0)).alias("skip"),
         F.coalesce(F.col("row_limit"), F.lit(20)).alias("lim"),
     )
-    keyed, key = _param_key(v, LIST_PARAMS)
-    depth = v.agg(F.max(F.col("skip") + F.col("lim"))).first()[0] or 0
-    shallow = depth <= SHALLOW_DEPTH
-    cand = _candidates(keyed, key, LIST_PARAMS, catalog, []).drop("rating")
-    if shallow:
-        # Spark keeps at most `depth` rows per filter in every task before the shuffle.
-        w = Window.partitionBy(*key).orderBy("id")
-        numbered = cand.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= F.lit(int(depth)))
-    else:
-        # Deep pages: exact numbering that spreads a filter with many rows over many tasks.
-        numbered = group_row_numbers(cand, key, [F.asc("id")])
-    pages = _join_key(keyed.select("request_id", *dict.fromkeys(["skip", "lim", *key])),
-                      numbered.select(*key, "id", "rn"), key)
-    return pages.where((F.col("rn") > F.col("skip")) & (F.col("rn") <= F.col("skip") + F.col("lim"))).select(
-        "request_id", (F.col("rn") - F.col("skip")).cast("int").alias("position"), "id")
+    keyed = _keyed(v, LIST_PARAMS)
+    # exact numbering that spreads a filter with many rows over many tasks, however deep its pages
+    numbered = group_row_numbers(_candidates(keyed, LIST_PARAMS, catalog).drop("rating"), ["filter"], [F.asc("id")])
+    position = F.col("rn") - F.col("skip")
+    pages = keyed.select("request_id", "skip", "lim", "filter").join(numbered, "filter")
+    return pages.where((position >= 1) & (position <= F.col("lim"))).select(
+        "request_id", position.cast("int").alias("position"), "id")
 
 
 def batch_review_words(requests: DataFrame, catalog: DataFrame, max_reviews: int = 300,

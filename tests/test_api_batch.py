@@ -1,26 +1,46 @@
-"""Bulk answers: the compact hashed key and the exact wide key give the same answers."""
+"""Bulk answers equal those of single requests, at any page depth."""
 
 import os
 
 from pyspark.sql import functions as F
 
 from conftest import as_bag
+from fixtures import small_catalog
 from shelfscope.operators import api_batch
 from shelfscope.sources.tables import read_catalog, read_requests
 
 
-def test_wide_key_fallback_gives_same_answers(spark, data_dir, monkeypatch):
-    folder = os.path.join(data_dir, "sf0.01")
-    req, cat = read_requests(spark, folder), read_catalog(spark, folder)
-    compact = {f: as_bag(getattr(api_batch, f)(req, cat).collect())
-               for f in ("batch_search_products", "search_match_counts", "batch_list_products")}
-
-    def wide(v, params):
-        return v.withColumn("_pk", F.xxhash64(*[F.col(c) for c in params])), ["_pk", *params]
-
-    monkeypatch.setattr(api_batch, "_param_key", wide)
-    for f, want in compact.items():
-        assert as_bag(getattr(api_batch, f)(req, cat).collect()) == want, f
+def _requests(spark, rows):
+    """Made-up log rows from dicts of column -> text."""
+    columns = ["request_id", "requested_at", "endpoint", "category", "min_price", "max_price", "min_rating", "top_n",
+               "skip", "row_limit", "client"]
+    return spark.createDataFrame([tuple(row.get(c) for c in columns) for row in rows],
+                                 "request_id long, requested_at timestamp, " + ", ".join(f"{c} string" for c in columns[2:]))
+
+
+def test_pages_at_any_depth(spark):
+    log = _requests(spark, [{"request_id": i, "endpoint": "/products/", "skip": skip, "row_limit": limit}
+                            for i, (skip, limit) in enumerate([(None, "3"), ("6", None), ("9223372036854775807", "100"),
+                                                               ("7", "1"), ("8", "5")])])
+    found = api_batch.batch_list_products(log, small_catalog(spark)).collect()
+    assert as_bag(found) == as_bag([(0, 1, 1), (0, 2, 2), (0, 3, 3), (1, 1, 7), (1, 2, 8), (3, 1, 8)])
+
+
+def test_numbers_with_line_breaks_are_invalid(spark):
+    from shelfscope.operators.requests import validate_api_requests
+
+    rows = [("/products/", "row_limit", "20\n", False), ("/products/", "row_limit", "20", True),
+            ("/products/", "row_limit", "100", True), ("/products/", "row_limit", "101", False),
+            ("/products/", "row_limit", "0", False), ("/products/", "min_rating", "4\n", False),
+            ("/products/", "min_rating", "+4.5e0", True), ("/products/top10", "category", None, True),
+            ("/products/kpis", "category", None, True), ("/products/categories", "category", None, True),
+            ("/products/by-category", "category", None, False), ("/products/by-category", "category", "x", True),
+            ("/products/category-stats", "top_n", "5\r\n", False), ("/products/category-stats", "top_n", "5", True),
+            ("/products/price-distribution", "top_n", "x", False), ("/products/review-words", "top_n", "51", False),
+            ("/products/review-words", "top_n", "50", True)]
+    log = _requests(spark, [{"request_id": i, "endpoint": r[0], r[1]: r[2]} for i, r in enumerate(rows)])
+    valid = {r.request_id: r.valid for r in validate_api_requests(log).collect()}
+    assert [valid[i] for i in range(len(rows))] == [r[3] for r in rows]
 
 
 def test_trigram_blocking_matches_every_pair(spark, data_dir):
