@@ -315,34 +315,13 @@ def product_rollup(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_products_per_category(df: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct product codes per category: HyperLogLog estimate, exact for small categories.
+def approx_distinct_products_per_category(df: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct product codes per category by theta sketches of 2 ** ``log_size`` entries, in one pass.
 
-    Categories whose estimate is under ``exact_below`` are counted exactly in a
-    second pass over only their rows, so small counts are never off by one.
+    Counts below the number of entries are exact; larger ones are off by about 1 %.
     """
-    est = df.groupBy("category").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("product_id", rsd).alias("estimate"),
-    )
-    small = est.where(F.col("estimate") < exact_below).select("category")
-    exact = (
-        df.where(F.col("product_id").isNotNull())
-        .join(small, "category", "left_semi")
-        .groupBy("category")
-        .agg(F.count_distinct("product_id").alias("exact"))
-    )
-    return (
-        est.join(exact, "category", "left")
-        .select(
-            "category", "rows",
-            F.least(
-                F.col("rows"),
-                F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
-                .otherwise(F.col("estimate")),
-            ).cast("bigint").alias("products"),
-        )
-    )
+    products = F.expr(f"theta_sketch_estimate(theta_sketch_agg(product_id, {log_size}))")
+    return df.groupBy("category").agg(F.count(F.lit(1)).alias("rows"), products.alias("products"))
 
 
 def duplicate_catalog_listings(df: DataFrame) -> DataFrame:

@@ -7,10 +7,8 @@ combined before the shuffle. No Python runs per row.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfscope.functions.text import STOP_WORDS, explode_words
 from shelfscope.operators.metrics import top_categories
@@ -55,41 +53,13 @@ def review_words_by_category(df: DataFrame, top_n: int = 10, k: int = 25, stop_w
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary of a word stream, merged batch by batch.
+def approx_review_words(df: DataFrame, top_n: int = 25, tracked: int = 10_000, stop_words=STOP_WORDS) -> DataFrame:
+    """Approximate top words over all reviews from one frequent-items sketch.
 
-    Each reported count undercounts by at most (words seen) / (capacity + 1).
-    """
-
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            vc = batch["word"].value_counts()
-            summary = summary.add(vc, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        if len(summary):
-            yield pd.DataFrame({"word": summary.index.astype(str), "count": summary.values.astype("int64")})
-
-    return summarise
-
-
-def approx_review_words(df: DataFrame, top_n: int = 25, capacity: int = 2000, stop_words=STOP_WORDS) -> DataFrame:
-    """Approximate top words over all reviews with a bounded count error.
-
-    Each partition keeps a Misra-Gries summary of ``capacity`` counters (vectorised
-    with pandas over Arrow batches) and only those summaries are shuffled and
-    summed. A word's reported count is below its exact count by at most
-    ``N / (capacity + 1)`` where N is the number of word occurrences.
+    Counts are exact up to ``tracked`` different words, and close for the most frequent
+    words beyond that.
     """
     check_range("top_n", top_n, 5, 50)
-    tokens = review_tokens(df, stop_words).select("word")
-    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-    summaries = tokens.mapInPandas(_misra_gries(capacity), schema)
-    return (
-        summaries.groupBy("word")
-        .agg(F.sum("count").alias("count"))
+    top = review_tokens(df, stop_words).agg(F.expr(f"approx_top_k(word, {int(top_n)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("found")).select(F.col("found.item").alias("word"), "found.count") \
         .orderBy(F.desc("count"), "word")
-        .limit(top_n)
-    )
