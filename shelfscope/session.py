@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints of rows no longer referenced are removed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streaming state (seen keys, running counts) lives in RocksDB, off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
@@ -35,18 +37,19 @@ def build_session(master: str | None = None, app_name: str = "shelfscope", conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep progress write below this folder. Set it on the
-    cluster to shared storage (a distributed file system or object store), never a
-    machine-local path; when it is unset, a folder below the session's warehouse
-    location is used.
+    Jobs that cut lineage or keep progress write below this folder. Name it when the
+    cluster's session is built: shared storage (a distributed file system or object
+    store), never a machine-local path. When it is unset, a folder below the session's
+    table warehouse is used, which must be shared too unless the session runs on one machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        # Unset: fall back to a folder below the session's table warehouse, which a
-        # cluster keeps on the same shared storage as its tables.
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shelfscope_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        if root.startswith(("/", "file:")) and not context.master.startswith("local"):
+            raise ValueError("build the session with spark.checkpoint.dir on storage that all executors share")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -17,12 +17,12 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def spark():
-    from shelfscope.session import build_session
+    from shelfscope.session import build_session, checkpoint_root
 
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="shelfscope-", dir="/tmp")}
     s = build_session("local[8]", "shelfscope-tests", conf)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shelfscope-ck-", dir="/tmp"))
+    checkpoint_root(s)
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
