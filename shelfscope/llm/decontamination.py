@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.documents import each, map_column, map_texts, numbered
+from shelfscope.llm.documents import each, map_column, map_texts, numbered, stored
 from shelfscope.llm.words import plain_words
 
 WINDOW = 10
@@ -145,7 +145,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
     blocks = [context.broadcast(block) for block in item_blocks(benchmark, item_id, item_text, block_words)]
     for number, block in enumerate(blocks):
         if number:
-            rows = rows.checkpoint()  # so that a task holds one automaton at a time
+            rows = stored(rows)  # so that a task holds one automaton at a time
 
         def start(block=block):
             index = PassageIndex(block.value, window)
@@ -179,7 +179,7 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, text_column: str
     order = rows.columns
     for number, items in enumerate(item_blocks(benchmark, item_id, item_text, block_words)):
         if number:
-            rows = rows.checkpoint()
+            rows = stored(rows)
         block = context.broadcast(items)
 
         def start(block=block):

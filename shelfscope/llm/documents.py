@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from shelfscope.session import checkpoint_root
+
 # Texts handed to a function at once hold about this many bytes (or are one longer text).
 SLICE_BYTES = 4_000_000
 
@@ -58,6 +60,12 @@ def each(function: Callable[[str | None], tuple]) -> SliceFunction:
     return lambda texts: map(function, texts)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared checkpoint folder and read from there."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def numbered(rows: DataFrame, column: str) -> tuple[DataFrame, str]:
     """The rows with columns c0, c1 ..., which can't clash with others, and the new name of ``column``."""
     return rows.toDF(*(f"c{i}" for i in range(len(rows.columns)))), f"c{rows.columns.index(column)}"

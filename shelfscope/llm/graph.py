@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.llm.documents import stored
+
 
 def _to_smallest(edges: DataFrame, onward: bool) -> DataFrame:
     """Hang neighbours on the smallest one around: larger neighbours (``onward``), or the smaller ones and the node."""
@@ -28,10 +30,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     aggregated and joined, never gathered. Rounds are checkpointed.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = edges.checkpoint(), None
+    edges, before = stored(edges), None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state
-        edges = _to_smallest(_to_smallest(edges, True), False).checkpoint()
+        edges = stored(_to_smallest(_to_smallest(edges, True), False))

@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 SAMPLE = 400
 ROUNDS = 3
 # Words whose scores a Python worker remembers; then it starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 # Letters; longer runs, as in scripts without spaces, are scored in parts.
 _WORD = re.compile(r"[^\W\d_]{1,24}")

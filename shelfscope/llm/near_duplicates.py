@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfscope.llm.documents import each, map_texts, numbered
+from shelfscope.llm.documents import each, map_texts, numbered, stored
 from shelfscope.llm.graph import smallest_reachable
 
 SHINGLE_WORDS = 3
@@ -138,7 +138,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     is the smallest id reachable over such links. Null and empty texts have fingerprint 0 and
     are linked like others. Rows without an id take part but name no group.
     """
-    rows = fingerprint_texts(documents, id_column, text_column, shingle_words).checkpoint()
+    rows = stored(fingerprint_texts(documents, id_column, text_column, shingle_words))
     distinct = rows.groupBy("fingerprint").agg(F.min(id_column).alias("least"))
     roots = smallest_reachable(link_fingerprints(distinct, max_bits))
     grouped = distinct.join(roots, distinct.fingerprint == roots.node, "left") \

@@ -13,7 +13,7 @@ from shelfscope.llm.documents import each, map_texts
 from shelfscope.llm.pieces import SPACE, Pieces, PieceTable, by_length, code_points, read_pieces, spaced_words
 
 # Words whose tokens a Python worker remembers; then it starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 
 class Codec:
