@@ -27,3 +27,14 @@ def category_daily_prices(raw: DataFrame) -> DataFrame:
         F.median("p").alias("median_price"),
         F.max("p").alias("max_price"),
     )
+
+
+def category_price_drift(raw: DataFrame) -> DataFrame:
+    """Per category, the exact median prices of its first and last day with prices, and their difference."""
+    days = category_daily_prices(raw).where("priced > 0").groupBy("category").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.min_by("median_price", "day").alias("first_median"),
+        F.max_by("median_price", "day").alias("last_median"),
+    )
+    return days.withColumn("change", F.col("last_median") - F.col("first_median"))

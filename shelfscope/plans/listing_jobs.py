@@ -75,3 +75,10 @@ def category_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shelfscope.operators.history import category_daily_prices as daily
 
     return daily(read_listing_raw(spark, tables_dir))
+
+
+def category_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: how its median price changed from its first to its last capture day."""
+    from shelfscope.operators.history import category_price_drift as drift
+
+    return drift(read_listing_raw(spark, tables_dir))

@@ -128,3 +128,10 @@ SELECT coalesce(category, '') AS category, CAST(scraped_at AT TIME ZONE 'UTC' AS
 FROM (SELECT *, CAST({migration('discounted_price', TYPES['discounted_price'])} AS DOUBLE) AS p FROM listing_raw)
 GROUP BY ALL
 """
+
+CATEGORY_PRICE_DRIFT = f"""
+SELECT category, min(day) AS first_day, max(day) AS last_day, arg_min(median_price, day) AS first_median,
+       arg_max(median_price, day) AS last_median, arg_max(median_price, day) - arg_min(median_price, day) AS change
+FROM ({CATEGORY_DAILY_PRICES}) WHERE priced > 0
+GROUP BY category
+"""

@@ -70,3 +70,20 @@ def test_approx_review_words_bound(cat, spark):
     for w, c in exact.items():
         if c >= nth + 2 * e:
             assert w in reported
+
+
+def test_price_drift_between_first_and_last_day(spark):
+    from datetime import date, datetime
+
+    from fixtures import raw_listing
+    from shelfscope.operators.history import category_price_drift
+
+    def row(category, day, price):
+        return {"category": category, "scraped_at": datetime(2026, 1, day, 12), "discounted_price": price}
+
+    # made-up captures, out of order; the last day of A and the only price of C can't be read
+    raw = raw_listing(spark, [row("A", 5, "30"), row("A", 2, "₹10"), row("A", 2, "20"), row("A", 9, "free"),
+                              row(None, 3, "7"), row("C", 1, None)])
+    found = {r.category: tuple(r)[1:] for r in category_price_drift(raw).collect()}
+    assert found == {"A": (date(2026, 1, 2), date(2026, 1, 5), 15.0, 30.0, 15.0),
+                     "": (date(2026, 1, 3), date(2026, 1, 3), 7.0, 7.0, 0.0)}
