@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.parsing import with_readings
+from shelfscope.operators.quantiles import price_quantiles
 from shelfscope.operators.requests import utc_day
 
 
@@ -20,12 +21,13 @@ def category_daily_prices(raw: DataFrame) -> DataFrame:
         utc_day("scraped_at").alias("day"),
         F.col("_mig_discounted_price").cast("double").alias("p"),
     )
-    return rows.groupBy("category", "day").agg(
-        F.count(F.lit(1)).alias("captures"),
-        F.count("p").alias("priced"),
-        F.min("p").alias("min_price"),
-        F.median("p").alias("median_price"),
-        F.max("p").alias("max_price"),
+    return price_quantiles(rows, ["category", "day"], "p", [0.5]).select(
+        "category", "day",
+        F.col("rows").alias("captures"),
+        F.col("points").alias("priced"),
+        F.col("least").alias("min_price"),
+        F.col("quantiles")[0].alias("median_price"),
+        F.col("most").alias("max_price"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.functions.rounding import mean_half_up_2, round2_double
+from shelfscope.operators.quantiles import price_quantiles
 from shelfscope.operators.validation import check_range
 
 PRICE = "discounted_price"
@@ -124,28 +125,20 @@ def price_points(df: DataFrame, top_n: int = 10) -> DataFrame:
 def category_median_prices(df: DataFrame, top_n: int = 8) -> DataFrame:
     """Exact median positive price per top category, highest first."""
     return (
-        price_points(df, top_n)
-        .groupBy("category")
-        .agg(F.median("discounted_price").alias("median_price"))
+        price_quantiles(price_points(df, top_n), ["category"], "discounted_price", [0.5])
+        .select("category", F.col("quantiles")[0].alias("median_price"))
         .orderBy(F.desc("median_price"), "category")
     )
 
 
 def category_price_boxes(df: DataFrame, top_n: int = 8) -> DataFrame:
     """Min, quartiles (linear interpolation at p*(n-1)), median and max per top category."""
-    q = F.percentile("discounted_price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    q = F.col("quantiles")
     return (
-        price_points(df, top_n)
-        .groupBy("category")
-        .agg(
-            F.min("discounted_price").alias("min_price"),
-            q.alias("q"),
-            F.max("discounted_price").alias("max_price"),
-            F.count(F.lit(1)).alias("points"),
-        )
+        price_quantiles(price_points(df, top_n), ["category"], "discounted_price", [0.25, 0.5, 0.75])
         .select(
-            "category", "min_price", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median_price"),
-            F.col("q")[2].alias("q3"), "max_price", "points",
+            "category", F.col("least").alias("min_price"), q[0].alias("q1"), q[1].alias("median_price"),
+            q[2].alias("q3"), F.col("most").alias("max_price"), "points",
         )
         .orderBy(F.desc("median_price"), "category")
     )
