@@ -64,20 +64,21 @@ def _keyed(requests: DataFrame, params: list[str]) -> DataFrame:
     return requests.withColumn("filter", F.struct(*params))
 
 
-def _candidates(keyed: DataFrame, params: list[str], catalog: DataFrame) -> DataFrame:
-    """(filter, id, rating) for every catalog row in a category the filter's text
+def _candidates(keyed: DataFrame, params: list[str], catalog: DataFrame, columns: tuple[str, ...] = ("id", "rating")
+                ) -> DataFrame:
+    """``filter`` and ``columns`` for every catalog row in a category the filter's text
     matches that also passes its price and rating bounds."""
     sets = keyed.select("filter", *params).distinct()
     matched = match_categories(sets.select("text").distinct(), catalog)
     per_set = sets.join(matched, "text")
-    rows = catalog.select("id", F.col("category").alias("cat"), "discounted_price", "rating")
+    rows = catalog.select(F.col("category").alias("cat"), *dict.fromkeys(["discounted_price", "rating", *columns]))
     price = F.col("discounted_price")
     keep = (
         (F.col("min_price").isNull() | (price >= F.col("min_price")))
         & (F.col("max_price").isNull() | (price <= F.col("max_price")))
         & (F.col("min_rating").isNull() | (F.col("rating") >= F.col("min_rating")))
     )
-    return rows.join(per_set, "cat").where(keep).select("filter", "id", "rating")
+    return rows.join(per_set, "cat").where(keep).select("filter", *columns)
 
 
 def _search_requests(requests: DataFrame) -> DataFrame:
@@ -101,10 +102,14 @@ def batch_search_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def search_match_counts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per valid search request: rows matching before the limit, and rows returned."""
+    """Per valid search request: rows matching before the limit, and rows returned.
+
+    Rows of equal category, price and rating match the same requests, so they are counted
+    first and only the counts meet the filters.
+    """
     keyed = _keyed(_search_requests(requests), SEARCH_PARAMS)
-    cand = _candidates(keyed, SEARCH_PARAMS, catalog)
-    counts = cand.groupBy("filter").agg(F.count(F.lit(1)).alias("matches"))
+    alike = catalog.groupBy("category", "discounted_price", "rating").agg(F.count(F.lit(1)).alias("n"))
+    counts = _candidates(keyed, SEARCH_PARAMS, alike, ("n",)).groupBy("filter").agg(F.sum("n").alias("matches"))
     joined = keyed.select("request_id", "lim", "filter").join(counts, "filter", "left")
     matches = F.coalesce(F.col("matches"), F.lit(0)).cast("bigint")
     return joined.select("request_id", matches.alias("matches"),
@@ -140,7 +145,11 @@ def batch_list_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def batch_review_words(requests: DataFrame, catalog: DataFrame, max_reviews: int = 300,
                        stop_words=STOP_WORDS) -> DataFrame:
-    """(request_id, rank, word, count) for every valid review-word request."""
+    """(request_id, rank, word, count) for every valid review-word request.
+
+    A text's first reviews are among the first of each category it matches, so no more of
+    a category's reviews than that meet the requests.
+    """
     v = _valid(requests, WORDS).select(
         "request_id", F.coalesce(F.col("category"), F.lit("")).alias("text"),
         F.coalesce(F.col("top_n"), F.lit(25)).alias("top_n"),
@@ -149,7 +158,8 @@ def batch_review_words(requests: DataFrame, catalog: DataFrame, max_reviews: int
     matched = match_categories(texts, catalog)
     rows = catalog.where(F.col("review_content").isNotNull()).select(
         "id", F.col("category").alias("cat"), "review_content")
-    cand = rows.join(matched, "cat")
+    of_category = F.row_number().over(Window.partitionBy("cat").orderBy("id"))
+    cand = rows.withColumn("place", of_category).where(F.col("place") <= max_reviews).join(matched, "cat")
     first = Window.partitionBy("text").orderBy("id")
     sample = cand.select("text", "review_content", F.row_number().over(first).alias("n")) \
         .where(F.col("n") <= max_reviews)

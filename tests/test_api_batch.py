@@ -75,6 +75,15 @@ def test_shallow_pages_match_single_requests(spark, data_dir):
         assert [i for _, i in sorted(pages.get(q.request_id, []))] == want, q.request_id
 
 
+def test_match_counts_of_equal_rows(spark):
+    # Made-up requests over a catalog in which every row stands three times.
+    log = _requests(spark, [{"request_id": 1, "endpoint": "/products/by-category", "category": "%", "row_limit": "5"},
+                            {"request_id": 2, "endpoint": "/products/by-category", "category": "no such thing"}])
+    once = small_catalog(spark)
+    found = api_batch.search_match_counts(log, once.unionByName(once).unionByName(once)).collect()
+    assert as_bag(found) == as_bag([(1, 3 * once.count(), 5), (2, 0, 0)])
+
+
 def test_searches_match_single_requests(spark, data_dir):
     from shelfscope.operators import requests as R
     from shelfscope.operators import search
