@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.parsing import with_readings
@@ -40,3 +40,32 @@ def category_price_drift(raw: DataFrame) -> DataFrame:
         F.max_by("median_price", "day").alias("last_median"),
     )
     return days.withColumn("change", F.col("last_median") - F.col("first_median"))
+
+
+def product_price_history(raw: DataFrame) -> DataFrame:
+    """The periods in which each product's price held: ``valid_from``, ``valid_to`` (NULL for the last), the price.
+
+    Of several captures at one moment the one with the largest file name, line number and
+    then the lowest price counts. Captures are compared day by day, so that a product with
+    very many of them is spread over many tasks; the days themselves are joined by one row
+    for each product and day.
+    """
+    price = F.col("_mig_discounted_price")
+    captures = with_readings(raw.where(F.col("product_id").isNotNull()), ["discounted_price"]).where(price.isNotNull()) \
+        .groupBy("product_id", F.col("scraped_at").alias("valid_from")) \
+        .agg(F.max(F.struct("file_name", "line_no", (-price).alias("minus"))).alias("last")) \
+        .select("product_id", utc_day("valid_from").alias("day"), "valid_from",
+                (-F.col("last.minus")).cast("decimal(12,2)").alias("discounted_price"))
+    within = Window.partitionBy("product_id", "day").orderBy("valid_from")
+    days = Window.partitionBy("product_id").orderBy("day")
+
+    closing = captures.groupBy("product_id", "day").agg(F.max_by("discounted_price", "valid_from").alias("closing")) \
+        .select("product_id", "day", F.lag("closing").over(days).alias("opening"))
+    before = F.coalesce(F.lag("discounted_price").over(within), "opening")
+    begun = captures.join(closing, ["product_id", "day"]).withColumn("before", before) \
+        .where(F.col("before").isNull() | (F.col("before") != F.col("discounted_price")))
+    later = begun.groupBy("product_id", "day").agg(F.min("valid_from").alias("first")) \
+        .select("product_id", "day", F.lead("first").over(days).alias("later"))
+    return begun.join(later, ["product_id", "day"]).select(
+        "product_id", "valid_from", F.coalesce(F.lead("valid_from").over(within), "later").alias("valid_to"),
+        "discounted_price")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import metrics, panels, search, text
+from shelfscope.operators import metrics, panels, search, text, variants
 from shelfscope.sources.tables import read_catalog
 
 
@@ -151,3 +151,8 @@ def product_cards(spark: SparkSession, tables_dir: str, category: str = "cables"
 def discount_mismatches(spark: SparkSession, tables_dir: str, tolerance: float = 1.0) -> DataFrame:
     """Catalog rows whose stated discount disagrees with their prices."""
     return metrics.discount_mismatches(read_catalog(spark, tables_dir), tolerance)
+
+
+def group_product_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product code: the group of codes with nearly the same titles."""
+    return variants.group_product_variants(read_catalog(spark, tables_dir))

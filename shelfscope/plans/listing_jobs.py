@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import cleaning, dedupe, ids
+from shelfscope.operators import cleaning, dedupe, history, ids
 from shelfscope.sources.tables import read_catalog, read_listing_raw
 
 
@@ -72,13 +72,14 @@ def quarantine_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category and capture day: captures and the spread of migrated prices."""
-    from shelfscope.operators.history import category_daily_prices as daily
-
-    return daily(read_listing_raw(spark, tables_dir))
+    return history.category_daily_prices(read_listing_raw(spark, tables_dir))
 
 
 def category_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: how its median price changed from its first to its last capture day."""
-    from shelfscope.operators.history import category_price_drift as drift
+    return history.category_price_drift(read_listing_raw(spark, tables_dir))
+
 
-    return drift(read_listing_raw(spark, tables_dir))
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: which price held from when to when."""
+    return history.product_price_history(read_listing_raw(spark, tables_dir))

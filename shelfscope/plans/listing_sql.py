@@ -135,3 +135,19 @@ SELECT category, min(day) AS first_day, max(day) AS last_day, arg_min(median_pri
 FROM ({CATEGORY_DAILY_PRICES}) WHERE priced > 0
 GROUP BY category
 """
+
+PRODUCT_PRICE_HISTORY = f"""
+WITH priced AS (
+    SELECT product_id, scraped_at, file_name, line_no, {migration('discounted_price', TYPES['discounted_price'])} AS price
+    FROM listing_raw WHERE product_id IS NOT NULL),
+captures AS (
+    SELECT product_id, scraped_at, price FROM priced WHERE price IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY product_id, scraped_at
+                               ORDER BY file_name DESC, line_no DESC, price) = 1),
+begun AS (
+    SELECT * FROM captures
+    QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY scraped_at))
+SELECT product_id, scraped_at AS valid_from,
+       lead(scraped_at) OVER (PARTITION BY product_id ORDER BY scraped_at) AS valid_to, price AS discounted_price
+FROM begun
+"""

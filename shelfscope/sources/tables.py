@@ -28,6 +28,10 @@ def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "api_requests")
 
 
+def read_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "order_lines")
+
+
 def catalog_from_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Scan a stored catalog with the fixed catalog schema (id and category never NULL)."""
     return spark.read.schema(CATALOG_SCHEMA).parquet(path)
