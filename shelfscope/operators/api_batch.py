@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.search import category_matches_col
 from shelfscope.functions.text import STOP_WORDS, explode_words
-from shelfscope.operators.ids import group_row_numbers
 from shelfscope.operators.requests import BY_CATEGORY, LIST, WORDS, validate_api_requests
 
 
@@ -26,29 +25,31 @@ def _valid(requests: DataFrame, endpoint: str) -> DataFrame:
     return validate_api_requests(requests).where(F.col("valid") & (F.col("endpoint") == endpoint))
 
 
-def _trigrams(c: Column) -> Column:
-    """Every run of three characters of a lower-cased text (the whole text if shorter)."""
+def _short_runs(c: Column) -> Column:
+    """Every run of up to three characters of a lower-cased text, the empty one too."""
     low = F.lower(c)
-    last = F.greatest(F.char_length(low) - 2, F.lit(1))
-    return F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(low, i, F.lit(3)))
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.char_length(low), F.lit(1))),
+                       lambda i: F.array(*[F.substring(low, i, F.lit(n)) for n in range(4)]))
+    return F.array_distinct(F.flatten(runs))
+
+
+def _longest_literal(text: Column) -> Column:
+    """The longest part of a lower-cased search text between its wildcards."""
+    parts = F.split(F.lower(text), "[%_]")
+    return F.array_max(F.transform(parts, lambda p: F.struct(F.char_length(p).alias("n"), p.alias("part"))))["part"]
 
 
 def match_categories(texts: DataFrame, catalog: DataFrame) -> DataFrame:
     """(text, cat) for every distinct search text and every distinct category it matches.
 
-    A plain text of three or more characters can only match a category holding its
-    first three characters (ignoring case), so such texts meet categories through an
-    equi-join on that trigram and are then checked exactly. Only texts with
-    wildcards or under three characters are compared with every category.
+    A text can only match a category that holds the first three characters of its longest
+    literal part (ignoring case), so texts meet categories through an equi-join on those
+    and are then checked exactly. Texts without a literal part match nearly every category.
     """
     cats = catalog.select(F.col("category").alias("cat")).distinct()
-    text = F.col("text")
-    plain = (F.char_length(text) >= 3) & ~text.contains("%") & ~text.contains("_")
-    keyed = texts.where(plain).withColumn("g", F.substring(F.lower(text), 1, 3))
-    grams = cats.select("cat", F.explode(_trigrams(F.col("cat"))).alias("g")).distinct()
-    blocked = keyed.join(grams, "g").where(category_matches_col(text, F.col("cat"))).select("text", "cat")
-    rest = texts.where(~plain).join(cats, category_matches_col(text, F.col("cat"))).select("text", "cat")
-    return blocked.unionByName(rest)
+    keyed = texts.withColumn("run", F.substring(_longest_literal(F.col("text")), 1, 3))
+    runs = cats.select("cat", F.explode(_short_runs(F.col("cat"))).alias("run"))
+    return keyed.join(runs, "run").where(category_matches_col(F.col("text"), F.col("cat"))).select("text", "cat")
 
 
 # Rows depend only on the filter; the limit (and page offset) just cut the ranked rows,
@@ -57,6 +58,8 @@ SEARCH_PARAMS = ["text", "min_price", "max_price", "min_rating"]
 LIST_PARAMS = ["text", "min_rating", "min_price", "max_price"]
 # The API's largest search limit.
 MAX_SEARCH_LIMIT = 200
+# Catalog rows in a range of ids whose matches are counted together.
+RANGE_ROWS = 2_000
 
 
 def _keyed(requests: DataFrame, params: list[str]) -> DataFrame:
@@ -64,21 +67,28 @@ def _keyed(requests: DataFrame, params: list[str]) -> DataFrame:
     return requests.withColumn("filter", F.struct(*params))
 
 
-def _candidates(keyed: DataFrame, params: list[str], catalog: DataFrame, columns: tuple[str, ...] = ("id", "rating")
-                ) -> DataFrame:
-    """``filter`` and ``columns`` for every catalog row in a category the filter's text
-    matches that also passes its price and rating bounds."""
+def _reached(keyed: DataFrame, params: list[str], catalog: DataFrame) -> DataFrame:
+    """Every distinct filter with its bounds, once for each category (``cat``) that its text matches."""
     sets = keyed.select("filter", *params).distinct()
-    matched = match_categories(sets.select("text").distinct(), catalog)
-    per_set = sets.join(matched, "text")
-    rows = catalog.select(F.col("category").alias("cat"), *dict.fromkeys(["discounted_price", "rating", *columns]))
+    return sets.join(match_categories(sets.select("text").distinct(), catalog), "text").drop("text")
+
+
+def _passing(reached: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
+    """The rows of each filter's categories that also pass its price and rating bounds."""
     price = F.col("discounted_price")
-    keep = (
+    return rows.join(reached, on).where(
         (F.col("min_price").isNull() | (price >= F.col("min_price")))
         & (F.col("max_price").isNull() | (price <= F.col("max_price")))
         & (F.col("min_rating").isNull() | (F.col("rating") >= F.col("min_rating")))
     )
-    return rows.join(per_set, "cat").where(keep).select("filter", *columns)
+
+
+_ALIKE = ["cat", "discounted_price", "rating"]
+
+
+def _alike(catalog: DataFrame) -> DataFrame:
+    """Catalog rows counted (``n``) by category, price and rating: rows with equal ones pass the same filters."""
+    return catalog.withColumnRenamed("category", "cat").groupBy(*_ALIKE).agg(F.count(F.lit(1)).alias("n"))
 
 
 def _search_requests(requests: DataFrame) -> DataFrame:
@@ -89,13 +99,26 @@ def _search_requests(requests: DataFrame) -> DataFrame:
 
 
 def batch_search_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(request_id, rank, id) of the rows the search API returns for every valid search request."""
+    """(request_id, rank, id) of the rows the search API returns for every valid search request.
+
+    Counts of equal rows show how far down the ratings a filter's answers reach. Only rows
+    at those ratings are then read, of equal ones no more than a request may return.
+    """
     keyed = _keyed(_search_requests(requests), SEARCH_PARAMS)
-    order = [F.desc_nulls_last("rating"), F.asc("id")]
-    cand = _candidates(keyed, SEARCH_PARAMS, catalog)
-    w = Window.partitionBy("filter").orderBy(*order)
-    ranked = cand.select("filter", "id", F.row_number().over(w).alias("rank")) \
-        .where(F.col("rank") <= MAX_SEARCH_LIMIT)
+    groups = _passing(_reached(keyed, SEARCH_PARAMS, catalog), _alike(catalog), ["cat"])
+    above = Window.partitionBy("filter").orderBy(F.desc_nulls_last("rating")).rowsBetween(Window.unboundedPreceding, -1)
+    needed = groups.groupBy("filter", "rating").agg(F.sum("n").alias("n")) \
+        .withColumn("above", F.coalesce(F.sum("n").over(above), F.lit(0))).where(F.col("above") < MAX_SEARCH_LIMIT)
+
+    # as parts of a struct, missing prices and ratings equal each other
+    grade, alike = F.struct("rating").alias("grade"), F.struct(*_ALIKE).alias("alike")
+    chosen = groups.select("filter", grade, alike).join(needed.select("filter", grade), ["filter", "grade"]).drop("grade")
+    place = F.row_number().over(Window.partitionBy("alike").orderBy("id"))
+    first = catalog.withColumnRenamed("category", "cat").select("id", "rating", alike) \
+        .withColumn("place", place).where(F.col("place") <= MAX_SEARCH_LIMIT)
+    best = Window.partitionBy("filter").orderBy(F.desc_nulls_last("rating"), F.asc("id"))
+    ranked = first.join(chosen, "alike") \
+        .select("filter", "id", F.row_number().over(best).alias("rank")).where(F.col("rank") <= MAX_SEARCH_LIMIT)
     answers = keyed.select("request_id", "lim", "filter").join(ranked, "filter")
     return answers.where(F.col("rank") <= F.col("lim")).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "id")
@@ -108,8 +131,8 @@ def search_match_counts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     first and only the counts meet the filters.
     """
     keyed = _keyed(_search_requests(requests), SEARCH_PARAMS)
-    alike = catalog.groupBy("category", "discounted_price", "rating").agg(F.count(F.lit(1)).alias("n"))
-    counts = _candidates(keyed, SEARCH_PARAMS, alike, ("n",)).groupBy("filter").agg(F.sum("n").alias("matches"))
+    counts = _passing(_reached(keyed, SEARCH_PARAMS, catalog), _alike(catalog), ["cat"]) \
+        .groupBy("filter").agg(F.sum("n").alias("matches"))
     joined = keyed.select("request_id", "lim", "filter").join(counts, "filter", "left")
     matches = F.coalesce(F.col("matches"), F.lit(0)).cast("bigint")
     return joined.select("request_id", matches.alias("matches"),
@@ -120,11 +143,12 @@ def _active(c: str) -> Column:
     return F.when(F.col(c) != 0, F.col(c))
 
 
-def batch_list_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+def batch_list_products(requests: DataFrame, catalog: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """(request_id, position, id) of the page every valid listing request returns.
 
-    Matching rows are numbered by id once per filter (text and bounds); each request
-    then takes its slice.
+    The catalog is cut into ranges of ids with about ``range_rows`` rows each. Each filter's
+    matches are counted by range, which shows the ranges that its pages lie in; only the rows
+    there are numbered. Page depth doesn't matter, and matches outside of pages are never moved.
     """
     v = _valid(requests, LIST).select(
         "request_id",
@@ -135,12 +159,28 @@ def batch_list_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce(F.col("row_limit"), F.lit(20)).alias("lim"),
     )
     keyed = _keyed(v, LIST_PARAMS)
-    # exact numbering that spreads a filter with many rows over many tasks, however deep its pages
-    numbered = group_row_numbers(_candidates(keyed, LIST_PARAMS, catalog).drop("rating"), ["filter"], [F.asc("id")])
+    first, last, count = catalog.agg(F.min("id"), F.max("id"), F.count("id")).first()
+    width = max(1, ((last or 0) - (first or 0)) * range_rows // max(1, count))
+    rows = catalog.select("id", F.expr(f"id div {width}").alias("range"), F.col("category").alias("cat"),
+                          "discounted_price", "rating")
+    reached = _reached(keyed, LIST_PARAMS, catalog)
+
+    earlier = Window.partitionBy("filter").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = _passing(reached, rows, ["cat"]).groupBy("filter", "range").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    # a page lies in a range if it begins before the range's end and ends behind its start
+    held = (F.col("skip") - F.col("before") < F.col("n")) & (F.col("before") - F.col("skip") < F.col("lim"))
+    pages = keyed.select("filter", "skip", "lim").distinct().join(counts, "filter").where(held) \
+        .select("filter", "skip", "lim", "range", "before")
+
+    wanted = reached.join(pages.select("filter", "range", "before").distinct(), "filter")
+    place = F.row_number().over(Window.partitionBy("filter", "range").orderBy("id"))
+    numbered = _passing(wanted, rows, ["cat", "range"]).select("filter", "range", "id", (F.col("before") + place).alias("rn"))
     position = F.col("rn") - F.col("skip")
-    pages = keyed.select("request_id", "skip", "lim", "filter").join(numbered, "filter")
-    return pages.where((position >= 1) & (position <= F.col("lim"))).select(
-        "request_id", position.cast("int").alias("position"), "id")
+    filled = pages.drop("before").join(numbered, ["filter", "range"]) \
+        .where((position >= 1) & (position <= F.col("lim"))).select("filter", "skip", "lim", "id", position.alias("position"))
+    return keyed.select("request_id", "filter", "skip", "lim").join(filled, ["filter", "skip", "lim"]).select(
+        "request_id", F.col("position").cast("int").alias("position"), "id")
 
 
 def batch_review_words(requests: DataFrame, catalog: DataFrame, max_reviews: int = 300,

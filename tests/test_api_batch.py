@@ -98,3 +98,29 @@ def test_searches_match_single_requests(spark, data_dir):
         want = [r.id for r in search.search_products(cat, q.category, q.min_price, q.max_price, q.min_rating,
                                                      q.row_limit or 50).collect()]
         assert [i for _, i in sorted(answers.get(q.request_id, []))] == want, q.request_id
+
+
+def test_best_rows_among_many_equal_ones(spark):
+    # A made-up catalog with far more equal rows than a request may return, some without price or rating.
+    rows = spark.range(3_000).selectExpr(
+        "id", "'Tech' AS category", "CAST(IF(id % 3 = 0, NULL, id % 3 * 10) AS DECIMAL(12,2)) AS discounted_price",
+        "CAST(IF(id % 2 = 0, 4.5, IF(id % 5 = 0, NULL, 3)) AS DECIMAL(3,1)) AS rating")
+    log = _requests(spark, [{"request_id": 1, "endpoint": "/products/by-category", "category": "t_c", "row_limit": "200"},
+                            {"request_id": 2, "endpoint": "/products/by-category", "category": "", "max_price": "10",
+                             "row_limit": "3"},
+                            {"request_id": 3, "endpoint": "/products/by-category", "category": "%", "min_rating": "5"}])
+    found = {}
+    for r in sorted(api_batch.batch_search_products(log, rows).collect()):
+        found.setdefault(r.request_id, []).append(r.id)
+    assert found == {1: list(range(0, 400, 2)), 2: [4, 10, 16]}
+
+
+def test_pages_over_many_ranges(spark):
+    rows = spark.range(0, 5_000, 7).selectExpr("id", "IF(id % 2 = 0, 'Tech', 'Home') AS category",
+                                               "CAST(1 AS DECIMAL(12,2)) AS discounted_price",
+                                               "CAST(4 AS DECIMAL(3,1)) AS rating")
+    log = _requests(spark, [{"request_id": skip, "endpoint": "/products/", "category": "home", "skip": str(skip),
+                             "row_limit": "100"} for skip in (0, 95, 340, 400)])
+    home = [i for i in range(0, 5_000, 7) if i % 2]
+    found = {(r.request_id, r.position): r.id for r in api_batch.batch_list_products(log, rows, range_rows=10).collect()}
+    assert found == {(skip, n): i for skip in (0, 95, 340, 400) for n, i in enumerate(home[skip : skip + 100], 1)}
