@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 def dedupe_raw_listings(raw: DataFrame) -> DataFrame:
     """One row per group of identical rows, with the group's size as ``copies``.
 
-    A plain aggregate over every column: identical copies are combined on the
-    map side, so a hugely repeated row never crosses the network more than once
-    per task.
+    Few rows are delivered twice. Those whose hash occurs more than once are grouped over
+    every column; all others stay where they are. A hugely repeated row is combined
+    before the shuffle and crosses the network at most once per task.
     """
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    keyed = raw.withColumn("_h", F.xxhash64(*raw.columns))
+    repeated = keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    alone = keyed.join(repeated, "_h", "left_anti").select(*raw.columns, F.lit(1).cast("bigint").alias("copies"))
+    grouped = keyed.join(repeated, "_h", "left_semi").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return alone.unionByName(grouped)
 
 
 CAPTURE_ORDER = ["scraped_at", "file_name", "line_no"]

@@ -35,8 +35,22 @@ def dense_ids(df: DataFrame, order: list[Column], id_col: str = "id", start: int
     )
     sort = [*order, F.asc("_tie"), F.asc("_salt")]
     ranged = keyed.repartitionByRange(n, *sort).sortWithinPartitions(*sort).checkpoint(eager=True)
+    return _numbered(ranged, id_col, start).select(id_col, *cols)
+
+
+def ids_in_place(df: DataFrame, id_col: str = "id", start: int = 1) -> DataFrame:
+    """Add ``id_col`` running densely from ``start``, as the first column, without moving any row.
+
+    The order is that in which the rows happen to lie; it is fixed by a checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return _numbered(df.checkpoint(), id_col, start).select(id_col, *df.columns)
+
+
+def _numbered(fixed: DataFrame, id_col: str, start: int) -> DataFrame:
+    """Ids by partition and position, for rows whose partitions no longer change."""
     pid = F.spark_partition_id()
-    local = ranged.withColumn("_pid", pid).withColumn(
+    local = fixed.withColumn("_pid", pid).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
     )
     # One row per partition: bounded by the partition count, not by the data.
@@ -45,10 +59,9 @@ def dense_ids(df: DataFrame, order: list[Column], id_col: str = "id", start: int
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     )
-    numbered = local.join(F.broadcast(offsets), "_pid").withColumn(
+    return local.join(F.broadcast(offsets), "_pid").withColumn(
         id_col, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + F.lit(start)
     )
-    return numbered.select(id_col, *cols)
 
 
 def listing_order():

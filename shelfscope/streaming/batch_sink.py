@@ -5,6 +5,10 @@ counts once its ``_SUCCESS`` marker exists; a replayed batch whose attempt is
 already committed writes nothing, and a stopped attempt stays invisible. The
 reader takes one committed attempt per batch, so a restart neither loses nor
 repeats rows, and nothing is ever deleted.
+
+Running figures write only the keys a batch changed. Every FOLD_EVERY batches the newest
+row of every key is written to ``<out>/base=<id>/`` as well, so that reading them takes
+one base and the few batches after it, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -19,26 +23,35 @@ from pyspark.sql import types as T
 
 from shelfscope.sources.store import _children, committed
 
-_BATCH = re.compile(r"^batch=(\d+)$")
+_FOLDER = re.compile(r"^(batch|base)=(\d+)$")
+
+FOLD_EVERY = 50
+
+
+def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    for attempt in _children(spark, folder):
+        if attempt.startswith("attempt=") and committed(spark, f"{folder}/{attempt}"):
+            return f"{folder}/{attempt}"
+    return None
 
 
-def _committed_attempts(spark: SparkSession, out: str) -> dict[int, str]:
-    found = {}
+def _committed_attempts(spark: SparkSession, out: str) -> list[str]:
+    """The newest base, if there is one, and one committed attempt of every batch after it."""
+    found: dict[str, list[int]] = {"batch": [], "base": []}
     for name in _children(spark, out):
-        m = _BATCH.match(name)
-        if not m:
-            continue
-        for attempt in _children(spark, f"{out}/{name}"):
-            path = f"{out}/{name}/{attempt}"
-            if attempt.startswith("attempt=") and committed(spark, path):
-                found[int(m.group(1))] = path
-                break
-    return found
+        if m := _FOLDER.match(name):
+            found[m.group(1)].append(int(m.group(2)))
+    for number in sorted(found["base"], reverse=True):
+        if base := _committed_attempt(spark, f"{out}/base={number:012d}"):
+            break
+    else:
+        number, base = -1, None
+    later = [_committed_attempt(spark, f"{out}/batch={n:012d}") for n in sorted(found["batch"]) if n > number]
+    return [path for path in [base, *later] if path]
 
 
 def batch_committed(spark: SparkSession, out: str, batch_id: int) -> bool:
-    root = f"{out}/batch={batch_id:012d}"
-    return any(a.startswith("attempt=") and committed(spark, f"{root}/{a}") for a in _children(spark, root))
+    return _committed_attempt(spark, f"{out}/batch={batch_id:012d}") is not None
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
@@ -59,14 +72,29 @@ def batch_writer(out: str, transform: Callable[[DataFrame, int], DataFrame] | No
     return write
 
 
+def running_writer(out: str, keys: list[str], fold_every: int = FOLD_EVERY):
+    """A ``foreachBatch`` function for update-mode aggregates, of which each key's newest row counts."""
+    write = batch_writer(out)
+
+    def write_and_fold(df: DataFrame, batch_id: int) -> None:
+        write(df, batch_id)
+        base = f"{out}/base={batch_id:012d}"
+        if batch_id % fold_every == fold_every - 1 and not _committed_attempt(df.sparkSession, base):
+            values = [c for c in df.columns if c not in keys]
+            newest = latest_per_key(read_batches(df.sparkSession, out, df.schema), keys, values)
+            newest.write.mode("errorifexists").parquet(f"{base}/attempt={uuid.uuid4().hex}")
+
+    return write_and_fold
+
+
 def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """Rows of one committed attempt per batch, with the batch number as ``batch_id``."""
+    """Rows of one committed attempt per batch, with the batch number as ``batch_id``; a base stands for all up to its own."""
     attempts = _committed_attempts(spark, out)
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     if not attempts:
         return spark.createDataFrame([], full)
-    rows = spark.read.schema(schema).parquet(*[p for _, p in sorted(attempts.items())])
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).cast("long")
+    rows = spark.read.schema(schema).parquet(*attempts)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:batch|base)=(\d+)/attempt=", 1).cast("long")
     return rows.withColumn("batch_id", batch)
 
 

@@ -17,11 +17,11 @@ from shelfscope.functions import parsing as P
 from shelfscope.functions.rounding import mean_half_up_2, round2_double
 from shelfscope.functions.text import explode_words
 from shelfscope.operators.cleaning import migrate_listing
-from shelfscope.operators.ids import dense_ids, listing_order
+from shelfscope.operators.ids import ids_in_place
 from shelfscope.plans.migration import KEY, for_storage, merge_reviews
 from shelfscope.schema import CATALOG_SCHEMA, LISTING_RAW_SCHEMA, REQUEST_SCHEMA
 from shelfscope.sources import store
-from shelfscope.streaming.batch_sink import batch_writer, latest_per_key, read_batches
+from shelfscope.streaming.batch_sink import batch_writer, latest_per_key, read_batches, running_writer
 
 # Ids of streamed rows: the micro-batch number in the high bits, a dense
 # position inside the batch (from 1) in the low 40 bits.
@@ -58,7 +58,7 @@ MIGRATED_SCHEMA = T.StructType(
 
 def _migrate_batch(df: DataFrame, batch_id: int) -> DataFrame:
     start = (batch_id << BATCH_ID_SHIFT) + 1
-    numbered = dense_ids(df, listing_order(), start=start)
+    numbered = ids_in_place(df, start=start)
     return migrate_listing(numbered, lead=["id", "file_name", "line_no"])
 
 
@@ -90,10 +90,15 @@ def read_deduped_listings(spark: SparkSession, out: str) -> DataFrame:
 
 
 # ------------------------------------------------------- running aggregates
+def _run_figures(figures: DataFrame, out: str, keys: list[str], checkpoint: str) -> None:
+    writer = figures.writeStream.outputMode("update").foreachBatch(running_writer(out, keys))
+    run_until_caught_up(writer, checkpoint)
+
+
 def stream_category_counts(stream: DataFrame, out: str, checkpoint: str) -> None:
     counts = stream.select(F.coalesce(F.col("category"), F.lit("")).alias("category")) \
         .groupBy("category").agg(F.count(F.lit(1)).alias("count"))
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint)
+    _run_figures(counts, out, ["category"], checkpoint)
 
 
 def read_category_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -104,7 +109,7 @@ def read_category_counts(spark: SparkSession, out: str) -> DataFrame:
 def stream_review_words(stream: DataFrame, out: str, checkpoint: str) -> None:
     tokens = explode_words(stream, "review_content", [])
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint)
+    _run_figures(counts, out, ["word"], checkpoint)
 
 
 def read_review_words(spark: SparkSession, out: str) -> DataFrame:
@@ -126,7 +131,7 @@ def stream_price_kpis(stream: DataFrame, out: str, checkpoint: str) -> None:
         F.count(F.lit(1)).alias("priced_rows"), F.sum("p").alias("s"),
         F.sum("d").alias("ds"), F.count("d").alias("dn"),
     )
-    run_until_caught_up(state.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint)
+    _run_figures(state, out, [], checkpoint)
 
 
 def read_price_kpis(spark: SparkSession, out: str) -> DataFrame:
@@ -155,7 +160,7 @@ def stream_request_counts(stream: DataFrame, out: str, checkpoint: str, window:
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                 "endpoint", "requests")
     )
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint)
+    _run_figures(counts, out, ["window_start", "window_end", "endpoint"], checkpoint)
 
 
 def read_request_counts(spark: SparkSession, out: str) -> DataFrame:
