@@ -72,36 +72,3 @@ def listing_order():
 def assign_row_ids(raw: DataFrame, order: list[Column] | None = None, start: int = 1) -> DataFrame:
     """Dense ids from ``start`` in order of file_name, line_no, scraped_at, review_id (NULL first)."""
     return dense_ids(raw, order or listing_order(), start=start)
-
-
-def group_row_numbers(df: DataFrame, group: list[str], order: list[Column], rank_col: str = "rn",
-                      partitions: int | None = None) -> DataFrame:
-    """Row number (from 1) of each row within its group in ``order``, exact at any group size.
-
-    ``row_number()`` over a window puts each group in one task, which fails for a
-    group holding a large share of the data. Here rows are range-partitioned on
-    (group, order), so a large group is spread over many partitions; each row's
-    number is its position inside its partition's run of the group plus the group's
-    row count in earlier partitions. Rows tied on ``order`` are ordered by a hash of
-    all columns, so numbers do not depend on the input partitioning.
-    """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    cols = df.columns
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in cols]))
-    sort = [*[F.asc(g) for g in group], *order, F.asc("_tie")]
-    ranged = keyed.repartitionByRange(n, *sort).sortWithinPartitions(*sort).checkpoint(eager=True)
-    pid = F.spark_partition_id()
-    local = ranged.withColumn("_pid", pid).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    )
-    # One row per (partition, group) run: its first position and its length.
-    runs = local.groupBy("_pid", *group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_len"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_off", F.coalesce(F.sum("_len").over(before), F.lit(0)))
-    joined = local.join(runs.select("_pid", *group, "_first", "_off").withColumnsRenamed(
-        {g: f"_g_{g}" for g in group} | {"_pid": "_rpid"}),
-        [local["_pid"] == F.col("_rpid")] + [local[g].eqNullSafe(F.col(f"_g_{g}")) for g in group])
-    return joined.withColumn(rank_col, F.col("_off") + F.col("_pos") - F.col("_first") + F.lit(1)).select(
-        *cols, rank_col)
