@@ -3,12 +3,13 @@
 A page is read as parser events and cut into lines at its block elements. Lines with much
 text and few tags are content: their ratios are smoothed with a Gaussian and compared with a
 threshold. The element around the strongest run of such lines is the article, and all its
-lines count, short ones too, except those in menus, notices, forms and the like.
+lines count, short ones too, except those in menus, notices, controls and the like.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -18,15 +19,15 @@ from pyspark.sql import DataFrame
 from shelfscope.llm.documents import each, map_texts
 
 # Elements that never hold main text.
-SKIPPED = frozenset("head script style noscript template nav header footer aside form button select textarea dialog "
+SKIPPED = frozenset("head script style noscript template nav header footer aside button select textarea dialog "
                     "svg canvas iframe object video audio menu".split())
 # Elements that hold other blocks, in which an article can be.
-CONTAINERS = frozenset("html body main article section div table tbody tr td ul ol dl blockquote figure details".split())
+CONTAINERS = frozenset("html body main article section div table tbody tr td ul ol dl blockquote figure details form".split())
 # Further elements that begin a line of their own.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre th thead tfoot caption figcaption summary address hr title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-# Words in an element's class, id or role that mark it as something beside the article.
+# Words in an element's class, id or role that mark it as something beside the article, unless it holds the article.
 ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|popup|"
                    r"modal|nav|navigation|navbar|menu|breadcrumbs?|sidebar|side|widget|related|share|social|footer|"
                    r"comments?|replies|disqus|newsletter|subscribe|login|search|complementary|contentinfo)(?:$|[\s_-])",
@@ -52,6 +53,8 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, number, whether it is skipped
         self.articles: set[int] = set()
+        self.mains: set[int] = set()
+        self.marked: set[int] = set()  # as something beside the article
         self.count = 0
         self.lines: list[Line] = []
         self._break()
@@ -70,11 +73,14 @@ class PageLines(HTMLParser):
         elif skipped or tag in CONTAINERS:
             marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
             hidden = any(name == "hidden" for name, _ in attrs)
-            aside = tag not in ("html", "body", *ARTICLE) and bool(marks) and bool(ASIDE.search(marks))
             self.count += 1
-            self.open.append((tag, self.count, self.open[-1][2] or skipped or hidden or aside))
+            self.open.append((tag, self.count, self.open[-1][2] or skipped or hidden))
+            if marks and tag not in ("html", "body") and ASIDE.search(marks):
+                self.marked.add(self.count)
             if tag in ARTICLE:
                 self.articles.add(self.count)
+            if tag == "main":
+                self.mains.add(self.count)
             self._break()
         elif tag in BLOCKS:
             self._break()
@@ -94,6 +100,30 @@ class PageLines(HTMLParser):
         self.lines[-1].parts.append(data)
 
 
+def skip_asides(page: PageLines, texts: list[str]) -> None:
+    """Skip the lines of elements marked as something beside the article.
+
+    A mark like ``with-sidebar`` may stand on the article's own wrapper. So it doesn't count on an element that holds
+    a main element, or the first or the longest article; on a page without these, on one that holds half of the text.
+    Articles with a mark of their own are mostly comments, and only looked at if there are no others.
+    """
+    sizes: Counter[int] = Counter()
+    for line, text in zip(page.lines, texts):
+        if text and not line.skipped:
+            sizes.update(dict.fromkeys(line.path, len(text)))
+    articles = sorted(n for n in page.articles if sizes[n])
+    articles = [n for n in articles if n not in page.marked] or articles
+    if articles:
+        wanted = {articles[0], max(articles, key=sizes.get), *page.mains.intersection(articles)}
+        holders = {n for line in page.lines for at, last in enumerate(line.path) if last in wanted
+                   for n in line.path[:at]}
+    else:
+        holders = {n for n in page.marked if 2 * sizes[n] >= sizes[0]}
+    asides = page.marked - page.articles - holders
+    for line in page.lines:
+        line.skipped = line.skipped or not asides.isdisjoint(line.path)
+
+
 def content_runs(ratios: np.ndarray) -> tuple[np.ndarray, float]:
     """Numbers the runs of lines whose smoothed text-to-tag ratio reaches the threshold (0: none), and the threshold.
 
@@ -115,6 +145,8 @@ def extract_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     texts = [" ".join("".join(line.parts).split()) for line in page.lines]
+    if page.marked:
+        skip_asides(page, texts)
     rows = [i for i, text in enumerate(texts) if text and not page.lines[i].skipped]
     if not rows:
         return ""

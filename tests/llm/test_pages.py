@@ -66,6 +66,19 @@ def test_main_text_without_article_element():
     assert text.startswith("Head\nParagraph 0") and text.endswith("menus.\nEnd.") and "L1" not in text
 
 
+def test_main_text_in_marked_wrappers_and_forms():
+    story = "".join(f"<p>Paragraph {i} tells a story that is long enough to stand out.</p>" for i in range(4))
+    expected = "\n".join(f"Paragraph {i} tells a story that is long enough to stand out." for i in range(4))
+    side = "<div class=sidebar><p>Other stories that you may want to read as well.</p></div>"
+    controls = "<select><option>Day</option></select><textarea>Note</textarea><button>Send</button>"
+    replies = "<div id=comments>" + "<article class=comment><p>A reply that goes on for long.</p></article>" * 40 + "</div>"
+    for article in (f"<article>{story}</article>", f"<main>{story}</main>", f"<div>{story}</div>"):
+        for wrapper in ('form id="form1"', 'div class="layout with-sidebar"', 'div class="no-sidebar"'):
+            page = f"<body><{wrapper}>{article}{controls}{side}</{wrapper.split()[0]}></body>"
+            assert extract_text(page) == expected, page
+    assert extract_text(f"<div class=with-sidebar><article>{story}</article>{side}</div>{replies}") == expected
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<", "plain text", "<p>", "<script>x", "&#0;&bogus;&lt", "<div>" * 3_000 + "deep", "<p>a</p>" * 20_000]
     pages = spark.createDataFrame([(i, None, h, "x") for i, h in enumerate(odd)],
