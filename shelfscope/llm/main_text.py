@@ -2,8 +2,9 @@
 
 A page is read as parser events and cut into lines at its block elements. Lines with much
 text and few tags are content: their ratios are smoothed with a Gaussian and compared with a
-threshold. The element around the strongest run of such lines is the article, and all its
-lines count, short ones too, except those in menus, notices, controls and the like.
+threshold. The article or main element around the strongest run of such lines is the article;
+without one, it is the smallest element around all runs. All its lines count, short ones too,
+except those in menus, notices, controls and the like.
 """
 
 from __future__ import annotations
@@ -154,13 +155,15 @@ def extract_text(html: str | None) -> str:
     ratios = sizes / np.array([page.lines[i].tags for i in rows])
     runs, threshold = content_runs(ratios)
     # the strongest run lies in the article; smoothing may have drawn weaker lines beside it into the run
-    strongest = int(np.bincount(runs, sizes * (runs > 0)).argmax())
-    inside = runs == strongest
-    inside &= ratios >= min(threshold, ratios[inside].max())
-    paths = [page.lines[i].path for i, own in zip(rows, inside) if own]
-    main = [next((n for n in path if n in page.articles), None) for path in paths]
-    around = main[0] if main[0] is not None and len({*main}) == 1 else \
-        [n for n in paths[0] if all(n in path for path in paths)][-1]
+    strongest = runs == np.bincount(runs, sizes * (runs > 0)).argmax()
+    strongest &= ratios >= min(threshold, ratios[strongest].max())
+    paths = [page.lines[i].path for i in rows]
+    main = {next((n for n in paths[at] if n in page.articles), None) for at in np.nonzero(strongest)[0]}
+    if len(main) == 1 and None not in main:
+        around = main.pop()
+    else:  # short lines like a list or code may part the text into several runs
+        first, *others = (paths[at] for at in np.nonzero(strongest | (runs > 0) & (ratios >= threshold))[0])
+        around = max(set(first).intersection(*others))  # inner elements have higher numbers
     return "\n".join(texts[i] for i in rows if around in page.lines[i].path)
 
 

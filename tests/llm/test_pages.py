@@ -79,6 +79,17 @@ def test_main_text_in_marked_wrappers_and_forms():
     assert extract_text(f"<div class=with-sidebar><article>{story}</article>{side}</div>{replies}") == expected
 
 
+def test_main_text_in_parts_around_short_lines():
+    part = lambda name: [f"Part {name}{i} tells a story that is long enough to stand out from menus." for i in range(5)]
+    steps = [f"Step {i}" for i in range(14)]
+    block = lambda tag, lines: "".join(f"<{tag}>{line}</{tag}>" for line in lines)
+    links = "<div>" + "".join(f"<span><a href='{i}'>L{i}</a></span>" for i in range(30)) + "</div>"
+    for tag in ("section", "div"):
+        parts = [block("p", part("a")), f"<ul>{block('li', steps)}</ul>", block("p", part("b"))]
+        page = f"<body>{links}<div>{block(tag, parts)}</div>{links}</body>"
+        assert extract_text(page).split("\n") == [*part("a"), *steps, *part("b")]
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<", "plain text", "<p>", "<script>x", "&#0;&bogus;&lt", "<div>" * 3_000 + "deep", "<p>a</p>" * 20_000]
     pages = spark.createDataFrame([(i, None, h, "x") for i, h in enumerate(odd)],
