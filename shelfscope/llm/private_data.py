@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 
@@ -38,9 +39,28 @@ _EMAIL = re.compile(rf"(?<![{_LOCAL}]){_EMAIL_HERE.pattern}")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _NUMBER = re.compile(r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])")
 
+# Countries by the length of their account numbers, also those that use them without being in the registry.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FK FO FI GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern(length: int, countries: str) -> str:
+    groups, rest = divmod(length - 4, 4)
+    last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+
+# The number ends at its country's length, whatever follows.
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})"
+                   rf"(?:{'|'.join(starmap(_iban_pattern, IBAN_COUNTRIES.items()))})")
+
 # Words that make a number nearby more likely to be personal, by kind.
 CONTEXT = {
     "email": re.compile(r"\b(?:e-?mail|contact|write|mailto)\b", re.I),
@@ -65,6 +85,15 @@ def _emails(text: str) -> Iterator[re.Match]:
         at = found.end()
 
 
+def _ibans(text: str) -> Iterator[re.Match]:
+    at = 0
+    while found := _IBAN.search(text, at):
+        valid = mod97(found[0].replace(" ", ""))
+        if valid:
+            yield found
+        at = found.end() if valid else found.start() + 1  # a number may begin within what only looked like one
+
+
 def _digits(text: str) -> str:
     return "".join(filter(str.isdigit, text))
 
@@ -79,8 +108,7 @@ def _proposals(text: str) -> Iterator[tuple[str, re.Match]]:
                 and 12 <= len(digits := _digits(m[0])) <= 19 and luhn(digits))
     if "+" in text:
         yield from (("phone", m) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15)
-    yield from (("iban", m) for m in _IBAN.finditer(text)
-                if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod97(account))
+    yield from (("iban", m) for m in _ibans(text))
     yield from (("ssn", m) for m in _NUMBER.finditer(text))
 
 

@@ -172,6 +172,15 @@ def test_private_data_added_kinds_and_context():
     assert private_spans("a" * 300_000 + "@" + "1" * 300_000) == []
 
 
+def test_account_numbers_end_at_their_countrys_length():
+    # published example numbers, no real accounts, in texts made up for the test
+    for number in ("BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332",
+                   "PL61 1090 1014 0000 0712 1981 2874", "NO93 8601 1117 947", "DE89370400440532013000"):
+        for before, after in (("IBAN ", " BIC ABCDEFGH"), ("", " 12 EUR"), ("NO12 3456 7890 ", " A"), ("", "")):
+            text = before + number + after
+            assert [text[s.start : s.end] for s in private_spans(text) if s.kind == "iban"] == [number], text
+
+
 def test_masked_texts_hold_no_private_data(spark, folder):
     documents = read_table(spark, folder, "documents")
     masked = mask_private_data(documents)
