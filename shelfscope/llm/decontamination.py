@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,14 +109,26 @@ class PassageIndex:
         words, removed = plain_words(text), 0
         total = len(words)
         while spans := self.passages(words)[0]:
-            at = [m.span() for m in _WORD.finditer(text)]
-            for start, end in reversed(spans):
-                text = text[: at[start][0]] + text[at[end - 1][1] :]
-                removed += end - start
+            text, cut = cut_spans(text, spans)
+            removed += cut
             words = plain_words(text)  # what stood around a passage may now form another
         return text, removed / max(1, total)
 
 
+def cut_spans(text: str, spans: Iterable[Sequence[int]]) -> tuple[str, int]:
+    """The text without the words in [start, end) ranges, which may overlap, and how many words these were."""
+    merged: list[list[int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(end, merged[-1][1])
+        else:
+            merged.append([start, end])
+    at = [m.span() for m in _WORD.finditer(text)]
+    for start, end in reversed(merged):
+        text = text[: at[start][0]] + text[at[end - 1][1] :]
+    return text, sum(end - start for start, end in merged)
+
+
 def item_blocks(benchmark: DataFrame, id_column: str, text_column: str, most: int) -> Iterator[list[Item]]:
     """The items in blocks of at most ``most`` words (or one longer item), one block at a time."""
     block: list[Item] = []
@@ -176,19 +190,50 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, text_column: str
     """
     context = documents.sparkSession.sparkContext
     rows, text = numbered(documents, text_column)
-    order = rows.columns
-    for number, items in enumerate(item_blocks(benchmark, item_id, item_text, block_words)):
-        if number:
-            rows = stored(rows)
-        block = context.broadcast(items)
+    blocks = [context.broadcast(block) for block in item_blocks(benchmark, item_id, item_text, block_words)]
+    if len(blocks) > 1:
+        return _remove_in_rounds(rows, text, blocks, window, most_share).toDF(*documents.columns)
+
+    def start(block=blocks[0]):
+        index = PassageIndex(block.value, window)
+        return each(lambda text: index.cut(text) if text else (text, 0.0))
+
+    cut = map_column(rows, text, f"{text} string, share double", start)
+    return cut.where(F.col("share") <= most_share).select(*rows.columns).toDF(*documents.columns)
 
-        def start(block=block):
-            index = PassageIndex(block.value, window)
-            return each(lambda text: index.cut(text) if text else (text, 0.0))
 
-        cut = map_column(rows, text, f"{text} string, share double", start)
-        rows = cut.where(F.col("share") <= most_share).select(*order)
-    return rows.toDF(*documents.columns)
+def _remove_in_rounds(rows: DataFrame, text: str, blocks: list[Broadcast], window: int, most_share: float) -> DataFrame:
+    """``remove_passages`` over numbered rows with items in several blocks; the blocks don't affect the result.
+
+    Each round looks for the passages of all blocks before it cuts any. What stood around them
+    may form another passage of any block, so texts that were cut go through a further round.
+    """
+    order, clean = rows.columns, []
+    rows = rows.selectExpr("*", "cast(null AS long) AS total", "0L AS removed")
+    while True:
+        rows = rows.withColumn("spans", F.expr("cast(array() AS array<array<int>>)"))
+        for block in blocks:
+            def start(block=block):
+                index = PassageIndex(block.value, window)
+
+                def look(text):
+                    words = plain_words(text)
+                    return len(words), index.passages(words)[0]
+
+                return each(look)
+
+            found = map_texts(rows, rows.columns, [text], "n_words long, more array<array<int>>", start)
+            rows = stored(found.withColumns({"total": F.coalesce("total", "n_words"), "spans": F.concat("spans", "more")})
+                          .drop("n_words", "more"))  # so that a task holds one automaton at a time
+        clean.append(rows.where("size(spans) = 0").select(*order))
+        rows = rows.where("size(spans) > 0")
+        if rows.isEmpty():
+            return reduce(DataFrame.unionAll, clean)
+        keep = [c for c in rows.columns if c not in (text, "spans")]
+        rows = map_texts(rows, keep, [text, "spans"], f"{text} string, cut long",
+                         lambda: lambda pairs: (cut_spans(*pair) for pair in pairs)) \
+            .withColumn("removed", F.col("removed") + F.col("cut")).drop("cut") \
+            .where(F.col("removed") / F.col("total") <= most_share)
 
 
 # Words covered by ``spans``, counting those in several spans once.

@@ -103,6 +103,22 @@ def test_removed_passages_leave_none_behind(spark, folder):
     assert clean.count() >= before.where("n_hit <= n_words * 0.5").count()
 
 
+def test_removed_passages_do_not_depend_on_blocks(spark):
+    run = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    items = [(1, run("a", 40)), (2, run("b", 25)), (3, run("c", 12))]
+    half = run("c", 12).split()
+    rows = [(1, f"{run('a', 40)} {run('x', 35)} {run('b', 25)}"),  # 40 and 25 of 100 words
+            (2, f"{run('x', 50)} {' '.join(half[:6])} {run('b', 25)} {' '.join(half[6:])} end"),
+            (3, f"{run('x', 50)} {' '.join(half[:6])} {run('a', 12)} {' '.join(half[6:])} end"), (4, run("x", 9)), (5, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for order in (items, items[::-1]):
+        benchmark = spark.createDataFrame(order, "item_id long, text string").coalesce(1)
+        one, many = ({r.doc_id: r.text for r in remove_passages(documents, benchmark, block_words=n).collect()}
+                     for n in (10**6, 10))
+        assert one == many and {*many} == {2, 3, 4, 5}
+        assert " ".join(many[2].split()) == " ".join(many[3].split()) == f"{run('x', 50)} end"
+
+
 def test_odd_benchmark(spark):
     benchmark = spark.createDataFrame([(1, None), (2, ""), (None, "a a"), (3, "日本語 😀"), (3, "a a")],
                                       "item_id long, text string")
