@@ -9,7 +9,6 @@ the url decides.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -107,8 +106,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
         host, path = split_url(url)
         key = host_key(host)
         first, last = bisect_left(bounds, key), bisect_right(bounds, key)
-        # a host that fills several ranges is dealt over them
-        return host, path, key, first + crc32((url or "").encode()) % (last - first + 1)
+        return host, path, key, first, last - first + 1
 
     def place_rule(rule):
         host, slash, path = rule.partition("/")
@@ -116,7 +114,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
         return slash + path, key, list(range(bisect_left(bounds, key), bisect_right(bounds, key + _LAST) + 1))
 
     urls = map_texts(pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url")), ["id"], ["url"],
-                     "host string, path string, key string, bucket int", lambda: each(place_url))
+                     "host string, path string, key string, low int, width int", lambda: each(place_url))
+    # a host that fills several ranges is dealt over them, rows with equal urls too
+    urls = urls.withColumn("bucket", F.expr("cast(low + pmod(xxhash64(id, path), width) AS int)")).drop("low", "width")
     placed = map_texts(rules.where("rule is not null").select("rule", "verdict").distinct(), ["rule", "verdict"],
                        ["rule"], "path string, key string, buckets array<int>", lambda: each(place_rule))
     both = urls.unionByName(placed.withColumn("bucket", F.explode("buckets")).drop("buckets"), allowMissingColumns=True)

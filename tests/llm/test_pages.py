@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from shelfscope.llm import queries
 from shelfscope.llm.main_text import extract_pages, extract_text
 from shelfscope.llm.url_rules import judge_urls, split_url
@@ -36,6 +38,14 @@ def test_url_rules_equal_brute_force(spark):
         assert (r.rule, r.verdict) == tuple(brute_rule(urls[r.page_id], rules)), urls[r.page_id]
 
 
+def test_equal_urls_are_dealt_over_several_tasks(spark):
+    pages = spark.range(6_000).selectExpr("id AS page_id", "if(id % 3 = 0, null, concat('http://h', id, '.com/')) AS url")
+    rules = spark.createDataFrame([("com/", "block")], "rule string, verdict string")
+    found = judge_urls(pages, rules).withColumn("task", F.spark_partition_id()).where("host = ''")
+    sizes = [r["count"] for r in found.groupBy("task").count().collect()]
+    assert sum(sizes) == 2_000 and max(sizes) < 1_000
+
+
 def test_url_rules_on_whole_table_and_without_rows(spark, data_dir):
     found = queries.url_verdicts(spark, f"{data_dir}/sf0.01").collect()
     assert {r.verdict for r in found} == {"allow", "block"}
