@@ -23,7 +23,8 @@ from shelfscope.llm.documents import each, map_texts
 SKIPPED = frozenset("head script style noscript template nav header footer aside button select textarea dialog "
                     "svg canvas iframe object video audio menu".split())
 # Elements that hold other blocks, in which an article can be.
-CONTAINERS = frozenset("html body main article section div table tbody tr td ul ol dl blockquote figure details form".split())
+CONTAINERS = frozenset("html body main article section div table tbody tr td ul ol dl blockquote figure details "
+                       "form".split())
 # Further elements that begin a line of their own.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre th thead tfoot caption figcaption summary address hr title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
