@@ -1,4 +1,4 @@
-"""The operators over the tables ``documents``, ``pages`` and ``benchmark`` of a folder."""
+"""The operators over the tables ``documents``, ``pages``, ``benchmark`` and ``embeddings`` of a folder."""
 
 from __future__ import annotations
 
@@ -10,10 +10,13 @@ from shelfscope.llm.language_id import learn_languages, predict_languages
 from shelfscope.llm.license_scan import scan_licenses
 from shelfscope.llm.main_text import extract_pages
 from shelfscope.llm.near_duplicates import near_duplicate_groups
+from shelfscope.llm.packing import pack_documents
+from shelfscope.llm.phrases import mine_phrases
 from shelfscope.llm.private_data import find_private_data
 from shelfscope.llm.token_codec import encode_texts
 from shelfscope.llm.token_counts import count_tokens
 from shelfscope.llm.url_rules import judge_urls
+from shelfscope.llm.whitening import whiten_embeddings
 from shelfscope.sources.tables import read_table
 
 URL_RULES = [
@@ -91,3 +94,18 @@ def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
                           for kind in BASE_KINDS],
                         F.sha2(joined(of_kind(*BASE_KINDS)).cast("binary"), 256).alias("base_sha256"),
                         joined(F.col("found")).alias("spans"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words stand together far more often than by chance."""
+    return mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 2,048 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first whitened coordinates of every embedding."""
+    return whiten_embeddings(read_table(spark, tables_dir, "embeddings"))
