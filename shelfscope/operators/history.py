@@ -69,3 +69,31 @@ def product_price_history(raw: DataFrame) -> DataFrame:
     return begun.join(later, ["product_id", "day"]).select(
         "product_id", "valid_from", F.coalesce(F.lead("valid_from").over(within), "later").alias("valid_to"),
         "discounted_price")
+
+
+def price_at_sale(sales: DataFrame, raw: DataFrame) -> DataFrame:
+    """For every sale the listed price that held at that moment, and since when (``listed_since``).
+
+    Both are NULL for sales without a product code and for those before the product's first
+    price. Sales and price changes meet day by day, so that a product with a large share of all
+    sales is spread over many tasks; one row for each product and day carries the price over.
+    """
+    periods = product_price_history(raw).select(
+        "product_id", utc_day("valid_from").alias("day"), F.col("valid_from").alias("at"),
+        F.struct("discounted_price", "valid_from").alias("listed"))
+    sold = sales.select("product_id", utc_day("sold_at").alias("day"), F.col("sold_at").alias("at"),
+                        F.struct("sale_id", "sold_at", "unit_price").alias("sale"))
+    known = F.col("product_id").isNotNull()
+    events = sold.where(known).unionByName(periods, allowMissingColumns=True)
+    overnight = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = events.groupBy("product_id", "day").agg(F.max_by("listed", F.when(F.col("listed").isNotNull(), F.col("at")))
+                                                      .alias("closing")) \
+        .select("product_id", "day", F.last("closing", ignorenulls=True).over(overnight).alias("opening"))
+    # At one moment, the new price comes before the sale.
+    so_far = Window.partitionBy("product_id", "day").orderBy("at", F.col("sale").isNotNull()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    priced = events.join(opening, ["product_id", "day"]) \
+        .withColumn("listed", F.coalesce(F.last("listed", ignorenulls=True).over(so_far), "opening"))
+    return priced.where(F.col("sale").isNotNull()).unionByName(sold.where(~known), allowMissingColumns=True).select(
+        "sale.sale_id", "sale.sold_at", "product_id", "sale.unit_price",
+        F.col("listed.discounted_price").alias("listed_price"), F.col("listed.valid_from").alias("listed_since"))

@@ -311,10 +311,12 @@ def product_rollup(df: DataFrame) -> DataFrame:
 def approx_distinct_products_per_category(df: DataFrame, log_size: int = 14) -> DataFrame:
     """Distinct product codes per category by theta sketches of 2 ** ``log_size`` entries, in one pass.
 
-    Counts below the number of entries are exact; larger ones are off by about 1 %.
+    Counts below the number of entries are exact; larger ones are off by about 1 %, but never above the
+    number of rows. The sketch skips empty texts, so every code gets a letter before it.
     """
-    products = F.expr(f"theta_sketch_estimate(theta_sketch_agg(product_id, {log_size}))")
-    return df.groupBy("category").agg(F.count(F.lit(1)).alias("rows"), products.alias("products"))
+    products = F.expr(f"theta_sketch_estimate(theta_sketch_agg('p' || product_id, {log_size}))")
+    return df.groupBy("category").agg(F.count(F.lit(1)).alias("rows"), products.alias("products")) \
+        .withColumn("products", F.least("products", "rows"))
 
 
 def duplicate_catalog_listings(df: DataFrame) -> DataFrame:

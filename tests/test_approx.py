@@ -54,6 +54,14 @@ def test_approx_distinct_products(cat):
             assert abs(r.products - d) <= 0.05 * d
 
 
+def test_approx_distinct_products_never_exceed_rows(spark):
+    codes = spark.range(201_000).selectExpr("'a' AS category", "'B' || id AS product_id")
+    few = spark.createDataFrame([("b", ""), ("b", "x"), ("b", "y"), ("b", None), ("b", "x")], "category string, product_id string")
+    found = {r.category: (r.rows, r.products) for r in
+             metrics.approx_distinct_products_per_category(codes.unionByName(few)).collect()}
+    assert found["a"][0] == 201_000 and 198_000 < found["a"][1] <= 201_000 and found["b"] == (5, 3)
+
+
 def test_approx_review_words_bound(cat, spark):
     tokens = text.review_tokens(cat)
     exact = {r.word: r["count"] for r in text.count_words(tokens).collect()}
