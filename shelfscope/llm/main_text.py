@@ -34,7 +34,8 @@ ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|
                    r"modal|nav|navigation|navbar|menu|breadcrumbs?|sidebar|side|widget|related|share|social|footer|"
                    r"comments?|replies|disqus|newsletter|subscribe|login|search|complementary|contentinfo)(?:$|[\s_-])",
                    re.I)
-# A title inside the article is part of it; the page's own header isn't.
+# Where a name in capitals and small letters, like ``commentList``, has its next word.
+CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 ARTICLE = frozenset(("article", "main"))
 
 SMOOTHING = 2.0  # standard deviation of the Gaussian, in lines
@@ -66,18 +67,23 @@ class PageLines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.lines[-1].tags += 1
-        skipped = tag in SKIPPED
+        # an article's own header holds its title
+        skipped = tag in SKIPPED and not (tag == "header" and any(name in ARTICLE for name, _, _ in self.open))
         if tag in VOID:
             if tag == "br":
                 self.lines[-1].parts.append(" ")
             elif tag == "hr":
                 self._break()
-        elif skipped or tag in CONTAINERS:
-            marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-            hidden = any(name == "hidden" for name, _ in attrs)
+            return
+        if self.open[-1][0] in ("p", tag) and tag in BLOCKS and self.open[-1][0] in BLOCKS:
+            self.open.pop()  # a paragraph or list item needs no end tag
+        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        hidden = any(name == "hidden" for name, _ in attrs)
+        aside = tag == "form" or tag not in ("html", "body") and ASIDE.search(CAPITAL.sub("-", marks)) is not None
+        if skipped or tag in CONTAINERS or tag == "header" or tag in BLOCKS and (aside or hidden):
             self.count += 1
             self.open.append((tag, self.count, self.open[-1][2] or skipped or hidden))
-            if marks and tag not in ("html", "body") and ASIDE.search(marks):
+            if aside:
                 self.marked.add(self.count)
             if tag in ARTICLE:
                 self.articles.add(self.count)
@@ -96,6 +102,8 @@ class PageLines(HTMLParser):
                     self._break()
                     return
         elif tag in BLOCKS:
+            if self.open[-1][0] == tag:
+                self.open.pop()
             self._break()
 
     def handle_data(self, data: str) -> None:
@@ -169,7 +177,7 @@ def extract_text(html: str | None) -> str:
 
 
 def extract_pages(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_column: str = "html") -> DataFrame:
-    """``text`` (empty if there is none) and ``n_chars`` of every page, beside the ``keep`` columns."""
+    """``text`` (empty if there is none, as for null or empty html) and ``n_chars`` of every page, beside the ``keep`` columns."""
     def extract(html):
         text = extract_text(html)
         return text, len(text)

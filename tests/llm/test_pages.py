@@ -89,6 +89,20 @@ def test_main_text_in_marked_wrappers_and_forms():
     assert extract_text(f"<div class=with-sidebar><article>{story}</article>{side}</div>{replies}") == expected
 
 
+def test_main_text_without_forms_and_marked_blocks():
+    story = [f"Paragraph {i} tells a story that is long enough to stand out." for i in range(4)]
+    first, *rest = (f"<p>{line}</p>" for line in story)
+    form = "<form><label>Mail</label><p>Sign up here, and we will send you a story like this every day.</p><input></form>"
+    for extra in (form, "<p class=advert>Buy a lamp.</p>", "<p class='top notice'>We have moved.</p>", "<p hidden>Draft.</p>",
+                  "<p class=advert>Buy a lamp.", "<div class=commentList><p>I liked it very much indeed.</p></div>",
+                  "<ul><li class=promo><p>Buy.</p>Now.</li></ul>"):
+        assert extract_text(f"<body><article>{first}{extra}{''.join(rest)}</article></body>").split("\n") == story, extra
+    page = f"<header><h1>Shop</h1></header><article><header><h1>Title</h1></header>{first}{''.join(rest)}</article>"
+    assert extract_text(f"<body>{page}</body>").split("\n") == ["Title", *story]
+    items = "<ul><li class=promo>Buy.<li>One<li>Two</ul>"
+    assert extract_text(f"<article>{''.join((first, *rest))}{items}</article>").split("\n") == [*story, "One", "Two"]
+
+
 def test_main_text_in_parts_around_short_lines():
     part = lambda name: [f"Part {name}{i} tells a story that is long enough to stand out from menus." for i in range(5)]
     steps = [f"Step {i}" for i in range(14)]
