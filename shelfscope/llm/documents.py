@@ -36,17 +36,19 @@ def map_texts(rows: DataFrame, keep: Sequence[str], texts: Sequence[str], output
     a list of tuples. Other columns of ``rows`` are never read, so their names don't matter.
     """
     source = rows.select(*[F.col(f"`{c}`").alias(f"keep{i}") for i, c in enumerate(keep)],
-                         *[F.col(f"`{c}`").alias(f"text{i}") for i, c in enumerate(texts)])
+                         *[F.col(f"`{c}`").alias(f"text{i}") for i, c in enumerate(texts) if c not in keep])
     kept, made = len(keep), T.StructType.fromDDL(outputs)
     schema = T.StructType([T.StructField(name, rows.schema[name].dataType) for name in keep] + made.fields)
     names = schema.names
+    sent = [*keep, *(c for c in texts if c not in keep)]  # a text that is kept is sent once
+    places = [sent.index(c) for c in texts]
     types = [to_arrow_type(field.dataType) for field in made.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for part in slices(batch, kept):
-                columns = [part.column(kept + i).to_pylist() for i in range(len(texts))]
+            for part in slices(batch, places[0]):
+                columns = [part.column(i).to_pylist() for i in places]
                 found = list(work(columns[0] if len(columns) == 1 else list(zip(*columns))))
                 values = zip(*found) if found else [()] * len(types)
                 yield pa.RecordBatch.from_arrays(

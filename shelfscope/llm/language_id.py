@@ -196,7 +196,7 @@ class Recogniser:
         return [self._best(words) for words in split]
 
     def _best(self, words: list[str]) -> tuple[str, float]:
-        if not words:
+        if not any(char.isalpha() for word in words for char in word):  # numerals such as ½ are no letters
             return UNDETERMINED, 0.0
         total = self.scores[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))].sum(axis=0)
         best = int(total.argmax())

@@ -119,10 +119,17 @@ def code_points(words: list[str], length: int) -> np.ndarray:
     return characters.reshape(len(words), length).astype(np.uint64)
 
 
-def by_length(words: list[str], cells: int = 400_000) -> list[list[str]]:
-    """Group words of equal length, at most ``cells`` characters (or one longer word) in a group."""
+def by_length(words: list[str], cells: int = 400_000, similar: bool = False) -> list[list[str]]:
+    """Group words of equal length, at most ``cells`` characters (or one longer word) in a group.
+
+    With ``similar``, words of over 32 characters share a group if their lengths differ by an eighth at most.
+    """
     groups: dict[int, list[str]] = {}
     for word in words:
-        groups.setdefault(len(word), []).append(word)
+        length = len(word)
+        if similar and length > 32:
+            step = 1 << (length.bit_length() - 4)
+            length = -(-length // step) * step
+        groups.setdefault(length, []).append(word)
     return [group[i : i + max(1, cells // max(1, length))] for length, group in groups.items()
             for i in range(0, len(group), max(1, cells // max(1, length)))]

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from shelfscope.llm.documents import each, map_texts
 from shelfscope.llm.pieces import SPACE, Pieces, PieceTable, by_length, code_points, read_pieces, spaced_words
 
-# Words whose tokens a Python worker remembers; then it starts anew.
+# Words whose tokens a Python worker remembers; then it starts anew. Longer ones are split each time.
 REMEMBERED_WORDS = 400_000
+REMEMBERED_LENGTH = 40
 
 
 class Codec:
@@ -31,9 +32,10 @@ class Codec:
         self.known: dict[str, bytes] = {}
 
     def _split(self, words: list[str]) -> list[bytes]:
-        """Ids (as int32 bytes) of words of equal length, which advance together character by character."""
+        """Ids (as int32 bytes) of words of similar length, which advance together character by character."""
         texts = [SPACE + word.replace(" ", SPACE) for word in words]
-        codes = code_points(texts, len(texts[0]))
+        lengths = np.array([*map(len, texts)])
+        codes = code_points([text.ljust(lengths.max(), "\0") for text in texts], lengths.max())
         count, length = codes.shape
         found = self.table.find(codes)
         single = found.setdefault(1, np.full(codes.shape, -1, np.int32))
@@ -51,7 +53,7 @@ class Codec:
                     better = score > best[end]
                     best[end][better] = score[better]
                     last[end][better] = ids[better]
-        at, rows = np.full(count, length), np.arange(count)
+        at, rows = lengths, np.arange(count)  # each word ends at its own length
         steps = []
         while at.any():
             ids = np.where(at > 0, last[at, rows], -1)
@@ -78,10 +80,15 @@ class Codec:
         split = [spaced_words(text) if text else [] for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        for group in by_length([*{*chain.from_iterable(split)}.difference(self.known)]):
+        new = {*chain.from_iterable(split)}.difference(self.known)
+        for group in by_length([*new], similar=True):
             self.known.update(zip(group, self._split(group)))
-        return [None if text is None else np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
-                for text, words in zip(texts, split)]
+        found = [None if text is None else np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+                 for text, words in zip(texts, split)]
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH:
+                del self.known[word]
+        return found
 
     def decode(self, tokens: Sequence[int] | None) -> str | None:
         """The text of token ids: bytes that aren't UTF-8 become replacement characters."""

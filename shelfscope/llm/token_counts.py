@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from shelfscope.llm.documents import each, map_texts
 from shelfscope.llm.pieces import SPACE, Pieces, read_pieces, spaced_words
 
-# Words whose counts a Python worker remembers; then it starts anew.
+# Words whose counts a Python worker remembers; then it starts anew. Longer ones are counted each time.
 REMEMBERED_WORDS = 600_000
+REMEMBERED_LENGTH = 40
 
 
 class TokenCounter(dict):
@@ -48,7 +49,8 @@ class TokenCounter(dict):
                 counts.append(count)
                 best = -inf
         self._add_unknown(text[len(scores) - 1 :], scores, counts)
-        self[word] = counts[-1]
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = counts[-1]
         return counts[-1]
 
     def _add_unknown(self, characters: str, scores: list[float], counts: list[int]) -> None:

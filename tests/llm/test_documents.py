@@ -291,6 +291,8 @@ def test_language_of_odd_rows(spark, folder):
     assert len(rows) == len(ODD_TEXTS) and {found[i] for i in (0, 1, 2, 3, 12)} == {"und"} and found[5] != "und"
     kept = keep_recognised(odd_documents(spark), model)
     assert kept.columns == odd_documents(spark).columns and kept.count() == len(ODD_TEXTS) - 5
+    numerals = spark.createDataFrame([(1, "½ ① Ⅳ 12"), (2, "½ a")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in predict_languages(numerals, model).orderBy("doc_id").collect()] == [True, False]
     nothing = learn_languages(odd_documents(spark).where("false"))
     assert {r.lang_pred for r in predict_languages(odd_documents(spark), nothing).collect()} == {"und"}
 
