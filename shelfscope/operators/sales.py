@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.requests import utc_day
+from shelfscope.session import checkpoint_root
 
 # The forecast's candidates for how fast old weeks lose weight: after so many weeks, half is left.
 HALF_LIVES = (1.0, 2.0, 4.0, 8.0, 16.0, 64.0)
@@ -15,6 +16,16 @@ HALF_LIVES = (1.0, 2.0, 4.0, 8.0, 16.0, 64.0)
 ITEMS = {"category": "category", "product": "product_id"}
 
 
+def units() -> Column:
+    """Units sold: a missing quantity counts as 0, returns are subtracted."""
+    return F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint")
+
+
+def revenue() -> Column:
+    """Exact revenue of the rows with both quantity and price, 0 without any."""
+    return F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0)).cast("double")
+
+
 def monthly_sales(sales: DataFrame) -> DataFrame:
     """Sales, units and revenue of every UTC calendar month and category, with the revenue of the month before.
 
@@ -23,9 +34,7 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
     """
     months = sales.groupBy(F.trunc(utc_day("sold_at"), "month").alias("month"),
                            F.coalesce("category", F.lit("")).alias("category")).agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0)).cast("double").alias("revenue"))
+        F.count(F.lit(1)).alias("sales"), units().alias("units"), revenue().alias("revenue"))
     earlier = Window.partitionBy("category").orderBy("month")  # one row for each month
     follows = F.lag("month").over(earlier) == F.add_months("month", -1)
     return months.withColumn("previous_revenue", F.when(follows, F.lag("revenue").over(earlier)))
@@ -81,8 +90,9 @@ def forecast_sales(sales: DataFrame, by: str = "category", days: int = 28) -> Da
     chosen by the error on the days before those forecast, so the test (kind ``backtest``)
     learns nothing from its own days.
     """
+    checkpoint_root(sales.sparkSession)
     demand = sales.groupBy(F.coalesce(ITEMS[by], F.lit("")).alias("item"), utc_day("sold_at").alias("day")) \
-        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"))
+        .agg(units().alias("quantity")).checkpoint()
     first, last = demand.agg(F.min("day"), F.max("day")).first()
     first, last = first or date(1970, 1, 1), last or date(1970, 1, 1)
     tested = last - timedelta(days)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfscope.operators import metrics, panels, text
@@ -40,16 +42,18 @@ def dashboard_snapshot(df: DataFrame, out: str, category: str | None = None, min
 
     All panels are derived from the one ``df`` object, whose file listing Spark
     takes once when the DataFrame is created, so every panel reads the same
-    catalog files (one version) even if new files land meanwhile. Each panel
-    scans only the columns it needs; nothing is cached, so the job does not hold
-    the catalog in executor memory.
+    catalog files (one version) even if new files land meanwhile. Panels are written
+    side by side, each from the columns it needs, and counted while they are written.
     """
     spark = df.sparkSession
-    base = df.select(*PANEL_COLUMNS)
-    counts = []
-    for name, panel in dashboard_panels(base, category, min_price, max_price, min_rating, revenue_top, boxes,
-                                        words).items():
-        path = f"{out.rstrip('/')}/{name}"
-        write_result_json(panel, path)
-        counts.append((name, spark.read.json(path).count()))
-    return spark.createDataFrame(counts, "panel string, rows bigint").select("panel", F.col("rows"))
+    datasets = dashboard_panels(df.select(*PANEL_COLUMNS), category, min_price, max_price, min_rating, revenue_top, boxes,
+                               words)
+
+    def write(name: str) -> tuple[str, int]:
+        counted = Observation()
+        write_result_json(datasets[name].observe(counted, F.count(F.lit(1)).alias("rows")), f"{out.rstrip('/')}/{name}")
+        return name, counted.get["rows"]
+
+    with ThreadPoolExecutor(len(datasets)) as threads:
+        counts = list(threads.map(write, datasets))
+    return spark.createDataFrame(counts, "panel string, rows bigint")

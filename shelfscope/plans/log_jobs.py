@@ -1,13 +1,23 @@
-"""Jobs that follow the request log through time (``api_requests``)."""
+"""Jobs on how clients use the query API (``api_requests``): repeated questions, page runs and dead searches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import result_cache
-from shelfscope.sources.tables import read_requests
+from shelfscope.operators import page_runs, result_cache, suggestions
+from shelfscope.sources.tables import read_catalog, read_requests
 
 
 def replay_result_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which logged requests a result stored for 120 seconds would have answered."""
     return result_cache.replay_result_cache(read_requests(spark, tables_dir))
+
+
+def dashboard_page_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests of each client in runs without a pause, and how many of them ask the same again."""
+    return page_runs.dashboard_page_runs(read_requests(spark, tables_dir))
+
+
+def suggest_search_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every logged category search that reaches no product, the nearest category name or word that does."""
+    return suggestions.suggest_search_texts(read_requests(spark, tables_dir), read_catalog(spark, tables_dir))

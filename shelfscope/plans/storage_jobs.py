@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import cleaning, requests
 from shelfscope.operators.search import product_details
-from shelfscope.plans import dashboard, migration, quarantine
+from shelfscope.plans import dashboard, migration, quarantine, refresh
 from shelfscope.schema import CATALOG_COLUMNS
 from shelfscope.session import scratch_dir
 from shelfscope.sources import files
@@ -39,6 +39,13 @@ def upsert_catalog_by_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     return migration.upsert_catalog_by_review(read_listing_raw(spark, tables_dir), loc)
 
 
+def nightly_catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the catalog, then run the scheduled refresh with the raw drops; one row per figure of its report."""
+    loc = scratch_dir(spark, "catalog")
+    migration.catalog_table(read_catalog(spark, tables_dir), loc)
+    return refresh.refresh_catalog(read_listing_raw(spark, tables_dir), loc, scratch_dir(spark, "refresh"))
+
+
 def write_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the catalog as CSV and read it back as text."""
     path = scratch_dir(spark, "catalog-csv")

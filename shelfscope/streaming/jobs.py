@@ -18,6 +18,7 @@ from shelfscope.functions.rounding import mean_half_up_2, round2_double
 from shelfscope.functions.text import explode_words
 from shelfscope.operators.cleaning import migrate_listing
 from shelfscope.operators.ids import ids_in_place
+from shelfscope.operators.page_runs import PAUSE_SECONDS, asked_question
 from shelfscope.plans.migration import KEY, for_storage, merge_reviews
 from shelfscope.schema import CATALOG_SCHEMA, LISTING_RAW_SCHEMA, REQUEST_SCHEMA
 from shelfscope.sources import store
@@ -170,6 +171,32 @@ def read_request_counts(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(read_batches(spark, out, schema), ["window_start", "window_end", "endpoint"], ["requests"])
 
 
+# ---------------------------------------------------------------- page runs
+_PAGE_RUNS = "client string, started_at timestamp, ended_at timestamp, requests bigint, repeated bigint"
+
+
+def stream_page_runs(stream: DataFrame, out: str, checkpoint: str, pause_seconds: int = PAUSE_SECONDS) -> None:
+    """Page runs over the request log as it lands; each micro-batch writes all of them anew.
+
+    A request may come late by any time and join two runs into one, so all runs stay in the state store.
+    """
+    # Sessions that only touch are one to Spark, but a request after the full pause begins a new run.
+    pause = f"{pause_seconds * 1_000_000 - 1} microseconds"
+    runs = stream.groupBy("client", F.session_window("requested_at", pause)).agg(
+        F.min("requested_at").alias("started_at"), F.max("requested_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("requests"), F.size(F.collect_set(asked_question())).alias("questions"))
+    rows = runs.select("client", "started_at", "ended_at", "requests",
+                       (F.col("requests") - F.col("questions")).alias("repeated"))
+    run_until_caught_up(rows.writeStream.outputMode("complete").foreachBatch(batch_writer(out)), checkpoint)
+
+
+def read_page_runs(spark: SparkSession, out: str) -> DataFrame:
+    """The runs as of the newest micro-batch."""
+    batches = read_batches(spark, out, T.StructType.fromDDL(_PAGE_RUNS))
+    newest = batches.agg(F.max("batch_id").alias("batch_id"))
+    return batches.join(F.broadcast(newest), "batch_id").drop("batch_id")
+
+
 # ------------------------------------------------------------------- upsert
 CAPTURE_SCHEMA = T.StructType([
     T.StructField("product_id", T.StringType()), T.StructField("review_id", T.StringType()),
