@@ -24,8 +24,27 @@ TEMPLATES = {
         Licensed under the Apache License, Version 2.0<<beginOptional>> (the "License"); you may not use this
         file except in compliance with the License<<endOptional>>""",
     "mit-notice": """
-        <<beginOptional>>This <<var>> is <<endOptional>><<beginOptional>>released<<endOptional>>
-        <<beginOptional>>licensed<<endOptional>> under the <<beginOptional>>terms of the <<endOptional>>MIT License""",
+        licensed under the <<beginOptional>>terms of the <<endOptional>>MIT License""",
+    "mit-release": """
+        released under the <<beginOptional>>terms of the <<endOptional>>MIT License""",
+    "lgpl-notice": """
+        under the terms of the GNU <<beginOptional>>Lesser<<endOptional>> <<beginOptional>>Library<<endOptional>>
+        General Public License as published by the Free Software Foundation; either version <<var>> of the License""",
+    "agpl-notice": """
+        under the terms of the GNU Affero General Public License as published by the Free Software Foundation,
+        <<beginOptional>>either <<endOptional>>version 3""",
+    "mpl-notice": """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.""",
+    "bsd-text": """
+        Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met""",
+    "unlicense-text": """
+        This is free and unencumbered software released into the public domain.""",
+    "cc0-notice": """
+        To the extent possible under law, <<var>> has waived all copyright and related or neighboring rights to""",
+    "cc-by-sa-notice": """
+        licensed under <<beginOptional>>a <<endOptional>><<beginOptional>>the <<endOptional>>Creative Commons
+        Attribution-ShareAlike <<var>> License""",
     "cc-by-nc-notice": """
         Licensed under <<beginOptional>>a <<endOptional>><<beginOptional>>the <<endOptional>>CC BY-NC
         <<beginOptional>>International<<endOptional>> <<beginOptional>>4.0<<endOptional>>""",

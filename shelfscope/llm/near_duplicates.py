@@ -24,6 +24,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 # With four segments for each bit that may differ, a chain's share stays below one bit for three segments.
 _SEGMENTS_PER_BIT, _EQUAL = 4, 3
+_COMMON_FINGERPRINTS = 1_000
 
 _hash = partial(xxh64_intdigest, seed=42)
 
@@ -139,12 +140,16 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     are linked like others. Rows without an id take part but name no group.
     """
     rows = stored(fingerprint_texts(documents, id_column, text_column, shingle_words))
-    distinct = rows.groupBy("fingerprint").agg(F.min(id_column).alias("least"))
+    distinct = rows.groupBy("fingerprint").agg(F.min(id_column).alias("least"), F.count("*").alias("texts"))
     roots = smallest_reachable(link_fingerprints(distinct, max_bits))
     grouped = distinct.join(roots, distinct.fingerprint == roots.node, "left") \
-        .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+        .select("fingerprint", "least", "texts", F.coalesce("root", "fingerprint").alias("root"))
     named = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rows.join(grouped.join(named, "root").select("fingerprint", "component_id"), "fingerprint") \
+    found = stored(grouped.join(named, "root").select("fingerprint", "component_id", "texts"))
+    # At most so many fingerprints are this common. Their texts stay where they are, and the others' are spread evenly.
+    common = F.broadcast(found.where(F.col("texts") * _COMMON_FINGERPRINTS >= rows.count()))
+    return rows.join(common, "fingerprint") \
+        .unionByName(rows.join(common, "fingerprint", "left_anti").join(found, "fingerprint")) \
         .select(id_column, "fingerprint", "component_id")
 
 

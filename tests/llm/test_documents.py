@@ -297,6 +297,17 @@ def test_language_of_odd_rows(spark, folder):
     assert {r.lang_pred for r in predict_languages(odd_documents(spark), nothing).collect()} == {"und"}
 
 
+def test_licence_notices_need_their_mandatory_words(spark):
+    texts = {"Do not release it under the MIT License.": "mit", "Released under the terms of the MIT License": "mit,mit-release",
+             "It is licensed under the MIT license": "mit,mit-notice",
+             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+             "either version 2.1 of the License": "lgpl-notice",
+             "To the extent possible under law, Ann Example has waived all copyright and related or neighboring rights to "
+             "this": "cc0-notice"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in scan_licenses(rows).orderBy("doc_id").collect()] == [*texts.values()]
+
+
 def test_licences_and_private_data_of_odd_rows(spark):
     for scan in (scan_licenses, find_private_data):
         assert scan(odd_documents(spark)).count() == len(ODD_TEXTS)
