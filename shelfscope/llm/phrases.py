@@ -6,9 +6,9 @@ phrase meet in one group. There a multikey quicksort parts the pointers into sma
 and larger by one word at a time; the size of an equal part is the count of a phrase, and a
 part that is too small to hold a frequent phrase is given up at once.
 
-Two small tables steer the routing and never the result: a bit table of frequent words, at
-which suffixes of other words end, and the leading words so common that suffixes with them
-are routed by one word more.
+Three tables of bounded size steer this and never change the result: the most frequent words,
+which travel as numbers; a bit table of all frequent words, as suffixes end where another word
+stands; and the leading words so common that suffixes with them are routed by one word more.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
+from zstandard import compress, decompress
 
 from shelfscope.llm.documents import slices, stored
 
@@ -28,12 +29,13 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2_000
 # Suffixes that one group holds, about; its task needs some 100 bytes for each.
-GROUP_SUFFIXES = 1 << 20
+GROUP_SUFFIXES = 1 << 21
 
 # Leading words are called common at the earliest when they start this share of all suffixes,
 # which bounds their number.
 _COMMON_SHARE = 20_000
 _SLOTS = 1 << 24
+_NUMBERED = 1 << 18
 _SLICE_BYTES = 8_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.uint8)
@@ -118,7 +120,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[
             start, hashes = start[common[which]], hashes[common[which]]
 
 
-def _route(batches: Iterator[pa.RecordBatch], max_words: int, groups: int, frequent: np.ndarray,
+def _route(batches: Iterator[pa.RecordBatch], max_words: int, groups: int, numbered: pa.Array, frequent: np.ndarray,
            common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The suffixes of frequent words by the group they go to, equal ones of a slice as one with its count.
 
@@ -128,6 +130,8 @@ def _route(batches: Iterator[pa.RecordBatch], max_words: int, groups: int, frequ
     for lang, found in _read(batches):
         slot = found.hashes & np.uint64(_SLOTS - 1)
         found.keep(frequent[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) > 0)
+        numbers = pc.fill_null(pc.index_in(found.words, value_set=numbered), -1).to_numpy(zero_copy_only=False)
+        numbers = np.concatenate([[0], np.where(numbers < 0, len(numbered) + np.arange(len(numbers)), numbers) + 1])
         rows = found.suffixes(max_words)
         rows = rows[:, rows[1] > 0]
         hashes = np.concatenate([np.zeros(1, np.uint64), found.hashes])
@@ -146,12 +150,13 @@ def _route(batches: Iterator[pa.RecordBatch], max_words: int, groups: int, frequ
         group = np.concatenate([own for _, own in parts])
         if not len(group):
             continue
-        whole = hashes[rows[0]]
-        for column in rows[1:]:
+        # One sort puts groups together, within them equal leading words, which then pack well, and equal suffixes.
+        key, whole = group, np.zeros(len(group), np.uint64)
+        for column, bits in zip(rows, [14, 14, *[0] * (max_words - 3), 64 - 28 - int(groups * max_words).bit_length()]):
             whole = _append(whole, hashes[column])
-        # One sort puts groups together, and equal suffixes within them.
-        bits = np.uint64(int(groups * max_words).bit_length())
-        order = np.argsort((group << (np.uint64(64) - bits)) | (whole >> bits))
+            if bits:
+                key = (key << np.uint64(bits)) | (whole >> np.uint64(64 - bits))
+        order = np.argsort(key)
         rows, group = rows[:, order], group[order]
         fresh = np.concatenate([[True], (rows[:, 1:] != rows[:, :-1]).any(axis=0) | (group[1:] != group[:-1])])
         at = np.nonzero(fresh)[0]
@@ -160,24 +165,25 @@ def _route(batches: Iterator[pa.RecordBatch], max_words: int, groups: int, frequ
         starts = np.nonzero(np.concatenate([[True], group[1:] != group[:-1]]))[0]
         out = []
         for start, end in zip(starts, np.append(starts[1:], len(group))):
-            used, codes = np.unique(rows[:, start:end], return_inverse=True)
-            used = used[used > 0]
-            codes = codes.reshape(max_words, -1) + (codes.max() + 1 == len(used))
-            out.append((int(group[start]), " ".join(found.words.take(pa.array(used - 1)).to_pylist()),
-                        _planes(codes), _planes(counts[start:end])))
+            codes = numbers[rows[:, start:end]]
+            spelled = codes > len(numbered)  # other words are sent along
+            used, codes[spelled] = np.unique(codes[spelled], return_inverse=True)
+            codes[spelled] += len(numbered) + 1
+            words = " ".join(found.words.take(pa.array(used - len(numbered) - 1)).to_pylist())
+            out.append((int(group[start]), compress(words.encode()), _packed(codes), _packed(counts[start:end])))
         yield pa.RecordBatch.from_arrays(
             [pa.repeat(lang, len(out)), *(pa.array(v, kind) for v, kind in
-                                          zip(zip(*out), (pa.int64(), pa.string(), pa.binary(), pa.binary())))],
+                                          zip(zip(*out), (pa.int64(), pa.binary(), pa.binary(), pa.binary())))],
             ["lang", "part", "words", "suffixes", "counts"])
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers as all their lowest bytes, then all second ones and so on: high bytes are mostly zero and pack well."""
-    return numbers.astype("<u4").reshape(-1, 1).view(np.uint8).T.tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """All lowest bytes of the numbers, then all second ones and so on, compressed: high bytes are mostly zero."""
+    return compress(numbers.astype("<u4").reshape(-1, 1).view(np.uint8).T.tobytes())
 
 
-def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+def _numbers(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(decompress(packed), np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
 
 
 def _sort_suffixes(rows: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[list[int], int]]:
@@ -200,18 +206,20 @@ def _sort_suffixes(rows: np.ndarray, counts: np.ndarray, least: int) -> Iterator
                     waiting.append((equal, [*phrase, pivot]))
 
 
-def _count_group(table: pa.Table, max_words: int, least: int) -> pa.Table:
+def _count_group(table: pa.Table, max_words: int, least: int, numbered: pa.Array) -> pa.Table:
     """Frequent phrases of one group that are at least as long as the words that lead there."""
     lead = table.column("part")[0].as_py() % max_words + 1
-    split = pc.split_pattern(table.column("words").combine_chunks(), " ")
-    spelled = pc.list_flatten(split).dictionary_encode()
-    codes = spelled.indices.to_numpy(zero_copy_only=False) + 1
-    ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
+    sent = [decompress(words).decode() for words in table.column("words").to_pylist()]
+    sent = pa.array([words.split(" ") if words else [] for words in sent], pa.list_(pa.string()))
+    spelled = pc.list_flatten(sent).dictionary_encode()
+    codes = spelled.indices.to_numpy(zero_copy_only=False) + len(numbered) + 1
+    ends = np.cumsum(pc.list_value_length(sent).to_numpy(zero_copy_only=False))
+    known = np.arange(len(numbered) + 1)
     rows = np.concatenate([
-        np.concatenate([[0], codes[start:end]]).astype(np.int32)[_numbers(suffixes)].reshape(max_words, -1)
+        np.concatenate([known, codes[start:end]]).astype(np.int32)[_numbers(suffixes)].reshape(max_words, -1)
         for start, end, suffixes in zip([0, *ends], ends, table.column("suffixes").to_pylist())], axis=1)
     counts = np.concatenate([_numbers(c) for c in table.column("counts").to_pylist()]).astype(np.int64)
-    words = np.array([None, *spelled.dictionary.to_pylist()], object)
+    words = np.array([None, *numbered.to_pylist(), *spelled.dictionary.to_pylist()], object)
     found = [(" ".join(words[phrase]), len(phrase), places)
              for phrase, places in _sort_suffixes(rows, counts, least) if len(phrase) >= lead]
     phrases, lengths, places = zip(*found) if found else ((), (), ())
@@ -244,14 +252,16 @@ def count_phrases(documents: DataFrame, text_column: str = "text", lang_column:
     table[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
     common = counts.where(F.col("lead").isNotNull()).groupBy("lead").agg(F.sum("count").alias("count")) \
         .where(F.col("count") >= max(group_suffixes, total // _COMMON_SHARE)).select("lead").toPandas()
-    steer = spark.sparkContext.broadcast((table, np.sort(common["lead"].to_numpy(np.int64).view(np.uint64))))
+    numbered = frequent_words.groupBy("word").agg(F.sum("count").alias("count")) \
+        .orderBy(F.desc("count"), "word").limit(_NUMBERED).select("word").toArrow().column(0).combine_chunks()
+    steer = spark.sparkContext.broadcast((numbered.cast(pa.string()), table, np.sort(common["lead"].to_numpy(np.int64).view(np.uint64))))
     groups = total // group_suffixes + 1
 
     def route(batches):
         return _route(batches, max_words, groups, *steer.value)
 
-    phrases = texts.mapInArrow(route, "lang string, part long, words string, suffixes binary, counts binary") \
-        .groupBy("lang", "part").applyInArrow(lambda group: _count_group(group, max_words, min_count),
+    phrases = texts.mapInArrow(route, "lang string, part long, words binary, suffixes binary, counts binary") \
+        .groupBy("lang", "part").applyInArrow(lambda group: _count_group(group, max_words, min_count, steer.value[0]),
                                               "lang string, phrase string, words int, count long")
     single = frequent_words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), "count")
     return phrases.unionByName(single).join(words.groupBy("lang").agg(F.sum("count").alias("n")), "lang")

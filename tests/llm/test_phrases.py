@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from shelfscope.llm import phrases
 from shelfscope.llm.phrases import count_phrases, mine_phrases
 
 SCHEMA = "doc_id long, text string, lang string, phrase int"
@@ -56,13 +57,14 @@ def made_up_rows():
     return rows
 
 
-def test_phrases_match_a_plain_count(spark):
+def test_phrases_match_a_plain_count(spark, monkeypatch):
     rows = made_up_rows()
     documents = spark.createDataFrame(rows, SCHEMA).repartition(3)
     want = plain_phrases(rows, 12, 40)
     assert len(want) > 90
-    # small groups make common leading words go to groups of their own
-    for group_suffixes in (1 << 20, 60):
+    # small groups make common leading words go to groups of their own; with few numbered words, others are spelled
+    for group_suffixes, numbered in ((1 << 20, 1 << 18), (60, 3)):
+        monkeypatch.setattr(phrases, "_NUMBERED", numbered)
         found = mine_phrases(documents, min_count=12, top=40, group_suffixes=group_suffixes)
         assert sorted(map(tuple, found.collect())) == want
 
