@@ -1,7 +1,10 @@
 """Loading raw listing drops into the stored catalog: full migration, appends and merges.
 
-The catalog is kept with ``sources.store``: snapshots plus committed appends,
-so every write here is safe to rerun after a stop and never deletes a path.
+The stored catalog is a table partitioned by ``part``: a hash of the product for the rows it
+began with, and a partition of its own for the new rows of every later append or merge. Beside
+the catalog's columns it keeps where a row came from: ``captured``, the capture that a merge took
+the row's values from, and ``appended_from``, the file that an append read it from. Every write
+replaces or adds whole partitions, so a rerun after a stop gives the same table.
 """
 
 from __future__ import annotations
@@ -9,21 +12,23 @@ from __future__ import annotations
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.operators.cleaning import catalog_violations, load_summary, migrate_listing
-from shelfscope.operators.dedupe import latest_capture
+from shelfscope.operators.dedupe import CAPTURE_ORDER, latest_capture
 from shelfscope.operators.ids import dense_ids, listing_order
 from shelfscope.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
-from shelfscope.sources import store
+from shelfscope.sources.partitions import create_table, replace_partitions, stored_partitions, table_location
 
-DROP_KEYS = T.StructType([T.StructField("file_name", T.StringType(), False)])
+CAPTURE = T.StructType().add("scraped_at", T.TimestampType()).add("file_name", T.StringType()).add("line_no", T.LongType())
+ORIGIN = T.StructType().add("captured", CAPTURE).add("appended_from", T.StringType()).add("part", T.LongType())
+PARTS = 16
 
 
-def with_catalog_constraints(df: DataFrame) -> DataFrame:
-    """Enforce the table definition: id and category never NULL (the job fails otherwise).
+def with_catalog_constraints(df: DataFrame, *others: Column) -> DataFrame:
+    """Enforce the table definition: id and category never NULL (the job fails otherwise); keep ``others`` as they are.
 
     The last value of each is never reached; it lets the stored columns be declared required.
     """
@@ -37,7 +42,7 @@ def with_catalog_constraints(df: DataFrame) -> DataFrame:
         if f.name in checks
         else F.col(f.name).cast(f.dataType).alias(f.name)
         for f in CATALOG_SCHEMA.fields
-    ])
+    ], *others)
 
 
 def migrate_catalog(raw: DataFrame, order=None, start: int = 1) -> DataFrame:
@@ -53,10 +58,25 @@ def migrated_listing(raw: DataFrame, start: int = 1) -> DataFrame:
     return migrate_catalog(raw, start=start)
 
 
-def for_storage(df: DataFrame) -> DataFrame:
-    """Catalog rows checked against the table definition and sorted within each task by
-    category and price, so Parquet row-group statistics let later scans skip groups."""
-    return with_catalog_constraints(df).sortWithinPartitions("category", "discounted_price")
+def for_storage(df: DataFrame, part: Column) -> DataFrame:
+    """Catalog rows checked against the table definition, with their origin (NULL where ``df`` has none) and partition.
+
+    Large partitions are written by several tasks. Rows are sorted within each by category and
+    price, so Parquet row-group statistics let later scans skip groups.
+    """
+    origin = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in ORIGIN.fields if f.name != "part"]
+    rows = with_catalog_constraints(df, *origin, part.cast("bigint").alias("part"))
+    return rows.hint("rebalance", F.col("part")).sortWithinPartitions("part", "category", "discounted_price")
+
+
+def read_stored_catalog(spark: SparkSession, table: str) -> DataFrame:
+    """All rows of the stored catalog, with the catalog's columns."""
+    return spark.table(table).select(*CATALOG_COLUMNS)
+
+
+def _next_part(spark: SparkSession, table: str) -> int:
+    return max([PARTS - 1, *map(int, stored_partitions(spark, table))]) + 1
 
 
 class LoadResult(NamedTuple):
@@ -66,32 +86,36 @@ class LoadResult(NamedTuple):
     report: str  # the folder that holds summary and violations
 
 
-def catalog_table(df: DataFrame, location: str, reload: bool = False) -> DataFrame:
-    """Store the typed catalog at ``location`` only when absent (or when ``reload``), then scan it back.
+def catalog_table(df: DataFrame, table: str, location: str | None = None, reload: bool = False) -> DataFrame:
+    """Store the typed catalog as ``table`` only when absent (or when ``reload``), then scan it back.
 
-    A reload forgets which drops were appended before, as their rows are gone with the old snapshot.
+    A table without rows counts as absent. A reload forgets which drops were appended before, as
+    their rows leave the table.
     """
     spark = df.sparkSession
-    if reload or store.current_version(spark, location) is None:
-        store.write_snapshot(for_storage(df), location)
-    return store.read_table(spark, location, CATALOG_SCHEMA)
+    create_table(spark, table, T.StructType(CATALOG_SCHEMA.fields + ORIGIN.fields), "part", location)
+    stored = stored_partitions(spark, table)
+    if reload or not stored:
+        product = F.coalesce(F.col("product_id"), F.col("id").cast("string"))
+        replace_partitions(for_storage(df, F.pmod(F.xxhash64(product), F.lit(PARTS))), table, "part", replaced=stored)
+    return read_stored_catalog(spark, table)
 
 
-def migrate_listing_table(raw: DataFrame, location: str) -> LoadResult:
-    """The full migration into a new table location; a rerun after a stop keeps one copy.
+def migrate_listing_table(raw: DataFrame, table: str, location: str | None = None) -> LoadResult:
+    """The full migration into a new table; a rerun after a stop keeps one copy.
 
     Returns the stored table with its load report (row count, column names and
     types) and its constraint violations, both also written beside the table, in a
     new folder for each run; no row is dropped.
     """
     spark = raw.sparkSession
-    if store.current_version(spark, location) is None:
-        store.write_snapshot(for_storage(migrated_listing(raw)), location)
-    table = store.read_table(spark, location, CATALOG_SCHEMA)
-    report = f"{location}/report={uuid.uuid4().hex}"
-    load_summary(table).write.parquet(f"{report}/summary")
-    catalog_violations(table).write.parquet(f"{report}/violations")
-    return LoadResult(table, *(spark.read.parquet(f"{report}/{part}") for part in ("summary", "violations")), report)
+    if not spark.catalog.tableExists(table) or not stored_partitions(spark, table):
+        catalog_table(migrated_listing(raw), table, location)
+    found = read_stored_catalog(spark, table)
+    report = f"{table_location(spark, table)}/report-{uuid.uuid4().hex}"
+    load_summary(found).write.parquet(f"{report}/summary")
+    catalog_violations(found).write.parquet(f"{report}/violations")
+    return LoadResult(found, *(spark.read.parquet(f"{report}/{part}") for part in ("summary", "violations")), report)
 
 
 def _next_id(table: DataFrame) -> int:
@@ -99,62 +123,79 @@ def _next_id(table: DataFrame) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def append_listing_drops(raw: DataFrame, location: str) -> DataFrame:
+def append_listing_drops(raw: DataFrame, table: str) -> DataFrame:
     """Migrate drops (files) not yet appended and append them with ids after the current maximum.
 
-    The appended file names are recorded with the rows, so a rerun after a stop
-    adds each drop exactly once.
+    Each appended row names its file and all become visible at once, so a rerun after a
+    stop adds each drop exactly once. Stored rows aren't touched.
     """
     spark = raw.sparkSession
-    stored = store.read_table(spark, location, CATALOG_SCHEMA)
-    done = store.read_append_keys(spark, location, DROP_KEYS)
-    new = raw if done is None else raw.join(done, "file_name", "left_anti")
-    if new.limit(1).count():
-        rows = for_storage(migrated_listing(new, _next_id(stored)))
-        store.write_append(rows, new.select("file_name").distinct(), location)
-    return store.read_table(spark, location, CATALOG_SCHEMA)
+    stored = spark.table(table)
+    appended = stored.where((F.col("part") >= PARTS) & F.col("appended_from").isNotNull())
+    new = raw.join(appended.select(F.col("appended_from").alias("file_name")).distinct(), "file_name", "left_anti")
+    if not new.isEmpty():
+        numbered = dense_ids(new, listing_order(), start=_next_id(stored))
+        rows = migrate_listing(numbered, lead=["id"], tail=[F.col("file_name").alias("appended_from")])
+        replace_partitions(for_storage(rows, F.lit(_next_part(spark, table))), table, "part")
+    return read_stored_catalog(spark, table)
 
 
 KEY = ["product_id", "review_id"]
 
 
 def latest_migrated_reviews(raw: DataFrame) -> DataFrame:
-    """Per (product_id, review_id), the latest capture migrated to catalog columns (no id),
-    with its file_name and line_no for ordering inserts."""
+    """Per (product_id, review_id), the latest capture migrated to catalog columns (no id), with its
+    moment and place as ``captured``."""
     latest = latest_capture(raw).select("latest.row.*")
-    return migrate_listing(latest, tail=["file_name", "line_no"])
+    return migrate_listing(latest, tail=[F.struct(*CAPTURE_ORDER).alias("captured")])
 
 
-def merge_reviews(stored: DataFrame, latest: DataFrame, start_id: int) -> DataFrame:
-    """Update catalog rows whose (product_id, review_id) has a newer capture; insert new keys.
+def outdated_reviews(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Stored rows whose (product_id, review_id) has a newer capture than the one they were taken from."""
+    newer = latest.select(*KEY, F.col("captured").alias("newest"))
+    # Rows lacking a key can never match; they stay out of the join instead of all
+    # hashing to one partition as NULL keys would.
+    keyed = stored.where(F.col("product_id").isNotNull() & F.col("review_id").isNotNull())
+    return keyed.join(newer, KEY).where(F.col("captured").isNull() | (F.col("newest") > F.col("captured")))
 
-    Matching rows keep their id and take every other column from the capture.
-    New keys get dense ids from ``start_id`` in order of file_name, line_no,
-    product_id, review_id. Rows without both keys are left alone.
-    """
-    values = [c for c in CATALOG_COLUMNS if c not in ("id", *KEY)]
-    upd = latest.select(*KEY, *[F.col(c).alias(f"new_{c}") for c in values])
+
+def update_reviews(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """All ``stored`` rows; outdated ones keep their id and take every other column from the newest capture."""
+    values = [c for c in [*CATALOG_COLUMNS, "captured"] if c not in ("id", *KEY)]
+    newest = latest.select(*KEY, *[F.col(c).alias(f"new_{c}") for c in values])
     has_key = F.col("product_id").isNotNull() & F.col("review_id").isNotNull()
-    # Rows lacking a key can never match; they bypass the join instead of all
-    # hashing to one partition as NULL keys would.
-    unkeyed = stored.where(~has_key)
-    joined = stored.where(has_key).join(upd, KEY, "left")
-    hit = F.col("new_category").isNotNull()
-    updated = joined.select(*[
-        F.col(c) if c in ("id", *KEY) else F.when(hit, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c)
-        for c in CATALOG_COLUMNS
-    ]).unionByName(unkeyed.select(*CATALOG_COLUMNS))
-    have = stored.select(*KEY).where(has_key)
-    fresh = latest.join(have, KEY, "left_anti")
-    order = [F.asc("file_name"), F.asc("line_no"), F.asc("product_id"), F.asc("review_id")]
-    inserted = dense_ids(fresh, order, start=start_id).select(*CATALOG_COLUMNS)
-    return updated.unionByName(inserted)
-
-
-def upsert_catalog_by_review(raw: DataFrame, location: str) -> DataFrame:
-    """Merge raw drops into the stored catalog and store the result as its next snapshot."""
+    newer = F.col("new_captured").isNotNull() & (
+        F.col("captured").isNull() | (F.col("new_captured") > F.col("captured")))
+    joined = stored.where(has_key).join(newest, KEY, "left").select(*[
+        F.when(newer, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
+        for c in stored.columns
+    ])
+    return joined.unionByName(stored.where(~has_key))
+
+
+def new_reviews(stored: DataFrame, latest: DataFrame, start_id: int) -> DataFrame:
+    """Captures whose key no stored row has, with dense ids from ``start_id`` in order of
+    file_name, line_no, product_id, review_id."""
+    fresh = latest.join(stored.select(*KEY), KEY, "left_anti")
+    order = [F.asc("captured.file_name"), F.asc("captured.line_no"), F.asc("product_id"), F.asc("review_id")]
+    return dense_ids(fresh, order, start=start_id)
+
+
+def upsert_catalog_by_review(raw: DataFrame, table: str) -> DataFrame:
+    """Merge raw drops into the stored catalog: update reviews with a newer capture, insert new ones.
+
+    Only partitions that hold an outdated row are written anew; inserted rows get a partition of
+    their own. An older capture never replaces a newer one, however late it is merged, and
+    merging the same drops again changes nothing. Rows without both keys are left alone.
+    """
     spark = raw.sparkSession
-    stored = store.read_table(spark, location, CATALOG_SCHEMA)
-    merged = merge_reviews(stored, latest_migrated_reviews(raw), _next_id(stored))
-    store.write_snapshot(for_storage(merged), location, store.read_append_keys(spark, location, DROP_KEYS))
-    return store.read_table(spark, location, CATALOG_SCHEMA)
+    stored = spark.table(table)
+    latest = latest_migrated_reviews(raw).persist()
+    # One value for each changed partition.
+    changed = [row.part for row in outdated_reviews(stored, latest).select("part").distinct().collect()]
+    updated = update_reviews(stored.where(F.col("part").isin(changed)), latest)
+    inserted = new_reviews(stored, latest, _next_id(stored)).withColumn("part", F.lit(_next_part(spark, table)))
+    merged = updated.unionByName(inserted, allowMissingColumns=True)
+    replace_partitions(for_storage(merged, F.col("part")), table, "part")
+    latest.unpersist()
+    return read_stored_catalog(spark, table)

@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.plans.dashboard import dashboard_snapshot
-from shelfscope.plans.migration import KEY, upsert_catalog_by_review
+from shelfscope.plans.migration import KEY, read_stored_catalog, upsert_catalog_by_review
 from shelfscope.plans.quarantine import split_raw_listings
-from shelfscope.schema import CATALOG_SCHEMA
-from shelfscope.sources import store
 
 
-def refresh_catalog(raw: DataFrame, location: str, out: str) -> DataFrame:
-    """Merge the readable raw rows into the catalog at ``location``, store all panels, and report what happened.
+def refresh_catalog(raw: DataFrame, table: str, out: str) -> DataFrame:
+    """Merge the readable raw rows into the stored catalog ``table``, store all panels, and report what happened.
 
     Each run writes below a new folder of ``out``: the rows set aside, whole and with their reason
     (``listings``), and the panels (``panels``). The report has one row for each figure. Running
@@ -32,9 +30,9 @@ def refresh_catalog(raw: DataFrame, location: str, out: str) -> DataFrame:
     has_key = F.col("product_id").isNotNull() & F.col("review_id").isNotNull()
     rows = landed.agg(F.count(F.lit(1)).alias("landed"), F.count_if("quarantined").alias("quarantined"),
                       F.count_if(~F.col("quarantined") & ~has_key).alias("unkeyed")).first()
-    stored = store.read_table(spark, location, CATALOG_SCHEMA)
+    stored = read_stored_catalog(spark, table)
     before, updated = stored.count(), stored.join(loadable.select(*KEY).distinct(), KEY, "left_semi").count()
-    merged = upsert_catalog_by_review(loadable, location)
+    merged = upsert_catalog_by_review(loadable, table)
     dashboard_snapshot(merged, f"{run}/panels")
     catalog = merged.count()
     return spark.createDataFrame([("landed", rows.landed), ("quarantined", rows.quarantined), ("unkeyed", rows.unkeyed),

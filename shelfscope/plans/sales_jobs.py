@@ -7,45 +7,42 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfscope.operators import sales
 from shelfscope.session import scratch_dir
-from shelfscope.sources import store
+from shelfscope.sources.partitions import create_table, replace_partitions, scratch_table
 from shelfscope.sources.tables import read_sales
 
 
-def _month_folder(location: str, month: date) -> str:
-    return f"{location}/month={month:%Y-%m}"
+REPORT = "category string, sales bigint, units bigint, revenue double, previous_revenue double, month date"
 
 
-def export_months(order_lines: DataFrame, location: str, months: Iterable[date] | None = None) -> list[date]:
-    """Write the report of each month (default: all with sales) to a folder of its own, and return the months.
+def export_months(order_lines: DataFrame, table: str, location: str | None = None,
+                  months: Iterable[date] | None = None) -> None:
+    """Write the report of each month (default: all with sales) to a partition of its own.
 
-    Running a month again adds a newer version of its report, which then counts; the other
-    months' reports aren't touched, and a run that stops half-way leaves the older version in force.
+    Running a month again replaces its report; the other months' reports aren't touched, and a run
+    that stops half-way leaves the older report in force.
     """
-    report = sales.monthly_sales(order_lines).persist()
-    chosen = sorted(months) if months is not None else \
-        [row.month for row in report.select("month").distinct().orderBy("month").toLocalIterator()]
-    for month in chosen:
-        store.write_snapshot(report.where(F.col("month") == F.lit(month)), _month_folder(location, month))
-    report.unpersist()
-    return chosen
+    report = sales.monthly_sales(order_lines)
+    chosen = [] if months is None else list(months)
+    if months is not None:
+        report = report.where(F.col("month").isin(chosen))
+    create_table(order_lines.sparkSession, table, T.StructType.fromDDL(REPORT), "month", location)
+    replace_partitions(report, table, "month", replaced=chosen)
 
 
-def read_months(spark: SparkSession, location: str, months: Iterable[date]) -> DataFrame:
-    """The newest reports of the given months."""
-    schema = ("month date, category string, sales bigint, units bigint, revenue double, previous_revenue double")
-    found = spark.createDataFrame([], schema)
-    for month in months:
-        found = found.unionByName(store.read_table(spark, _month_folder(location, month), found.schema))
-    return found
+def read_months(spark: SparkSession, table: str) -> DataFrame:
+    """The reports of all exported months."""
+    return spark.table(table).select("month", "category", "sales", "units", "revenue", "previous_revenue")
 
 
 def monthly_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export every month's sales per category, and read the reports back."""
-    location = scratch_dir(spark, "monthly-sales")
-    return read_months(spark, location, export_months(read_sales(spark, tables_dir), location))
+    table, location = scratch_table(spark, "monthly-sales")
+    export_months(read_sales(spark, tables_dir), table, location)
+    return read_months(spark, table)
 
 
 def sales_forecast(spark: SparkSession, tables_dir: str, by: str = "category", days: int = 28) -> DataFrame:

@@ -11,39 +11,39 @@ from shelfscope.plans import dashboard, migration, quarantine, refresh
 from shelfscope.schema import CATALOG_COLUMNS
 from shelfscope.session import scratch_dir
 from shelfscope.sources import files
+from shelfscope.sources.partitions import scratch_table
 from shelfscope.sources.tables import read_catalog, read_listing_raw, read_requests
 
 
 def catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the catalog at a new location (created once) and scan it back with its schema."""
-    return migration.catalog_table(read_catalog(spark, tables_dir), scratch_dir(spark, "catalog"))
+    """Store the catalog as a new table (created once) and scan it back with its schema."""
+    return migration.catalog_table(read_catalog(spark, tables_dir), *scratch_table(spark, "catalog"))
 
 
 def migrate_listing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full migration of the raw drops into a new typed catalog."""
-    loc = scratch_dir(spark, "migrated-catalog")
-    return migration.migrate_listing_table(read_listing_raw(spark, tables_dir), loc).table
+    return migration.migrate_listing_table(read_listing_raw(spark, tables_dir), *scratch_table(spark, "migrated-catalog")).table
 
 
 def append_listing_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the catalog, then append the raw drops with ids after its largest id."""
-    loc = scratch_dir(spark, "catalog")
-    migration.catalog_table(read_catalog(spark, tables_dir), loc)
-    return migration.append_listing_drops(read_listing_raw(spark, tables_dir), loc)
+    table, location = scratch_table(spark, "catalog")
+    migration.catalog_table(read_catalog(spark, tables_dir), table, location)
+    return migration.append_listing_drops(read_listing_raw(spark, tables_dir), table)
 
 
 def upsert_catalog_by_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the catalog, then merge the raw drops into it keyed by product and review."""
-    loc = scratch_dir(spark, "catalog")
-    migration.catalog_table(read_catalog(spark, tables_dir), loc)
-    return migration.upsert_catalog_by_review(read_listing_raw(spark, tables_dir), loc)
+    table, location = scratch_table(spark, "catalog")
+    migration.catalog_table(read_catalog(spark, tables_dir), table, location)
+    return migration.upsert_catalog_by_review(read_listing_raw(spark, tables_dir), table)
 
 
 def nightly_catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the catalog, then run the scheduled refresh with the raw drops; one row per figure of its report."""
-    loc = scratch_dir(spark, "catalog")
-    migration.catalog_table(read_catalog(spark, tables_dir), loc)
-    return refresh.refresh_catalog(read_listing_raw(spark, tables_dir), loc, scratch_dir(spark, "refresh"))
+    table, location = scratch_table(spark, "catalog")
+    migration.catalog_table(read_catalog(spark, tables_dir), table, location)
+    return refresh.refresh_catalog(read_listing_raw(spark, tables_dir), table, scratch_dir(spark, "refresh"))
 
 
 def write_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

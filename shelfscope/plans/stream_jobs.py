@@ -5,10 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.plans.migration import catalog_table
-from shelfscope.schema import CATALOG_SCHEMA
+from shelfscope.plans.migration import catalog_table, read_stored_catalog
 from shelfscope.session import scratch_dir
-from shelfscope.sources import store
+from shelfscope.sources.partitions import scratch_table
 from shelfscope.sources.tables import read_catalog
 from shelfscope.streaming import jobs
 
@@ -23,9 +22,9 @@ def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_migrate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = scratch_dir(spark, "stream-migrate")
-    jobs.stream_migrate_listings(_listing(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
-    return jobs.read_migrated_listings(spark, f"{base}/out")
+    table, base = scratch_table(spark, "stream-migrate")
+    jobs.stream_migrate_listings(_listing(spark, tables_dir), table, f"{base}/checkpoint", f"{base}/out")
+    return jobs.read_migrated_listings(spark, table)
 
 
 def stream_dedupe_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,33 +34,32 @@ def stream_dedupe_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = scratch_dir(spark, "stream-categories")
-    jobs.stream_category_counts(_listing(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
-    return jobs.read_category_counts(spark, f"{base}/out")
+    table, base = scratch_table(spark, "stream-categories")
+    jobs.stream_category_counts(_listing(spark, tables_dir), table, f"{base}/checkpoint", f"{base}/out")
+    return jobs.read_category_counts(spark, table)
 
 
 def stream_review_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = scratch_dir(spark, "stream-words")
-    jobs.stream_review_words(_listing(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
-    return jobs.read_review_words(spark, f"{base}/out")
+    table, base = scratch_table(spark, "stream-words")
+    jobs.stream_review_words(_listing(spark, tables_dir), table, f"{base}/checkpoint", f"{base}/out")
+    return jobs.read_review_words(spark, table)
 
 
 def stream_price_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = scratch_dir(spark, "stream-kpis")
-    jobs.stream_price_kpis(_listing(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
-    return jobs.read_price_kpis(spark, f"{base}/out")
+    table, base = scratch_table(spark, "stream-kpis")
+    jobs.stream_price_kpis(_listing(spark, tables_dir), table, f"{base}/checkpoint", f"{base}/out")
+    return jobs.read_price_kpis(spark, table)
 
 
 def stream_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = scratch_dir(spark, "stream-requests")
+    table, base = scratch_table(spark, "stream-requests")
     stream = jobs.request_stream(spark, table_glob(tables_dir, "api_requests"))
-    jobs.stream_request_counts(stream, f"{base}/out", f"{base}/checkpoint")
-    return jobs.read_request_counts(spark, f"{base}/out")
+    jobs.stream_request_counts(stream, table, f"{base}/checkpoint", f"{base}/out")
+    return jobs.read_request_counts(spark, table)
 
 
 def stream_upsert_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = scratch_dir(spark, "stream-upsert")
-    location = f"{base}/catalog"
-    catalog_table(read_catalog(spark, tables_dir), location)
-    jobs.stream_upsert_catalog(_listing(spark, tables_dir), location, f"{base}/checkpoint")
-    return store.read_table(spark, location, CATALOG_SCHEMA)
+    table, base = scratch_table(spark, "stream-upsert")
+    catalog_table(read_catalog(spark, tables_dir), table, f"{base}/catalog")
+    jobs.stream_upsert_catalog(_listing(spark, tables_dir), table, f"{base}/checkpoint")
+    return read_stored_catalog(spark, table)

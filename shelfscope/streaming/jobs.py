@@ -2,9 +2,10 @@
 
 Sources are landed files read with an explicit schema; every query keeps its
 progress in a checkpoint folder, so a stopped job resumes where it left off.
-Running aggregates run in update mode: Spark's state store keeps the running
-value per key and each micro-batch emits only the keys it changed, written by an
-exactly-once batch sink; the current result is each key's newest row.
+Each micro-batch is stored as a partition of the output table (``sources.partitions``), so a batch
+that is replayed after a stop replaces itself. Running aggregates run in update mode: Spark's state
+store keeps the running value per key and each micro-batch emits only the keys it changed; the
+current result is each key's newest row.
 """
 
 from __future__ import annotations
@@ -19,10 +20,9 @@ from shelfscope.functions.text import explode_words
 from shelfscope.operators.cleaning import migrate_listing
 from shelfscope.operators.ids import ids_in_place
 from shelfscope.operators.page_runs import PAUSE_SECONDS, asked_question
-from shelfscope.plans.migration import KEY, for_storage, merge_reviews
+from shelfscope.plans.migration import upsert_catalog_by_review
 from shelfscope.schema import CATALOG_SCHEMA, LISTING_RAW_SCHEMA, REQUEST_SCHEMA
-from shelfscope.sources import store
-from shelfscope.streaming.batch_sink import batch_writer, latest_per_key, read_batches, running_writer
+from shelfscope.sources.partitions import create_table, replace_partitions, stored_partitions
 
 # Ids of streamed rows: the micro-batch number in the high bits, a dense
 # position inside the batch (from 1) in the low 40 bits.
@@ -50,6 +50,37 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+BATCH = T.StructField("batch_id", T.LongType())
+
+FOLD_EVERY = 50
+
+
+def write_batch(df: DataFrame, batch_id: int, table: str) -> None:
+    """Store a micro-batch's rows as its partition of ``table``."""
+    replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, "batch_id")
+
+
+def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """From the rows of running figures, each key's row of the newest batch."""
+    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
+    return newest.select(*keys, "newest.*")
+
+
+def write_figures(df: DataFrame, batch_id: int, table: str, keys: list[str], fold_every: int = FOLD_EVERY) -> None:
+    """Store the running figures that a micro-batch changed.
+
+    Every ``fold_every`` batches, the newest row of every key moves to the partition of the batch before, in
+    place of all earlier ones, so reading the figures doesn't take longer the longer a stream has run.
+    """
+    spark = df.sparkSession
+    if batch_id and batch_id % fold_every == 0:
+        earlier = [int(n) for n in stored_partitions(spark, table) if int(n) < batch_id]
+        newest = latest_per_key(spark.table(table).where(F.col("batch_id") < batch_id), keys)
+        replace_partitions(newest.withColumn("batch_id", F.lit(batch_id - 1).cast("bigint")), table, "batch_id", earlier)
+    write_batch(df, batch_id, table)
+
+
 # ------------------------------------------------------------------ migrate
 MIGRATED_SCHEMA = T.StructType(
     [T.StructField("id", T.LongType(), False), T.StructField("file_name", T.StringType(), False),
@@ -63,13 +94,15 @@ def _migrate_batch(df: DataFrame, batch_id: int) -> DataFrame:
     return migrate_listing(numbered, lead=["id", "file_name", "line_no"])
 
 
-def stream_migrate_listings(stream: DataFrame, out: str, checkpoint: str) -> None:
+def stream_migrate_listings(stream: DataFrame, table: str, checkpoint: str, location: str | None = None) -> None:
     """Append migrated rows (numbers cast, zero as NULL, NULL category as '') per micro-batch."""
-    run_until_caught_up(stream.writeStream.foreachBatch(batch_writer(out, _migrate_batch)), checkpoint)
+    create_table(stream.sparkSession, table, T.StructType([*MIGRATED_SCHEMA.fields, BATCH]), "batch_id", location)
+    writer = stream.writeStream.foreachBatch(lambda df, n: write_batch(_migrate_batch(df, n), n, table))
+    run_until_caught_up(writer, checkpoint)
 
 
-def read_migrated_listings(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, MIGRATED_SCHEMA).drop("batch_id")
+def read_migrated_listings(spark: SparkSession, table: str) -> DataFrame:
+    return spark.table(table).drop("batch_id")
 
 
 # ------------------------------------------------------------------- dedupe
@@ -91,40 +124,33 @@ def read_deduped_listings(spark: SparkSession, out: str) -> DataFrame:
 
 
 # ------------------------------------------------------- running aggregates
-def _run_figures(figures: DataFrame, out: str, keys: list[str], checkpoint: str) -> None:
-    writer = figures.writeStream.outputMode("update").foreachBatch(running_writer(out, keys))
+def _run_figures(figures: DataFrame, table: str, keys: list[str], checkpoint: str, location: str | None) -> None:
+    create_table(figures.sparkSession, table, T.StructType([*figures.schema.fields, BATCH]), "batch_id", location)
+    writer = figures.writeStream.outputMode("update").foreachBatch(lambda df, n: write_figures(df, n, table, keys))
     run_until_caught_up(writer, checkpoint)
 
 
-def stream_category_counts(stream: DataFrame, out: str, checkpoint: str) -> None:
+def stream_category_counts(stream: DataFrame, table: str, checkpoint: str, location: str | None = None) -> None:
     counts = stream.select(F.coalesce(F.col("category"), F.lit("")).alias("category")) \
         .groupBy("category").agg(F.count(F.lit(1)).alias("count"))
-    _run_figures(counts, out, ["category"], checkpoint)
+    _run_figures(counts, table, ["category"], checkpoint, location)
 
 
-def read_category_counts(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType([T.StructField("category", T.StringType()), T.StructField("count", T.LongType())])
-    return latest_per_key(read_batches(spark, out, schema), ["category"], ["count"])
+def read_category_counts(spark: SparkSession, table: str) -> DataFrame:
+    return latest_per_key(spark.table(table), ["category"])
 
 
-def stream_review_words(stream: DataFrame, out: str, checkpoint: str) -> None:
+def stream_review_words(stream: DataFrame, table: str, checkpoint: str, location: str | None = None) -> None:
     tokens = explode_words(stream, "review_content", [])
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    _run_figures(counts, out, ["word"], checkpoint)
-
-
-def read_review_words(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-    return latest_per_key(read_batches(spark, out, schema), ["word"], ["count"])
+    _run_figures(counts, table, ["word"], checkpoint, location)
 
 
-_KPI_STATE = T.StructType([
-    T.StructField("priced_rows", T.LongType()), T.StructField("s", T.DecimalType(22, 2)),
-    T.StructField("ds", T.DecimalType(16, 2)), T.StructField("dn", T.LongType()),
-])
+def read_review_words(spark: SparkSession, table: str) -> DataFrame:
+    return latest_per_key(spark.table(table), ["word"])
 
 
-def stream_price_kpis(stream: DataFrame, out: str, checkpoint: str) -> None:
+def stream_price_kpis(stream: DataFrame, table: str, checkpoint: str, location: str | None = None) -> None:
     read = P.with_readings(stream, ["discounted_price", "discount_percentage"])
     priced = read.select(F.col("_mig_discounted_price").alias("p"), F.col("_mig_discount_percentage").alias("d")) \
         .where(F.col("p").isNotNull())
@@ -132,13 +158,11 @@ def stream_price_kpis(stream: DataFrame, out: str, checkpoint: str) -> None:
         F.count(F.lit(1)).alias("priced_rows"), F.sum("p").alias("s"),
         F.sum("d").alias("ds"), F.count("d").alias("dn"),
     )
-    _run_figures(state, out, [], checkpoint)
+    _run_figures(state, table, [], checkpoint, location)
 
 
-def read_price_kpis(spark: SparkSession, out: str) -> DataFrame:
-    batches = read_batches(spark, out, _KPI_STATE)
-    latest = batches.agg(F.max_by(F.struct("priced_rows", "s", "ds", "dn"), "batch_id").alias("v")).select("v.*")
-    return latest.select(
+def read_price_kpis(spark: SparkSession, table: str) -> DataFrame:
+    return latest_per_key(spark.table(table), []).select(
         F.coalesce(F.col("priced_rows"), F.lit(0)).cast("bigint").alias("priced_rows"),
         F.coalesce(round2_double(F.col("s")), F.lit(0.0)).alias("total_revenue"),
         F.coalesce(mean_half_up_2(F.col("s"), F.col("priced_rows")), F.lit(0.0)).alias("average_ticket"),
@@ -146,8 +170,8 @@ def read_price_kpis(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def stream_request_counts(stream: DataFrame, out: str, checkpoint: str, window: str = "10 minutes",
-                          lateness: str = "1 hour") -> None:
+def stream_request_counts(stream: DataFrame, table: str, checkpoint: str, location: str | None = None,
+                          window: str = "10 minutes", lateness: str = "1 hour") -> None:
     """Requests per endpoint in event-time windows over the request log as it lands.
 
     The watermark trails the newest request time by ``lateness``. A request older
@@ -161,21 +185,16 @@ def stream_request_counts(stream: DataFrame, out: str, checkpoint: str, window:
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                 "endpoint", "requests")
     )
-    _run_figures(counts, out, ["window_start", "window_end", "endpoint"], checkpoint)
+    _run_figures(counts, table, ["window_start", "window_end", "endpoint"], checkpoint, location)
 
 
-def read_request_counts(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType([T.StructField("window_start", T.TimestampType()),
-                           T.StructField("window_end", T.TimestampType()),
-                           T.StructField("endpoint", T.StringType()), T.StructField("requests", T.LongType())])
-    return latest_per_key(read_batches(spark, out, schema), ["window_start", "window_end", "endpoint"], ["requests"])
+def read_request_counts(spark: SparkSession, table: str) -> DataFrame:
+    return latest_per_key(spark.table(table), ["window_start", "window_end", "endpoint"])
 
 
 # ---------------------------------------------------------------- page runs
-_PAGE_RUNS = "client string, started_at timestamp, ended_at timestamp, requests bigint, repeated bigint"
-
-
-def stream_page_runs(stream: DataFrame, out: str, checkpoint: str, pause_seconds: int = PAUSE_SECONDS) -> None:
+def stream_page_runs(stream: DataFrame, table: str, checkpoint: str, location: str | None = None,
+                     pause_seconds: int = PAUSE_SECONDS) -> None:
     """Page runs over the request log as it lands; each micro-batch writes all of them anew.
 
     A request may come late by any time and join two runs into one, so all runs stay in the state store.
@@ -187,66 +206,23 @@ def stream_page_runs(stream: DataFrame, out: str, checkpoint: str, pause_seconds
         F.count(F.lit(1)).alias("requests"), F.size(F.collect_set(asked_question())).alias("questions"))
     rows = runs.select("client", "started_at", "ended_at", "requests",
                        (F.col("requests") - F.col("questions")).alias("repeated"))
-    run_until_caught_up(rows.writeStream.outputMode("complete").foreachBatch(batch_writer(out)), checkpoint)
+    create_table(stream.sparkSession, table, T.StructType([*rows.schema.fields, BATCH]), "batch_id", location)
+    # All batches share one partition: the newest replaces the one before.
+    writer = rows.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_batch(df, 0, table))
+    run_until_caught_up(writer, checkpoint)
 
 
-def read_page_runs(spark: SparkSession, out: str) -> DataFrame:
+def read_page_runs(spark: SparkSession, table: str) -> DataFrame:
     """The runs as of the newest micro-batch."""
-    batches = read_batches(spark, out, T.StructType.fromDDL(_PAGE_RUNS))
-    newest = batches.agg(F.max("batch_id").alias("batch_id"))
-    return batches.join(F.broadcast(newest), "batch_id").drop("batch_id")
+    return spark.table(table).drop("batch_id")
 
 
 # ------------------------------------------------------------------- upsert
-CAPTURE_SCHEMA = T.StructType([
-    T.StructField("product_id", T.StringType()), T.StructField("review_id", T.StringType()),
-    T.StructField("scraped_at", T.TimestampType()), T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-])
+def stream_upsert_catalog(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Merge landed drops into the stored catalog ``table`` batch by batch.
 
-
-def _captures_location(location: str) -> str:
-    return f"{location.rstrip('/')}/_captures"
-
-
-def _merge_batch(location: str):
-    """Merge one micro-batch into the stored catalog, newest capture per review winning.
-
-    The capture time of every merged review is kept beside the catalog, so an
-    older capture arriving later never overwrites a newer one. Merging the same
-    batch twice gives the same catalog, so a replayed batch is harmless.
+    The catalog keeps the capture that each row was taken from, so an older capture arriving later never
+    overwrites a newer one, and a replayed batch changes nothing.
     """
-    stamp = ["scraped_at", "file_name", "line_no"]
-
-    def merge(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        rows = df.where(F.col("product_id").isNotNull() & F.col("review_id").isNotNull())
-        latest = rows.groupBy(*KEY).agg(F.max(F.struct(*stamp, F.struct(*df.columns).alias("row"))).alias("l")) \
-            .select("l.row.*")
-        caps_loc = _captures_location(location)
-        if store.current_version(spark, caps_loc) is None:
-            known = spark.createDataFrame([], CAPTURE_SCHEMA)
-        else:
-            known = store.read_table(spark, caps_loc, CAPTURE_SCHEMA)
-        k = known.select(*KEY, F.struct(*stamp).alias("known"))
-        newer = latest.join(k, KEY, "left").where(F.col("known").isNull() | (F.struct(*stamp) > F.col("known")))
-        newer = newer.drop("known").persist()
-        try:
-            if newer.limit(1).count() == 0:
-                return
-            stored = store.read_table(spark, location, CATALOG_SCHEMA)
-            top = stored.agg(F.max("id")).first()[0]
-            migrated = migrate_listing(newer, tail=["file_name", "line_no"])
-            merged = merge_reviews(stored, migrated, 1 if top is None else int(top) + 1)
-            store.write_snapshot(for_storage(merged), location)
-            stamps = known.join(newer.select(*KEY), KEY, "left_anti").unionByName(newer.select(*KEY, *stamp))
-            store.write_snapshot(stamps, caps_loc)
-        finally:
-            newer.unpersist()
-
-    return merge
-
-
-def stream_upsert_catalog(stream: DataFrame, location: str, checkpoint: str) -> None:
-    """Merge landed drops into the stored catalog at ``location`` batch by batch."""
-    run_until_caught_up(stream.writeStream.foreachBatch(_merge_batch(location)), checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda df, _: upsert_catalog_by_review(df, table))
+    run_until_caught_up(writer, checkpoint)

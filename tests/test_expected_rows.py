@@ -1,9 +1,11 @@
 """Expected rows, written by hand, for jobs over the small made-up catalog and request log."""
 
+import uuid
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from conftest import as_bag
 from fixtures import raw_listing, small_catalog
@@ -126,16 +128,17 @@ def test_bulk_answers(log, cat):
         [(" USB ", 1, 0, 0), ("usb", 1, 2, 5), ("toys", 1, 0, 0)])
 
 
-def test_running_figures_are_folded(spark, tmp_path):
-    from shelfscope.streaming import batch_sink
+def test_running_figures_are_folded(spark):
+    from shelfscope.sources.partitions import create_table
+    from shelfscope.streaming import jobs
 
-    out, schema = str(tmp_path), "word string, count long"
-    write = batch_sink.running_writer(out, ["word"], fold_every=3)
+    table, schema = f"figures_{uuid.uuid4().hex}", "word string, count long"
+    create_table(spark, table, StructType.fromDDL(f"{schema}, batch_id long"), "batch_id")
     for batch in range(8):
         rows = spark.createDataFrame([("all", batch), (f"only {batch}", 1)], schema)
-        write(rows, batch)
-        write(rows, batch)  # as after a restart
-    kept = batch_sink.read_batches(spark, out, rows.schema)
+        jobs.write_figures(rows, batch, table, ["word"], fold_every=3)
+        jobs.write_figures(rows, batch, table, ["word"], fold_every=3)  # as after a restart
+    kept = spark.table(table)
     assert {r.batch_id for r in kept.select("batch_id").distinct().collect()} == {5, 6, 7}
-    found = batch_sink.latest_per_key(kept, ["word"], ["count"]).collect()
+    found = jobs.latest_per_key(kept, ["word"]).collect()
     assert as_bag(found) == as_bag([("all", 7), *((f"only {batch}", 1) for batch in range(8))])

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import tempfile
+import uuid
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -50,8 +51,9 @@ def test_page_runs_in_one_go_and_as_a_stream(spark):
     assert sum(r[3] for r in runs) == len(rows) and ("script", 1_000, 999) in {(r[0], r[3], r[4]) for r in runs}
     base = tempfile.mkdtemp(prefix="shelfscope-runs-", dir="/tmp")
     requests.orderBy("client", "category").repartition(3).write.parquet(f"{base}/log")
-    jobs.stream_page_runs(jobs.request_stream(spark, f"{base}/log", 1), f"{base}/out", f"{base}/checkpoint")
-    assert as_bag(jobs.read_page_runs(spark, f"{base}/out").collect()) == runs
+    table = f"runs_{uuid.uuid4().hex}"
+    jobs.stream_page_runs(jobs.request_stream(spark, f"{base}/log", 1), table, f"{base}/checkpoint")
+    assert as_bag(jobs.read_page_runs(spark, table).collect()) == runs
 
 
 def edits(one, other):

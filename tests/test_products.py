@@ -1,6 +1,7 @@
 """Product pages, shared review phrases and the scheduled refresh. Rows other than the tables' are made up."""
 
 import os
+import uuid
 from collections import Counter
 
 import regex
@@ -12,7 +13,6 @@ from shelfscope.operators.review_phrases import frequent_review_phrases
 from shelfscope.plans import migration, product_jobs, product_sql
 from shelfscope.plans.refresh import refresh_catalog
 from shelfscope.schema import CATALOG_SCHEMA
-from shelfscope.sources import store
 from shelfscope.sources.tables import read_catalog
 from test_prices import duck, folders
 
@@ -49,17 +49,17 @@ def test_phrases_equal_counting_every_phrase(spark, data_dir):
 
 
 def test_refresh_reports_and_runs_again(spark, tmp_path):
-    location = f"{tmp_path}/catalog"
+    table = f"refreshed_{uuid.uuid4().hex}"
     stored = small_catalog(spark).selectExpr("* EXCEPT (review_id)", "if(id <= 2, 'R1', null) AS review_id")
-    migration.catalog_table(stored.select(*CATALOG_SCHEMA.names), location)
+    migration.catalog_table(stored.select(*CATALOG_SCHEMA.names), table)
     raw = raw_listing(spark, [
         {"product_id": "B1", "review_id": "R1", "rating": "3.0"}, {"product_id": "B9", "review_id": "R2"},
         {"product_id": "B9", "review_id": "R3", "discounted_price": "1.2.3"}, {"product_id": "B9"}])
     for inserted in (1, 0):
-        report = refresh_catalog(raw, location, f"{tmp_path}/runs")
+        report = refresh_catalog(raw, table, f"{tmp_path}/runs")
         assert {r.figure: r.rows for r in report.collect()} == {
             "landed": 4, "quarantined": 1, "unkeyed": 1, "updated": 2 if inserted else 3, "inserted": inserted, "catalog": 9}
-    assert {r.id for r in store.read_table(spark, location, CATALOG_SCHEMA).where("rating = 3.0").collect()} == {1, 2, 5}
+    assert {r.id for r in migration.read_stored_catalog(spark, table).where("rating = 3.0").collect()} == {1, 2, 5}
     runs = os.listdir(f"{tmp_path}/runs")
     assert len(runs) == 2 and all(os.path.exists(f"{tmp_path}/runs/{run}/panels/kpis/_SUCCESS") for run in runs)
     held = spark.read.parquet(f"{tmp_path}/runs/{runs[0]}/listings").where("quarantined = 'true'").collect()

@@ -1,5 +1,6 @@
 """Monthly reports and forecasts over small sales tables made up for the tests."""
 
+import uuid
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -30,15 +31,18 @@ def test_monthly_figures(spark):
         (date(2026, 2, 1), "", 1, 4, 0.0, None), (date(2026, 4, 1), "Tech", 1, 1, 0.01, None)])
 
 
-def test_a_month_runs_again_by_itself(spark, tmp_path):
+def test_a_month_runs_again_by_itself(spark):
     january, february = date(2026, 1, 1), date(2026, 2, 1)
     rows = [(datetime(2026, 1, 5), "B1", "Tech", 1, "5"), (datetime(2026, 2, 5), "B1", "Tech", 1, "7")]
-    where = str(tmp_path)
-    assert sales_jobs.export_months(_sales(spark, rows), where) == [january, february]
+    table = f"sales_{uuid.uuid4().hex}"
+    sales_jobs.export_months(_sales(spark, rows), table)
+    assert {r.month for r in sales_jobs.read_months(spark, table).collect()} == {january, february}
     late = [*rows, (datetime(2026, 1, 6), "B1", "Tech", 1, "1"), (datetime(2026, 2, 6), "B1", "Tech", 1, "1")]
-    sales_jobs.export_months(_sales(spark, late), where, [january])
-    found = {r.month: r.revenue for r in sales_jobs.read_months(spark, where, [january, february]).collect()}
+    sales_jobs.export_months(_sales(spark, late), table, months=[january])
+    found = {r.month: r.revenue for r in sales_jobs.read_months(spark, table).collect()}
     assert found == {january: 6.0, february: 7.0}
+    sales_jobs.export_months(_sales(spark, late[1:2]), table, months=[january])  # its sales were cancelled
+    assert [r.month for r in sales_jobs.read_months(spark, table).collect()] == [february]
 
 
 def test_report_matches_sql(spark, data_dir):

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -9,11 +10,12 @@ from conftest import as_bag
 from fixtures import raw_listing, small_catalog
 from shelfscope.plans import migration
 from shelfscope.schema import CATALOG_COLUMNS
-from shelfscope.sources import files, store
+from shelfscope.sources import files
+from shelfscope.sources.partitions import create_table, replace_partitions, stored_partitions, table_location
 
 
 def _loc():
-    return tempfile.mkdtemp(prefix="shelfscope-store-", dir="/tmp") + "/table"
+    return f"catalog_{uuid.uuid4().hex}"
 
 
 def test_catalog_table_created_once_and_reloaded(spark):
@@ -26,31 +28,72 @@ def test_catalog_table_created_once_and_reloaded(spark):
     assert as_bag(migration.catalog_table(other, loc, reload=True).collect()) == as_bag(other.collect())
 
 
-def test_unfinished_write_is_invisible(spark):
-    cat = small_catalog(spark)
+def files_of(spark, table):
+    return {row[0] for row in spark.table(table).select("_metadata.file_path").distinct().collect()}
+
+
+def test_unfinished_write_is_invisible(spark, monkeypatch):
+    cat, loc = small_catalog(spark), _loc()
+    # The job stops once its rows are written, before the table's partitions are set.
+    with monkeypatch.context() as stopped:
+        stopped.setattr("shelfscope.sources.partitions.stored_partitions", lambda *_: 1 / 0)
+        try:
+            migration.catalog_table(cat, loc)
+        except ZeroDivisionError:
+            pass
+    assert migration.read_stored_catalog(spark, loc).count() == 0 and len(os.listdir(table_location(spark, loc)[5:])) == 1
+    assert as_bag(migration.catalog_table(cat, loc).collect()) == as_bag(cat.collect())
+
+
+def test_only_named_partitions_are_replaced(spark):
+    table = _loc()
+    rows = spark.createDataFrame([(n, n * 1.5, n % 12) for n in range(60)], "id long, value double, part long")
+    create_table(spark, table, rows.schema, "part")
+    replace_partitions(rows, table, "part")
+    before = files_of(spark, table)
+    for _ in range(2):  # as after a restart
+        replace_partitions(rows.where("part = 10").limit(2), table, "part", replaced=[2, 10, 99])
+        assert spark.table(table).count() == 60 - 5 - 3
+    assert stored_partitions(spark, table) == {str(n) for n in range(12) if n != 2}
+    kept = {f for f in before if "/part=10/" not in f and "/part=2/" not in f}
+    assert kept == files_of(spark, table) & before
+    replace_partitions(rows.limit(0), table, "part")
+    assert spark.table(table).count() == 52
+    assert all(os.path.exists(f.removeprefix("file:").replace("///", "/")) for f in before)  # nothing is removed
+
+
+def test_merge_rewrites_only_what_changed(spark):
     loc = _loc()
-    # A folder without Spark's commit marker, as a stopped job leaves it.
-    cat.write.parquet(f"{loc}/v=000001/base")
-    os.remove(f"{loc}/v=000001/base/_SUCCESS")
-    assert store.current_version(spark, loc) is None
+    cat = small_catalog(spark).withColumn("review_id", F.concat(F.lit("R"), "id")).withColumn(
+        "product_id", F.concat(F.lit("B"), "id"))
     migration.catalog_table(cat, loc)
-    assert store.current_version(spark, loc) == 2
+    before = files_of(spark, loc)
+    raw = raw_listing(spark, [{"product_id": "B3", "review_id": "R3", "rating": "1.5"}])
+    assert migration.upsert_catalog_by_review(raw, loc).where("rating = 1.5").select("id").collect() == [(3,)]
+    after = files_of(spark, loc)
+    [part] = {row.part for row in spark.table(loc).where("id = 3").select("part").collect()}
+    assert {f for f in before if f"/part={part}/" not in f} == before & after and before != after
+    migration.upsert_catalog_by_review(raw, loc)
+    assert files_of(spark, loc) == after
 
 
-def test_snapshots_beyond_six_digits_are_read(spark):
-    cat, loc = small_catalog(spark), _loc()
-    cat.write.parquet(f"{loc}/v=999999/base")
-    assert migration.catalog_table(cat.where("id <= 2"), loc, reload=True).count() == 2
-    assert migration.catalog_table(cat.where("id <= 3"), loc, reload=True).count() == 3
-    assert store.current_version(spark, loc) == 1_000_001
+def test_an_older_capture_merged_later_does_not_win(spark):
+    from datetime import datetime
+
+    loc = _loc()
+    migration.catalog_table(small_catalog(spark), loc)
+    for day, rating in ((5, "4.5"), (3, "1.0"), (5, "4.5")):
+        raw = raw_listing(spark, [{"product_id": "N1", "review_id": "R1", "rating": rating, "scraped_at": datetime(2026, 1, day)}])
+        found = migration.upsert_catalog_by_review(raw, loc).where("product_id = 'N1'").collect()
+        assert [float(r.rating) for r in found] == [4.5]
 
 
 def test_stored_keys_are_required_columns(spark):
-    import pyarrow.dataset as ds
+    import pyarrow.parquet as pq
 
     loc = _loc()
     migration.catalog_table(small_catalog(spark), loc)
-    schema = ds.dataset(f"{loc}/v=000001/base", format="parquet").schema
+    schema = pq.read_schema(files_of(spark, loc).pop().removeprefix("file:").replace("///", "/"))
     assert [f.name for f in schema if not f.nullable] == ["id", "category"]
 
 

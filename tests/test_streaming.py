@@ -3,6 +3,7 @@
 import os
 import tempfile
 import time
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from conftest import as_bag
 from shelfscope.operators import cleaning, metrics, text
 from shelfscope.plans import migration
 from shelfscope.schema import CATALOG_COLUMNS
-from shelfscope.sources import store
 from shelfscope.sources.tables import read_catalog, read_listing_raw
 from shelfscope.streaming import jobs
 
@@ -27,9 +27,13 @@ def landed(spark, data_dir):
     return raw, folder
 
 
-def _run(spark, folder, start, read, subdirs=None):
+def _table():
+    return f"streamed_{uuid.uuid4().hex}"
+
+
+def _run(spark, folder, start, read, out=None):
     base = tempfile.mkdtemp(prefix="shelfscope-stream-", dir="/tmp")
-    out, ck = f"{base}/out", f"{base}/ck"
+    out, ck = out or _table(), f"{base}/ck"
     src = f"{folder}/*"
     start(jobs.listing_stream(spark, src, max_files_per_trigger=2), out, ck)
     return read(spark, out), out, ck
@@ -58,7 +62,7 @@ def test_price_kpis(spark, landed):
 def test_migrate_restart_neither_loses_nor_repeats(spark, landed):
     raw, folder = landed
     base = tempfile.mkdtemp(prefix="shelfscope-stream-", dir="/tmp")
-    out, ck = f"{base}/out", f"{base}/ck"
+    out, ck = _table(), f"{base}/ck"
     first = tempfile.mkdtemp(prefix="shelfscope-landing-", dir="/tmp")
     # Land two drops, run, stop; then the rest lands and the job resumes.
     for name in sorted(os.listdir(folder))[:2]:
@@ -82,7 +86,7 @@ def test_dedupe_keeps_one_row_per_pair(spark, landed):
         os.symlink(f"{folder}/{name}", f"{doubled}/{name}")
     # The same drop delivered twice under another file.
     raw.limit(20).coalesce(1).write.parquet(f"{doubled}/again")
-    got, _, _ = _run(spark, doubled, jobs.stream_dedupe_listings, jobs.read_deduped_listings)
+    got, _, _ = _run(spark, doubled, jobs.stream_dedupe_listings, jobs.read_deduped_listings, f"{doubled}-out")
     pairs = raw.select("file_name", "line_no").distinct()
     assert got.count() == pairs.count()
     assert as_bag(got.select("file_name", "line_no").collect()) == as_bag(pairs.collect())
@@ -92,11 +96,12 @@ def test_stream_upsert_matches_batch_merge(spark, data_dir, landed):
     raw, folder = landed
     base = tempfile.mkdtemp(prefix="shelfscope-stream-", dir="/tmp")
     cat = read_catalog(spark, os.path.join(data_dir, "sf0.001"))
-    migration.catalog_table(cat, f"{base}/s")
-    jobs.stream_upsert_catalog(jobs.listing_stream(spark, f"{folder}/*", 1), f"{base}/s", f"{base}/ck")
-    streamed = store.read_table(spark, f"{base}/s", migration.CATALOG_SCHEMA)
-    migration.catalog_table(cat, f"{base}/b")
-    batch = migration.upsert_catalog_by_review(raw, f"{base}/b")
+    stored, merged = _table(), _table()
+    migration.catalog_table(cat, stored)
+    jobs.stream_upsert_catalog(jobs.listing_stream(spark, f"{folder}/*", 1), stored, f"{base}/ck")
+    streamed = migration.read_stored_catalog(spark, stored)
+    migration.catalog_table(cat, merged)
+    batch = migration.upsert_catalog_by_review(raw, merged)
     top = cat.agg(F.max("id")).first()[0]
     old = [c for c in CATALOG_COLUMNS]
     assert as_bag(streamed.where(F.col("id") <= top).select(*old).collect()) == \
@@ -133,17 +138,18 @@ def test_request_windows_drop_late_rows(spark, data_dir):
         _requests(spark, rows).coalesce(1).write.parquet(f"{folder}/drop-{i}")
         time.sleep(1.1)
     base = tempfile.mkdtemp(prefix="shelfscope-stream-", dir="/tmp")
-    jobs.stream_request_counts(jobs.request_stream(spark, f"{folder}/*", 1), f"{base}/out", f"{base}/ck")
+    out, whole = _table(), _table()
+    jobs.stream_request_counts(jobs.request_stream(spark, f"{folder}/*", 1), out, f"{base}/ck")
     got = {(r.window_start.hour, r.window_start.minute, r.endpoint): r.requests
-           for r in jobs.read_request_counts(spark, f"{base}/out").collect()}
+           for r in jobs.read_request_counts(spark, out).collect()}
     assert got == {(12, 0, BY_CATEGORY): 2, (12, 10, STATS): 1, (14, 0, STATS): 1, (13, 30, BY_CATEGORY): 1}
 
     # In one batch nothing is late: the counts equal plain windowed counts of the table.
     tables = os.path.join(data_dir, "sf0.001")
     base2 = tempfile.mkdtemp(prefix="shelfscope-stream-", dir="/tmp")
     src = os.path.join(tables, "api_requests.parque[t]")
-    jobs.stream_request_counts(jobs.request_stream(spark, src), f"{base2}/out", f"{base2}/ck")
-    streamed = jobs.read_request_counts(spark, f"{base2}/out")
+    jobs.stream_request_counts(jobs.request_stream(spark, src), whole, f"{base2}/ck")
+    streamed = jobs.read_request_counts(spark, whole)
     req = read_requests(spark, tables)
     want = req.groupBy(F.window("requested_at", "10 minutes"), "endpoint").count().select(
         F.col("window.start"), F.col("window.end"), "endpoint", "count")
