@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import cleaning, requests
+from shelfscope.operators.layout import cluster_rows
 from shelfscope.operators.search import product_details
 from shelfscope.plans import dashboard, migration, quarantine, refresh
 from shelfscope.schema import CATALOG_COLUMNS
@@ -20,6 +21,14 @@ def catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return migration.catalog_table(read_catalog(spark, tables_dir), *scratch_table(spark, "catalog"))
 
 
+def cluster_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the catalog so that searches by price and rating skip most of it, and scan it back."""
+    path = scratch_dir(spark, "clustered-catalog")
+    catalog = read_catalog(spark, tables_dir)
+    cluster_rows(catalog, ["discounted_price", "rating"]).write.parquet(path)
+    return spark.read.schema(catalog.schema).parquet(path)
+
+
 def migrate_listing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full migration of the raw drops into a new typed catalog."""
     return migration.migrate_listing_table(read_listing_raw(spark, tables_dir), *scratch_table(spark, "migrated-catalog")).table
