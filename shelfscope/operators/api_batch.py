@@ -1,18 +1,19 @@
 """Answering every logged API request at once.
 
 Identical requests are answered once: requests are reduced to their distinct
-parameter sets first. Category searches are resolved once per distinct search
-text against the distinct category values (both small next to the catalog),
-so catalog rows are then matched by plain equality on the category; adaptive
-execution broadcasts the matched table only when its measured size is under
-Spark's broadcast threshold. Per
-parameter set the answer is a top-k, written as ``row_number() <= k`` with a
-literal k so that Spark keeps at most k rows per set in every task before the
-shuffle (a partial window group limit).
+parameter sets first. Search texts are resolved once each against the distinct
+category values (both small next to the catalog), so catalog rows are then
+matched by plain equality on the category. The rows of a text meet its requests
+in groups of bounded size, ranges of the catalog by parts of the requests, where
+sorted rows answer each price bound by a binary search.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,91 +53,179 @@ def match_categories(texts: DataFrame, catalog: DataFrame) -> DataFrame:
     return keyed.join(runs, "run").where(category_matches_col(F.col("text"), F.col("cat"))).select("text", "cat")
 
 
-# Rows depend only on the filter; the limit (and page offset) just cut the ranked rows,
-# so requests sharing a filter are ranked once.
-SEARCH_PARAMS = ["text", "min_price", "max_price", "min_rating"]
-LIST_PARAMS = ["text", "min_rating", "min_price", "max_price"]
+# What tells listing pages apart, but for their length. A search's answer is its first page.
+PAGE = ["text", "low", "high", "least", "skip"]
 # The API's largest search limit.
 MAX_SEARCH_LIMIT = 200
-# Catalog rows in a range of ids whose matches are counted together.
-RANGE_ROWS = 2_000
-
-
-def _keyed(requests: DataFrame, params: list[str]) -> DataFrame:
-    """Requests with their whole parameter set as one key, in which NULLs are equal."""
-    return requests.withColumn("filter", F.struct(*params))
+# Catalog rows, and pages of one search text, that meet in one group.
+RANGE_ROWS = 500_000
+GROUP_PAGES = 50_000
+GROUP = ["text", "part", "range"]
 
 
-def _reached(keyed: DataFrame, params: list[str], catalog: DataFrame) -> DataFrame:
-    """Every distinct filter with its bounds, once for each category (``cat``) that its text matches."""
-    sets = keyed.select("filter", *params).distinct()
-    return sets.join(match_categories(sets.select("text").distinct(), catalog), "text").drop("text")
-
-
-def _passing(reached: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
-    """The rows of each filter's categories that also pass its price and rating bounds."""
-    price = F.col("discounted_price")
-    return rows.join(reached, on).where(
-        (F.col("min_price").isNull() | (price >= F.col("min_price")))
-        & (F.col("max_price").isNull() | (price <= F.col("max_price")))
-        & (F.col("min_rating").isNull() | (F.col("rating") >= F.col("min_rating")))
-    )
+def _asked(requests: DataFrame) -> DataFrame:
+    """Requests with their bounds as numbers that equal each other when they let the same rows pass.
 
+    ``least`` bounds the negative rating. NaN stands above all numbers, for missing prices and
+    ratings as for bounds that let these pass.
+    """
+    nothing, endless = F.lit(float("nan")), F.lit(float("inf"))
+    free = F.col("min_price").isNull() & F.col("max_price").isNull()
+    return requests.select(
+        "request_id", F.btrim(F.lower("text"), F.lit("%")).alias("text"), F.coalesce("min_price", -endless).alias("low"),
+        F.when(free, nothing).otherwise(F.coalesce("max_price", endless)).alias("high"),
+        F.coalesce(-F.col("min_rating"), nothing).alias("least"), "skip", "lim")
 
-_ALIKE = ["cat", "discounted_price", "rating"]
 
+def _in_ranges(catalog: DataFrame, range_rows: int, by_rating: bool) -> tuple[DataFrame, int]:
+    """Catalog rows with the number (``range``) of their share of about ``range_rows`` rows, and the number of shares.
 
-def _alike(catalog: DataFrame) -> DataFrame:
-    """Catalog rows counted (``n``) by category, price and rating: rows with equal ones pass the same filters."""
-    return catalog.withColumnRenamed("category", "cat").groupBy(*_ALIKE).agg(F.count(F.lit(1)).alias("n"))
+    Shares follow each other by id, or from the best rating to the worst and then by id.
+    """
+    first, last, count = catalog.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()
+    place = F.col("id").cast("decimal(20,0)")
+    if by_rating:
+        width = F.lit(str((last or 0) - (first or 0) + 1)).cast("decimal(20,0)")
+        place = F.coalesce(-F.col("rating") * 10, F.lit(1_000)).cast("decimal(5,0)") * width + place
+    place = F.coalesce(place.cast("double"), F.lit(float("-inf")))
+    ranges = -(-count // range_rows) or 1
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = catalog.agg(F.percentile_approx(place, shares)).first()[0] if shares else []
+    passed = F.filter(F.array(*[F.lit(b) for b in bounds]).cast("array<double>"), lambda b: b < place)
+    rows = catalog.select(
+        F.col("category").alias("cat"), "id", F.size(passed).alias("range"),
+        F.coalesce(F.col("discounted_price").cast("double"), F.lit(float("nan"))).alias("price"),
+        F.coalesce(-F.col("rating").cast("double"), F.lit(float("nan"))).alias("grade"))
+    return rows, ranges
+
+
+def _in_groups(asked: DataFrame, rows: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pages, and the rows that each search text reaches, both with the ``part`` of the text's pages."""
+    pages = asked.groupBy(*PAGE).agg(F.max("lim").alias("lim"))
+    texts = pages.groupBy("text").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).cast("int").alias("parts"))
+    matched = match_categories(texts.select("text"), catalog).join(texts, "text") \
+        .select("text", "cat", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    parted = pages.join(texts, "text").withColumn("part", F.pmod(F.hash(*PAGE), "parts")).drop("parts")
+    # toDF gives columns of their own, as both sides come from the same texts
+    reached = rows.join(matched, "cat").select(*GROUP, "id", "price", "grade")
+    return parted, reached.toDF(*reached.columns)
+
+
+def _slices(pages: pa.Table, price: np.ndarray, grade: np.ndarray) -> Iterator[tuple]:
+    """Pages whose rating bounds let the same rows pass, those rows from cheap to dear, and each page's slice of them."""
+    low, high, least = (pages[c].to_numpy() for c in ("low", "high", "least"))
+    by_price = np.argsort(price, kind="stable")
+    rated = np.searchsorted(np.sort(grade), least, "right")
+    for count in np.unique(rated):
+        chosen = np.flatnonzero(rated == count)
+        bound = least[chosen[0]]
+        passing = by_price[(grade[by_price] <= bound) | np.isnan(bound)]
+        start = np.searchsorted(price[passing], low[chosen], "left")
+        end = np.searchsorted(price[passing], high[chosen], "right")
+        yield chosen, passing, start, np.maximum(start, end)
+
+
+def _count_matches(pages: pa.Table, rows: pa.Table) -> pa.Table:
+    """The pages that rows of this group match, with the number of these rows (``n``)."""
+    n = np.zeros(len(pages), np.int64)
+    for chosen, _, start, end in _slices(pages, rows["price"].to_numpy(), rows["grade"].to_numpy()):
+        n[chosen] = end - start
+    return pages.append_column("n", pa.array(n)).filter(pa.array(n > 0))
+
+
+def _nth_smallest(numbers: np.ndarray, start: np.ndarray, end: np.ndarray, nth: np.ndarray) -> np.ndarray:
+    """For each question the ``nth`` smallest (from 0) of ``numbers[start:end]``.
+
+    From the highest bit to the lowest, numbers without the bit move before those with it. Slices
+    stay slices, and counting shows on which side of one its answer lies.
+    """
+    found = np.zeros(len(nth), np.int64)
+    for bit in reversed(range(int(numbers.max(initial=0)).bit_length())):
+        has = (numbers >> bit & 1).astype(bool)
+        without = np.concatenate(([0], np.cumsum(~has)))
+        left, right = without[start], without[end]
+        above = nth >= right - left
+        nth = np.where(above, nth - (right - left), nth)
+        start = np.where(above, without[-1] + start - left, left)
+        end = np.where(above, without[-1] + end - right, right)
+        found |= above.astype(np.int64) << bit
+        numbers = np.concatenate((numbers[~has], numbers[has]))
+    return found
+
+
+def _fill_pages(pages: pa.Table, rows: pa.Table, by_rating: bool) -> pa.Table:
+    """The part of each page that lies in this group's range: its first position and its ``ids``."""
+    ids, grade = rows["id"].fill_null(np.iinfo(np.int64).min).to_numpy(), rows["grade"].to_numpy()
+    order = np.lexsort((ids, grade) if by_rating else (ids,))
+    ordered = rows["id"].combine_chunks().take(pa.array(order))
+    skip = pages["skip"].to_numpy() - pages["before"].to_numpy()
+    lim = pages["lim"].to_numpy()
+    filled = [pages.select(PAGE).slice(0, 0).append_column("first", pa.array([], pa.int64()))
+              .append_column("ids", pa.array([], pa.list_(pa.int64())))]
+    for chosen, passing, start, end in _slices(pages, rows["price"].to_numpy()[order], grade[order]):
+        first = np.maximum(skip[chosen], 0)
+        size = np.maximum(np.minimum(end - start, skip[chosen] + lim[chosen]) - first, 0)
+        offsets = np.concatenate(([0], np.cumsum(size)))
+        page = np.repeat(np.arange(len(chosen)), size)
+        nth = first[page] + np.arange(offsets[-1]) - offsets[page]
+        places = _nth_smallest(passing, start[page], end[page], nth)
+        filled.append(pages.select(PAGE).take(pa.array(chosen))
+                      .append_column("first", pa.array(first - skip[chosen] + 1))
+                      .append_column("ids", pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ordered.take(pa.array(places)))))
+    return pa.concat_tables(filled)
+
+
+def _matches(pages: DataFrame, rows: DataFrame, ranges: int) -> DataFrame:
+    """How many rows (``n``) of each range match each page's filter, where any do."""
+    everywhere = pages.withColumn("range", F.explode(F.sequence(F.lit(0), F.lit(ranges - 1))))
+    return everywhere.groupBy(*GROUP).cogroup(rows.groupBy(*GROUP)).applyInArrow(
+        _count_matches, everywhere.withColumn("n", F.lit(0).cast("bigint")).schema)
+
+
+def _answers(asked: DataFrame, catalog: DataFrame, range_rows: int, by_rating: bool) -> DataFrame:
+    """(request_id, position, id) of every request's page, in order of ids or best ratings first.
+
+    Each filter's matches are counted by range, which shows the ranges that its pages lie in; only
+    there are rows picked. A text's rows are sorted once for all of its pages, so neither counting
+    nor picking goes through the rows that a filter matches.
+    """
+    placed, ranges = _in_ranges(catalog, range_rows, by_rating)
+    if by_rating:
+        # of rows alike in all that filters look at, only the first can be among a search's answers
+        alike = Window.partitionBy("cat", "price", "grade").orderBy("id")
+        placed = placed.withColumn("nth", F.row_number().over(alike)).where(F.col("nth") <= MAX_SEARCH_LIMIT).drop("nth")
+    pages, rows = _in_groups(asked, placed, catalog)
+    earlier = Window.partitionBy(*PAGE).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = _matches(pages, rows, ranges).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    # a page lies in a range if it begins before the range's end and ends behind its start
+    held = (F.col("skip") - F.col("before") < F.col("n")) & (F.col("before") - F.col("skip") < F.col("lim"))
+    filled = counts.where(held).groupBy(*GROUP).cogroup(rows.groupBy(*GROUP)).applyInArrow(
+        lambda some, met: _fill_pages(some, met, by_rating),
+        "text string, low double, high double, least double, skip bigint, first bigint, ids array<bigint>")
+    position = F.col("first") + F.col("pos")
+    return asked.join(filled, PAGE).select("request_id", "lim", "first", F.posexplode("ids").alias("pos", "id")) \
+        .where(position <= F.col("lim")).select("request_id", position.cast("int").alias("position"), "id")
 
 
 def _search_requests(requests: DataFrame) -> DataFrame:
-    return _valid(requests, BY_CATEGORY).select(
+    return _asked(_valid(requests, BY_CATEGORY).select(
         "request_id", F.col("category").alias("text"), "min_price", "max_price", "min_rating",
-        F.coalesce(F.col("row_limit"), F.lit(50)).alias("lim"),
-    )
+        F.lit(0).cast("bigint").alias("skip"), F.coalesce(F.col("row_limit"), F.lit(50)).cast("bigint").alias("lim")))
 
 
-def batch_search_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(request_id, rank, id) of the rows the search API returns for every valid search request.
+def batch_search_products(requests: DataFrame, catalog: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """(request_id, rank, id) of the rows the search API returns for every valid search request."""
+    return _answers(_search_requests(requests), catalog, range_rows, True).withColumnRenamed("position", "rank")
 
-    Counts of equal rows show how far down the ratings a filter's answers reach. Only rows
-    at those ratings are then read, of equal ones no more than a request may return.
-    """
-    keyed = _keyed(_search_requests(requests), SEARCH_PARAMS)
-    groups = _passing(_reached(keyed, SEARCH_PARAMS, catalog), _alike(catalog), ["cat"])
-    above = Window.partitionBy("filter").orderBy(F.desc_nulls_last("rating")).rowsBetween(Window.unboundedPreceding, -1)
-    needed = groups.groupBy("filter", "rating").agg(F.sum("n").alias("n")) \
-        .withColumn("above", F.coalesce(F.sum("n").over(above), F.lit(0))).where(F.col("above") < MAX_SEARCH_LIMIT)
-
-    # as parts of a struct, missing prices and ratings equal each other
-    grade, alike = F.struct("rating").alias("grade"), F.struct(*_ALIKE).alias("alike")
-    chosen = groups.select("filter", grade, alike).join(needed.select("filter", grade), ["filter", "grade"]).drop("grade")
-    place = F.row_number().over(Window.partitionBy("alike").orderBy("id"))
-    first = catalog.withColumnRenamed("category", "cat").select("id", "rating", alike) \
-        .withColumn("place", place).where(F.col("place") <= MAX_SEARCH_LIMIT)
-    best = Window.partitionBy("filter").orderBy(F.desc_nulls_last("rating"), F.asc("id"))
-    ranked = first.join(chosen, "alike") \
-        .select("filter", "id", F.row_number().over(best).alias("rank")).where(F.col("rank") <= MAX_SEARCH_LIMIT)
-    answers = keyed.select("request_id", "lim", "filter").join(ranked, "filter")
-    return answers.where(F.col("rank") <= F.col("lim")).select(
-        "request_id", F.col("rank").cast("int").alias("rank"), "id")
-
-
-def search_match_counts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per valid search request: rows matching before the limit, and rows returned.
-
-    Rows of equal category, price and rating match the same requests, so they are counted
-    first and only the counts meet the filters.
-    """
-    keyed = _keyed(_search_requests(requests), SEARCH_PARAMS)
-    counts = _passing(_reached(keyed, SEARCH_PARAMS, catalog), _alike(catalog), ["cat"]) \
-        .groupBy("filter").agg(F.sum("n").alias("matches"))
-    joined = keyed.select("request_id", "lim", "filter").join(counts, "filter", "left")
+
+def search_match_counts(requests: DataFrame, catalog: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Per valid search request: rows matching before the limit, and rows returned."""
+    asked = _search_requests(requests)
+    placed, ranges = _in_ranges(catalog, range_rows, False)
+    counts = _matches(*_in_groups(asked, placed, catalog), ranges).groupBy(*PAGE).agg(F.sum("n").alias("matches"))
     matches = F.coalesce(F.col("matches"), F.lit(0)).cast("bigint")
-    return joined.select("request_id", matches.alias("matches"),
-                         F.least(matches, F.col("lim").cast("bigint")).alias("returned"))
+    return asked.join(counts, PAGE, "left").select("request_id", matches.alias("matches"),
+                                                   F.least(matches, F.col("lim")).alias("returned"))
 
 
 def _active(c: str) -> Column:
@@ -144,43 +233,16 @@ def _active(c: str) -> Column:
 
 
 def batch_list_products(requests: DataFrame, catalog: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
-    """(request_id, position, id) of the page every valid listing request returns.
-
-    The catalog is cut into ranges of ids with about ``range_rows`` rows each. Each filter's
-    matches are counted by range, which shows the ranges that its pages lie in; only the rows
-    there are numbered. Page depth doesn't matter, and matches outside of pages are never moved.
-    """
-    v = _valid(requests, LIST).select(
+    """(request_id, position, id) of the page every valid listing request returns, at any depth."""
+    asked = _asked(_valid(requests, LIST).select(
         "request_id",
         F.coalesce(F.col("category"), F.lit("")).alias("text"),
         _active("min_rating").alias("min_rating"), _active("min_price").alias("min_price"),
         _active("max_price").alias("max_price"),
-        F.coalesce(F.col("skip"), F.lit(0)).alias("skip"),
-        F.coalesce(F.col("row_limit"), F.lit(20)).alias("lim"),
-    )
-    keyed = _keyed(v, LIST_PARAMS)
-    first, last, count = catalog.agg(F.min("id"), F.max("id"), F.count("id")).first()
-    width = max(1, ((last or 0) - (first or 0)) * range_rows // max(1, count))
-    rows = catalog.select("id", F.expr(f"id div {width}").alias("range"), F.col("category").alias("cat"),
-                          "discounted_price", "rating")
-    reached = _reached(keyed, LIST_PARAMS, catalog)
-
-    earlier = Window.partitionBy("filter").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    counts = _passing(reached, rows, ["cat"]).groupBy("filter", "range").agg(F.count(F.lit(1)).alias("n")) \
-        .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    # a page lies in a range if it begins before the range's end and ends behind its start
-    held = (F.col("skip") - F.col("before") < F.col("n")) & (F.col("before") - F.col("skip") < F.col("lim"))
-    pages = keyed.select("filter", "skip", "lim").distinct().join(counts, "filter").where(held) \
-        .select("filter", "skip", "lim", "range", "before")
-
-    wanted = reached.join(pages.select("filter", "range", "before").distinct(), "filter")
-    place = F.row_number().over(Window.partitionBy("filter", "range").orderBy("id"))
-    numbered = _passing(wanted, rows, ["cat", "range"]).select("filter", "range", "id", (F.col("before") + place).alias("rn"))
-    position = F.col("rn") - F.col("skip")
-    filled = pages.drop("before").join(numbered, ["filter", "range"]) \
-        .where((position >= 1) & (position <= F.col("lim"))).select("filter", "skip", "lim", "id", position.alias("position"))
-    return keyed.select("request_id", "filter", "skip", "lim").join(filled, ["filter", "skip", "lim"]).select(
-        "request_id", F.col("position").cast("int").alias("position"), "id")
+        F.coalesce(F.col("skip"), F.lit(0)).cast("bigint").alias("skip"),
+        F.coalesce(F.col("row_limit"), F.lit(20)).cast("bigint").alias("lim"),
+    ))
+    return _answers(asked, catalog, range_rows, False)
 
 
 def batch_review_words(requests: DataFrame, catalog: DataFrame, max_reviews: int = 300,

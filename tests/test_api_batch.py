@@ -1,7 +1,9 @@
 """Bulk answers equal those of single requests, at any page depth."""
 
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_bag
@@ -124,3 +126,42 @@ def test_pages_over_many_ranges(spark):
     home = [i for i in range(0, 5_000, 7) if i % 2]
     found = {(r.request_id, r.position): r.id for r in api_batch.batch_list_products(log, rows, range_rows=10).collect()}
     assert found == {(skip, n): i for skip in (0, 95, 340, 400) for n, i in enumerate(home[skip : skip + 100], 1)}
+
+
+@pytest.mark.parametrize("answer", [api_batch.batch_list_products])
+def test_bounds_are_not_tried_on_every_row(spark, answer):
+    log = _requests(spark, [{"request_id": 1, "endpoint": "/products/", "category": "a", "min_price": "3"}])
+    plan = answer(log, small_catalog(spark))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert joins and not [line for line in joins if "discounted_price" in line or "rating" in line]
+
+
+def test_answers_equal_a_plain_loop(spark):
+    # A made-up catalog and log: few values, so that bounds meet prices and ratings exactly, some missing.
+    draw = random.Random(3)
+    rows = [(i, draw.choice(["Tech|Usb", "Home", ""]), draw.choice([None, 0.07, 1.1, 5.0, 7.35]), draw.choice([None, 3.0, 4.1, 4.5]))
+            for i in draw.sample(range(10_000), 400)]
+    catalog = spark.createDataFrame(rows, "id long, category string, price double, stars double").selectExpr(
+        "id", "category", "CAST(price AS DECIMAL(12,2)) AS discounted_price", "CAST(stars AS DECIMAL(3,1)) AS rating")
+    asked = [{"request_id": i, "endpoint": draw.choice(["/products/", "/products/by-category"]),
+              "category": draw.choice(["%", "USB", "%usb%", "o", "_", ""]), "min_price": draw.choice([None, "0.07", "1.1", "-1e999"]),
+              "max_price": draw.choice([None, "5", "7.35", "1e999", "0.5"]), "min_rating": draw.choice([None, "4.1", "4.2", "-1e999"]),
+              "skip": draw.choice([None, "7", "90"]), "row_limit": draw.choice([None, "1", "100"])} for i in range(150)]
+    want, counts = {}, {}
+    for r in asked:
+        paged = r["endpoint"] == "/products/"
+        low, high, least = (float(r[c]) if r[c] else None for c in ("min_price", "max_price", "min_rating"))
+        text = r["category"].strip("%").lower()
+        met = [(i, s) for i, c, p, s in rows if (bool(c) if text == "_" else text in c.lower())
+               and (low is None or p is not None and p >= low) and (high is None or p is not None and p <= high)
+               and (least is None or s is not None and s >= least)]
+        met.sort(key=lambda m: m[0] if paged else (-(m[1] or 0), m[0]))
+        skip, limit = int(r["skip"] or 0) if paged else 0, int(r["row_limit"] or (20 if paged else 50))
+        want |= {(r["request_id"], n): i for n, (i, _) in enumerate(met[skip : skip + limit], 1)}
+        if not paged:
+            counts[r["request_id"]] = (len(met), min(len(met), limit))
+    log = _requests(spark, asked)
+    found = api_batch.batch_list_products(log, catalog, range_rows=90).union(
+        api_batch.batch_search_products(log, catalog, range_rows=90)).collect()
+    assert {(r[0], r[1]): r[2] for r in found} == want and len(found) == len(want)
+    assert {r[0]: (r[1], r[2]) for r in api_batch.search_match_counts(log, catalog, range_rows=90).collect()} == counts
