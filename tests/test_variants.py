@@ -1,10 +1,11 @@
 """Groups of product codes with nearly the same names, and connected components."""
 
+import random
 import re
 
 from conftest import as_bag
 from shelfscope.operators.components import smallest_reachable
-from shelfscope.operators.variants import group_product_variants
+from shelfscope.operators.variants import _matching_short_names, group_product_variants
 from shelfscope.plans.catalog_jobs import group_product_variants as variants_job
 
 
@@ -39,6 +40,27 @@ def test_small_names(spark):
     assert ("B5", "B2", 4) in found and ("b6", "B7", 3) in found and ("B3", "B3", 1) in found
 
 
+def test_names_of_all_lengths(spark):
+    # Made-up names of 3 to 24 words: each is another one with some words added, left out or replaced.
+    draw, names = random.Random(5), []
+    for i in range(260):
+        words = list(draw.choice(names)) if i % 4 else [f"w{draw.randrange(60)}" for _ in range(draw.randrange(3, 25))]
+        for _ in range(draw.randrange(1, 5) if i % 4 else 0):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randrange(2)] = [f"w{draw.randrange(60)}"] * draw.randrange(2)
+            words = words or ["w0"]
+        names.append(words)
+    rows = [(f"B{i:03}", " ".join(words)) for i, words in enumerate(names)]
+    found = as_bag(group_product_variants(spark.createDataFrame(rows, "product_id string, product_name string")).collect())
+    assert found == as_bag(_by_comparing_all(rows))
+
+
+def test_alike_names_are_not_compared_in_pairs(spark):
+    # Made-up names that differ in one word of nine: all match, with one link each for what they share.
+    names = spark.range(300).selectExpr("concat('B', id) AS code", "array_sort(split(concat('a b c d e f g h x', id), ' ')) AS words")
+    assert _matching_short_names(names).count() == 299
+
+
 def test_whole_catalog(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     rows = spark.read.parquet(f"{folder}/product_catalog.parquet").select("product_id", "product_name").collect()
