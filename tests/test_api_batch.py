@@ -128,7 +128,8 @@ def test_pages_over_many_ranges(spark):
     assert found == {(skip, n): i for skip in (0, 95, 340, 400) for n, i in enumerate(home[skip : skip + 100], 1)}
 
 
-@pytest.mark.parametrize("answer", [api_batch.batch_list_products, api_batch.batch_search_products])
+@pytest.mark.parametrize("answer", [api_batch.batch_list_products, api_batch.batch_search_products,
+                                    api_batch.search_match_counts])
 def test_bounds_are_not_tried_on_every_row(spark, answer):
     log = _requests(spark, [{"request_id": 1, "endpoint": "/products/", "category": "a", "min_price": "3"}])
     plan = answer(log, small_catalog(spark))._jdf.queryExecution().optimizedPlan().toString()
