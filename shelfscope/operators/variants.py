@@ -39,36 +39,46 @@ def _matching_short_names(names: DataFrame) -> DataFrame:
         .selectExpr("code AS a", "least.code AS b").distinct()
 
 
+# Tasks that compare long names: these are few rows but many pairs.
+LONG_NAME_TASKS = 128
+LONG_NAME_SLICES = 16
+
+
 def _word_bits(part: int) -> Column:
     """64 of 256 bits, of which every word flips one: names differ in no more bits than words."""
-    return F.expr(f"aggregate(words, 0L, (bits, w) -> if(pmod(xxhash64(w), 4) = {part}, "
-                  "bits ^ shiftleft(1L, cast(pmod(xxhash64(w) div 4, 64) AS int)), bits))").alias(f"bits{part}")
+    return F.expr(f"aggregate(words, 0L, (bits, w) -> if(pmod(w, 4) = {part}, "
+                  "bits ^ shiftleft(1L, cast(pmod(w div 4, 64) AS int)), bits))").alias(f"bits{part}")
 
 
 def _matching_long_names(names: DataFrame) -> DataFrame:
     """Links (a, b) between the ``code`` of names that share 80 per cent of their words, at least one of them long.
 
     With its rarest words first, every name shares one of its first ``size div 5 + 1`` words
-    with each name that matches it, so only names with such a word in common are compared, and
-    their words only if few enough bits differ.
+    with each name that matches it, so only names with such a word in common meet. Their words, as
+    64-bit hashes, are compared if few enough bits differ, and only where the first of these common words is.
     """
     # a long name's matches have at least 80 per cent as many words
-    near_long = names.where(F.size("words") * 5 >= (SHORT_WORDS + 1) * 4)
+    near_long = names.where(F.size("words") * 5 >= (SHORT_WORDS + 1) * 4) \
+        .select("code", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
     words = near_long.select("code", "words", F.explode("words").alias("word"))
     uses = words.groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
     rarest = F.array_sort(F.collect_list(F.struct("uses", "word")))
     # a name has few words, so its list is short however often a word is used
-    first = words.join(uses, "word").groupBy("code", "words").agg(rarest.alias("ranked")).select(
-        "code", "words", F.size("words").alias("size"), *[_word_bits(part) for part in range(4)],
-        F.explode(F.slice("ranked", F.lit(1), F.expr("size(words) div 5 + 1").cast("int"))).alias("key")
-    ).withColumn("word", F.col("key.word")).drop("key")
-    other = first.select("word", *[F.col(c).alias(f"other_{c}") for c in first.columns if c != "word"])
+    ranked = words.join(uses, "word").groupBy("code", "words").agg(rarest.alias("ranked"))
+    keyed = ranked.select("code", "words", F.size("words").alias("size"), *[_word_bits(part) for part in range(4)],
+                          F.expr("slice(ranked, 1, size(words) div 5 + 1).word").alias("keys"))
+    first = keyed.select("*", F.explode("keys").alias("word"))
+    other = first.select("word", *[F.col(c).alias(f"other_{c}") for c in keyed.columns],
+                         F.explode(F.sequence(F.lit(0), F.lit(LONG_NAME_SLICES - 1))).alias("slice")).where(F.col("other_size") > SHORT_WORDS)
+    first = first.withColumn("slice", F.pmod(F.hash("code"), F.lit(LONG_NAME_SLICES)))
     sizes = F.col("size") + F.col("other_size")
-    near = (F.col("other_size") > SHORT_WORDS) & (F.col("size") * 5 >= F.col("other_size") * 4) \
-        & (F.struct("size", "code") < F.struct("other_size", "other_code"))
+    near = (F.col("size") * 5 >= F.col("other_size") * 4) & (F.struct("size", "code") < F.struct("other_size", "other_code"))
     differing = sum(F.bit_count(F.col(f"bits{part}").bitwiseXOR(F.col(f"other_bits{part}"))) for part in range(4))
+    once = F.array_min(F.array_intersect("keys", "other_keys")) == F.col("word")
     shared = F.size(F.array_intersect("words", "other_words"))
-    return first.join(other, "word").where(near & (differing * 9 <= sizes) & (shared * 9 >= sizes * 4)) \
+    pairs = first.repartition(LONG_NAME_TASKS, "word", "slice").join(
+        other.repartition(LONG_NAME_TASKS, "word", "slice").hint("merge"), ["word", "slice"])
+    return pairs.where((differing * 9 <= sizes) & near & once & (shared * 9 >= sizes * 4)) \
         .select(F.col("code").alias("a"), F.col("other_code").alias("b")).distinct()
 
 
