frequent_review_phrases: count short phrases straight from each review's words

Symptom: frequent_review_phrases wrote 437 MB of shuffle to find the shared phrases of a 26 MB catalog (90,000 rows).
Evidence: Every word's place was shuffled by word and by review before any phrase was counted, and each count moved every (phrase, review) pair once more to tell reviews apart. These two made up most of the shuffle.
Fix: Phrases of two and three words are counted inside each review first, so that counts are combined before the shuffle; only longer phrases are looked for place by place. A place knows whether its review had the phrase earlier, so no count needs the pairs.
Effect: at 1 GB of input CPU 885 -> 580 s, shuffle 6.13 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 4751 -> 2949 s, shuffle 41.06 -> 18.11 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 15 -> 31 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 962 -> 683 s, shuffle 6.19 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -1,15 +1,16 @@
 """Phrases that several reviews share, found level by level.
 
-A phrase can only be frequent if both of its parts that are one word shorter are. So each
-level looks at the places where two frequent phrases of the level before overlap, and at
-nothing else; most places drop out after the first levels.
+Phrases of two and three words are counted straight from each review's words. A longer phrase
+can only be frequent if both of its parts that are one word shorter are. So each further level
+looks at the places where two frequent phrases of the level before overlap, and at nothing
+else; most places drop out after the first levels.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import STOP_WORDS, not_stop_word, words
@@ -18,6 +19,12 @@ from shelfscope.session import checkpoint_root
 MIN_REVIEWS = 3
 
 
+def phrases_of(kept: str, length: int) -> Column:
+    """Array of the phrases of ``length`` words in the array column ``kept``, in order."""
+    runs = F.transform(kept, lambda _, at: F.slice(kept, at + 1, length))
+    return F.transform(F.filter(runs, lambda run: F.size(run) == length), lambda run: F.array_join(run, " "))
+
+
 def frequent_review_phrases(df: DataFrame, min_reviews: int = MIN_REVIEWS, stop_words=STOP_WORDS) -> DataFrame:
     """Phrases of two or more words found in at least ``min_reviews`` reviews: phrase, number of words, reviews.
 
@@ -27,18 +34,23 @@ def frequent_review_phrases(df: DataFrame, min_reviews: int = MIN_REVIEWS, stop_
     checkpoint_root(df.sparkSession)
     reviews = df.where(F.col("review_content").isNotNull()).select("product_id", "review_id", "review_content").distinct()
     kept = F.filter(words(F.col("review_content")), lambda word: not_stop_word(word, stop_words))
-    places = reviews.select(F.monotonically_increasing_id().alias("review"), kept.alias("kept")) \
-        .select("review", F.posexplode("kept").alias("at", "phrase")).checkpoint()
-    following = F.lead(F.struct("at", "phrase")).over(Window.partitionBy("review").orderBy("at"))
-    levels, length = [], 1
-    while True:
-        counts = places.groupBy("phrase").agg(F.count_distinct("review").alias("reviews")) \
+    reviews = reviews.select(F.monotonically_increasing_id().alias("review"), kept.alias("kept")).checkpoint()
+
+    def frequent(found: DataFrame) -> DataFrame:
+        """``found`` has a phrase once for each of its reviews, so that counts are combined before the shuffle."""
+        return found.groupBy("phrase").agg(F.count(F.lit(1)).alias("reviews")) \
             .where(F.col("reviews") >= min_reviews).checkpoint()
-        levels.append(counts.select("phrase", F.lit(length).alias("words"), "reviews"))
-        if counts.isEmpty():
-            return reduce(DataFrame.unionByName, levels).where("words > 1")
-        places = places.join(counts, "phrase", "left_semi").withColumn("next", following) \
+
+    short = F.array_distinct(F.concat(phrases_of("kept", 2), phrases_of("kept", 3)))
+    levels = [frequent(reviews.select(F.explode(short).alias("phrase")))]
+    places = reviews.select("review", F.posexplode(phrases_of("kept", 3)).alias("at", "phrase"))
+    following = F.lead(F.struct("at", "phrase")).over(Window.partitionBy("review").orderBy("at"))
+    earlier = F.row_number().over(Window.partitionBy("review", "phrase").orderBy("at")) - 1
+    while not levels[-1].isEmpty():
+        places = places.join(levels[-1], "phrase", "left_semi").withColumn("next", following) \
             .where("next.at = at + 1") \
             .select("review", "at", F.concat_ws(" ", "phrase", F.substring_index("next.phrase", " ", -1)).alias("phrase")) \
-            .checkpoint()
-        length += 1
+            .withColumn("earlier", earlier).checkpoint()
+        levels.append(frequent(places.where("earlier = 0")))
+    return reduce(DataFrame.unionByName, levels) \
+        .select("phrase", (F.regexp_count("phrase", F.lit(" ")) + 1).alias("words"), "reviews")

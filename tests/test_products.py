@@ -14,6 +14,7 @@ from shelfscope.plans import migration, product_jobs, product_sql
 from shelfscope.plans.refresh import refresh_catalog
 from shelfscope.schema import CATALOG_SCHEMA
 from shelfscope.sources.tables import read_catalog
+from test_plans import plan_of
 from test_prices import duck, folders
 
 
@@ -48,6 +49,17 @@ def test_phrases_equal_counting_every_phrase(spark, data_dir):
     assert frequent_review_phrases(listing[0].limit(0)).collect() == []
 
 
+def test_phrases_cross_the_network_once_to_be_counted(spark, monkeypatch):
+    rows = [("B1", f"R{i}", f"strap broke twice {word}") for i, word in enumerate(["today", "again", "outdoors"])]
+    listing = spark.createDataFrame(rows, "product_id string, review_id string, review_content string")
+    plans, checkpoint = [], type(listing).checkpoint
+    monkeypatch.setattr(type(listing), "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
+    found = frequent_review_phrases(listing)
+    assert {tuple(r) for r in found.collect()} == {("strap broke", 2, 3), ("broke twice", 2, 3), ("strap broke twice", 3, 3)}
+    # To find equal reviews, to count short phrases, to find where longer ones can be (a join, then by review), to count these.
+    assert sum(plan.count("Exchange hashpartitioning") for plan in plans) == 1 + 1 + 3 + 1
+
+
 def test_refresh_reports_and_runs_again(spark, tmp_path):
     table = f"refreshed_{uuid.uuid4().hex}"
     stored = small_catalog(spark).selectExpr("* EXCEPT (review_id)", "if(id <= 2, 'R1', null) AS review_id")
