@@ -20,6 +20,7 @@ from shelfscope.operators.cleaning import catalog_violations, load_summary, migr
 from shelfscope.operators.dedupe import CAPTURE_ORDER, latest_capture
 from shelfscope.operators.ids import dense_ids, listing_order
 from shelfscope.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
+from shelfscope.session import checkpoint_root
 from shelfscope.sources.partitions import create_table, replace_partitions, stored_partitions, table_location
 
 CAPTURE = T.StructType().add("scraped_at", T.TimestampType()).add("file_name", T.StringType()).add("line_no", T.LongType())
@@ -150,35 +151,40 @@ def latest_migrated_reviews(raw: DataFrame) -> DataFrame:
     return migrate_listing(latest, tail=[F.struct(*CAPTURE_ORDER).alias("captured")])
 
 
-def outdated_reviews(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Stored rows whose (product_id, review_id) has a newer capture than the one they were taken from."""
-    newer = latest.select(*KEY, F.col("captured").alias("newest"))
-    # Rows lacking a key can never match; they stay out of the join instead of all
-    # hashing to one partition as NULL keys would.
-    keyed = stored.where(F.col("product_id").isNotNull() & F.col("review_id").isNotNull())
-    return keyed.join(newer, KEY).where(F.col("captured").isNull() | (F.col("newest") > F.col("captured")))
+def known_reviews(stored: DataFrame, captures: DataFrame) -> DataFrame:
+    """Keys and partition of the stored rows that have a capture in ``captures``, with its moment as ``newest``."""
+    newest = captures.select(*KEY, F.col("captured").alias("newest"))
+    return stored.select(*KEY, "part", "captured").join(newest, KEY)
+
+
+def outdated_reviews(known: DataFrame) -> DataFrame:
+    """Known reviews with a newer capture than the one that their stored row was taken from."""
+    return known.where(F.col("captured").isNull() | (F.col("newest") > F.col("captured")))
 
 
 def update_reviews(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """All ``stored`` rows; outdated ones keep their id and take every other column from the newest capture."""
     values = [c for c in [*CATALOG_COLUMNS, "captured"] if c not in ("id", *KEY)]
-    newest = latest.select(*KEY, *[F.col(c).alias(f"new_{c}") for c in values])
+    newest = latest.select(*[F.col(c).alias(f"new_{c}") for c in [*KEY, *values]])
+    # Rows lacking a key match nothing. They are spread by id instead of all hashing to one
+    # partition as NULL keys would.
     has_key = F.col("product_id").isNotNull() & F.col("review_id").isNotNull()
+    same_key = (F.when(has_key, F.col("product_id")) == F.col("new_product_id")) & (
+        F.when(has_key, F.col("review_id")).otherwise(F.col("id").cast("string")) == F.col("new_review_id"))
     newer = F.col("new_captured").isNotNull() & (
         F.col("captured").isNull() | (F.col("new_captured") > F.col("captured")))
-    joined = stored.where(has_key).join(newest, KEY, "left").select(*[
+    return stored.join(newest, same_key, "left").select(*[
         F.when(newer, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
         for c in stored.columns
     ])
-    return joined.unionByName(stored.where(~has_key))
 
 
-def new_reviews(stored: DataFrame, latest: DataFrame, start_id: int) -> DataFrame:
-    """Captures whose key no stored row has, with dense ids from ``start_id`` in order of
+def new_reviews(known: DataFrame, captures: DataFrame, start_id: int) -> DataFrame:
+    """Keys of ``captures`` that no stored row has, with dense ids from ``start_id`` in order of
     file_name, line_no, product_id, review_id."""
-    fresh = latest.join(stored.select(*KEY), KEY, "left_anti")
+    fresh = captures.join(known.select(*KEY).distinct(), KEY, "left_anti")
     order = [F.asc("captured.file_name"), F.asc("captured.line_no"), F.asc("product_id"), F.asc("review_id")]
-    return dense_ids(fresh, order, start=start_id)
+    return dense_ids(fresh, order, start=start_id).select("id", *KEY)
 
 
 def upsert_catalog_by_review(raw: DataFrame, table: str) -> DataFrame:
@@ -187,15 +193,18 @@ def upsert_catalog_by_review(raw: DataFrame, table: str) -> DataFrame:
     Only partitions that hold an outdated row are written anew; inserted rows get a partition of
     their own. An older capture never replaces a newer one, however late it is merged, and
     merging the same drops again changes nothing. Rows without both keys are left alone.
+
+    What changes is worked out from keys and capture times alone. New reviews then join the outdated
+    rows as rows that have only an id and a key, so that whole rows are read and joined once.
     """
     spark = raw.sparkSession
+    checkpoint_root(spark)
     stored = spark.table(table)
-    latest = latest_migrated_reviews(raw).persist()
+    captures = latest_capture(raw, whole_row=False).select(*KEY, F.col("latest").alias("captured")).checkpoint()
+    known = known_reviews(stored, captures).checkpoint()
     # One value for each changed partition.
-    changed = [row.part for row in outdated_reviews(stored, latest).select("part").distinct().collect()]
-    updated = update_reviews(stored.where(F.col("part").isin(changed)), latest)
-    inserted = new_reviews(stored, latest, _next_id(stored)).withColumn("part", F.lit(_next_part(spark, table)))
-    merged = updated.unionByName(inserted, allowMissingColumns=True)
-    replace_partitions(for_storage(merged, F.col("part")), table, "part")
-    latest.unpersist()
+    changed = [row.part for row in outdated_reviews(known).select("part").distinct().collect()]
+    inserted = new_reviews(known, captures, _next_id(stored)).withColumn("part", F.lit(_next_part(spark, table)))
+    outdated = stored.where(F.col("part").isin(changed)).unionByName(inserted, allowMissingColumns=True)
+    replace_partitions(for_storage(update_reviews(outdated, latest_migrated_reviews(raw)), F.col("part")), table, "part")
     return read_stored_catalog(spark, table)

@@ -47,12 +47,13 @@ def replace_partitions(rows: DataFrame, table: str, column: str, replaced: Itera
     """Store ``rows`` in place of the partitions that they belong to.
 
     Partitions named in ``replaced`` that get no rows leave the table. ``column`` is a number or
-    a date and never NULL. Only partition values pass through the driver.
+    a date and never NULL. Which partitions were written is told by the names of their files.
     """
     spark = rows.sparkSession
     folder = f"{table_location(spark, table)}/{uuid.uuid4().hex}"
     rows.write.partitionBy(column).parquet(folder)
-    written = {str(row[0]) for row in spark.read.schema(rows.schema).parquet(folder).select(column).distinct().collect()}
+    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
+    written = {file.rsplit("/", 2)[1].removeprefix(f"{column}=") for file in files}
     stored = stored_partitions(spark, table)
 
     def named(value, place=""):

@@ -12,6 +12,7 @@ from shelfscope.plans import migration
 from shelfscope.schema import CATALOG_COLUMNS
 from shelfscope.sources import files
 from shelfscope.sources.partitions import create_table, replace_partitions, stored_partitions, table_location
+from test_plans import plan_of
 
 
 def _loc():
@@ -77,6 +78,20 @@ def test_merge_rewrites_only_what_changed(spark):
     assert files_of(spark, loc) == after
 
 
+def test_merge_reads_whole_rows_once(spark, monkeypatch):
+    loc, plans, write = _loc(), [], replace_partitions
+    cat = small_catalog(spark).withColumn("review_id", F.when(F.col("id") <= 2, F.lit("R1")))
+    migration.catalog_table(cat, loc)
+    monkeypatch.setattr(migration, "replace_partitions", lambda rows, *a: plans.append(plan_of(rows)) or write(rows, *a))
+    again = {"product_id": "B1", "review_id": "R1", "rating": "3.0", "line_no": 2}
+    raw = raw_listing(spark, [again, again, {"product_id": "B4", "review_id": "4", "rating": "3.0"}, {"review_id": "5"}])
+    merged = migration.upsert_catalog_by_review(raw, loc)
+    # Ids 4 and 5 lack a review code, so they aren't the reviews named "4" and "5".
+    assert {(r.id, r.review_id) for r in merged.where("rating = 3.0").collect()} == {(1, "R1"), (2, "R1"), (5, None), (9, "4")}
+    assert merged.count() == 9
+    assert [plan.count("FileScan parquet") for plan in plans] == [1]
+
+
 def test_an_older_capture_merged_later_does_not_win(spark):
     from datetime import datetime
 
