@@ -92,6 +92,16 @@ def test_merge_reads_whole_rows_once(spark, monkeypatch):
     assert [plan.count("FileScan parquet") for plan in plans] == [1]
 
 
+def test_merge_tells_how_many_rows_it_updated_and_inserted(spark):
+    loc = _loc()
+    migration.catalog_table(small_catalog(spark).withColumn("review_id", F.when(F.col("id") <= 2, F.lit("R1"))), loc)
+    raw = raw_listing(spark, [{"product_id": "B1", "review_id": "R1"}, {"product_id": "B1", "review_id": "R2"}, {}])
+    for drops, counts in ((raw, (2, 1)), (raw, (3, 0)), (raw.limit(0), (0, 0))):
+        counted = {}
+        assert migration.upsert_catalog_by_review(drops, loc, counted).count() == 9
+        assert (counted["updated"], counted["inserted"]) == counts
+
+
 def test_an_older_capture_merged_later_does_not_win(spark):
     from datetime import datetime
 
@@ -219,7 +229,9 @@ def test_split_raw_listings_writes_staging_and_quarantine(spark):
     raw = raw_listing(spark, [{"discounted_price": "₹10"}, {"discounted_price": "free", "rating": "1.2.3"},
                               {"rating_count": "0"}])
     out = tempfile.mkdtemp(prefix="shelfscope-q-", dir="/tmp") + "/split"
-    split_raw_listings(raw, out)
+    # Counted while they are written, so that no job has to read them again for it.
+    assert split_raw_listings(raw, out) == {"landed": 3, "quarantined": 1, "unkeyed": 2}
+    assert split_raw_listings(raw.limit(0), f"{out}-none") == {"landed": 0, "quarantined": 0, "unkeyed": 0}
     staged = spark.read.parquet(f"{out}/quarantined=false")
     held = spark.read.parquet(f"{out}/quarantined=true")
     assert sorted(r.line_no for r in staged.collect()) == [2, 4]
