@@ -51,6 +51,14 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in search
 
 
+def test_price_quantiles_count_the_rows_once(spark, folder):
+    boxes = catalog_jobs.category_price_boxes(spark, folder)
+    assert len(boxes.collect()) == 8
+    final = plan_of(boxes).split("== Initial Plan ==")[0]
+    # The top categories, and their prices.
+    assert final.count("FileScan parquet") == 2
+
+
 def test_global_window_is_detected(spark, folder):
     assert GLOBAL_WINDOW.search(plan_of(catalog_jobs.top_reviewed_panel(spark, folder)))
 
